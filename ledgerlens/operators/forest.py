@@ -19,10 +19,12 @@ length is its depth plus ``c(rows)``; the anomaly score is
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,10 @@ DEFAULT_SEED = 42
 # Relative rank accuracy of the contamination quantile (percentile_approx).
 OFFSET_ACCURACY = 1_000_000
 
+# Tree growing and walking run in Python workers, which need not have this
+# package installed: its functions travel with the task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def average_path_length(n):
     """c(n): mean path length of an unsuccessful search in a binary search tree."""

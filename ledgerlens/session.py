@@ -42,13 +42,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/ledgerlens/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, write_files: bool = True) -> DataFrame:
     """Compute ``df`` once for several later uses.
 
-    With a shared checkpoint folder the result is written there, which cuts
-    the lineage and survives the loss of executors. Without one it is
-    persisted, and Spark recomputes lost blocks from the lineage.
+    With a shared checkpoint folder (and ``write_files``) the result is
+    written there, which cuts the lineage and survives the loss of executors.
+    Otherwise it is persisted, and Spark recomputes lost blocks from the
+    lineage.
     """
-    if checkpoint_root(df.sparkSession) is not None:
+    if write_files and checkpoint_root(df.sparkSession) is not None:
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
