@@ -153,3 +153,39 @@ def upload_wallet_explorer(spark: SparkSession, data_dir: str, salt: str = EXAMP
 
 
 __all__ = ["SAVED_SCORE_COLUMNS"]
+
+
+def _heuristic_with(tx_cte: str) -> str:
+    from ledgerlens.plans.common import HEURISTIC_CTE, features_cte
+
+    return f"WITH {tx_cte}, {features_cte()}, {HEURISTIC_CTE}"
+
+
+def _scored_sql() -> str:
+    from ledgerlens.plans.common import TRANSACTIONS_CTE
+
+    return f"{_heuristic_with(TRANSACTIONS_CTE)} SELECT {', '.join(HEURISTIC_SCORED_COLUMNS)} FROM heur"
+
+
+HEURISTIC_SCORE_AND_REPORT_SQL = _scored_sql()
+
+
+def _upload_sql(select: str) -> str:
+    from ledgerlens.plans.common import UPLOAD_CTE
+
+    return f"{_heuristic_with(UPLOAD_CTE)} {select}"
+
+
+ANALYZE_UPLOAD_SQL = _upload_sql("""
+SELECT transaction_hash, value_eth, risk_score, block_timestamp, from_address_hashed,
+       CAST(row_number() OVER (ORDER BY risk_score DESC, transaction_hash) AS INTEGER) AS rank
+FROM heur WHERE risk_score IS NOT NULL ORDER BY risk_score DESC, transaction_hash LIMIT 100""")
+
+UPLOAD_WALLET_EXPLORER_SQL = _upload_sql("""
+SELECT * FROM (WITH w AS (SELECT DISTINCT unnest([from_address_hashed, to_address_hashed]) AS wallet_hash, transaction_hash,
+         from_address_hashed, to_address_hashed, risk_score FROM heur)
+SELECT wallet_hash,
+       CAST(sum(CASE WHEN wallet_hash = from_address_hashed THEN 1 ELSE 0 END) AS BIGINT) AS sent,
+       CAST(sum(CASE WHEN wallet_hash = to_address_hashed THEN 1 ELSE 0 END) AS BIGINT) AS received,
+       avg(risk_score) AS avg_risk, max(risk_score) AS max_risk
+FROM w WHERE wallet_hash IS NOT NULL GROUP BY wallet_hash)""")

@@ -14,12 +14,8 @@ SAVED_SCORE_COLUMNS = [
 ]
 
 
-def type_saved_scores(raw: DataFrame) -> DataFrame:
-    """Typed saved scores: UTC instants, numbers, and normalized pseudonyms.
-
-    One row per transaction hash; the promise is that repeats are copies.
-    Typing is row-local, so deduplication runs on the typed rows.
-    """
+def parse_saved_scores(raw: DataFrame) -> DataFrame:
+    """Typed saved-score rows (row-local, so it also runs on streams)."""
     require_columns(raw, ["transaction_hash", "block_timestamp", "from_address_hashed",
                           "to_address_hashed", "value_eth", "risk_score"])
     ts = parse_utc_timestamp("block_timestamp")
@@ -31,7 +27,16 @@ def type_saved_scores(raw: DataFrame) -> DataFrame:
         parse_number("value_eth").alias("value_eth"),
         parse_number("risk_score").alias("risk_score"),
     ).withColumn("hour", F.hour("block_timestamp"))
-    return typed.dropDuplicates(["transaction_hash"]).select(*SAVED_SCORE_COLUMNS)
+    return typed.select(*SAVED_SCORE_COLUMNS)
+
+
+def type_saved_scores(raw: DataFrame) -> DataFrame:
+    """Typed saved scores: UTC instants, numbers, and normalized pseudonyms.
+
+    One row per transaction hash; repeated hashes are promised to be copies,
+    so an exact ``distinct`` (a hash aggregate, combined map-side) suffices.
+    """
+    return parse_saved_scores(raw).distinct()
 
 
 def load_saved_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
