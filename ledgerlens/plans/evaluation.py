@@ -90,3 +90,14 @@ TAG_AUC_AP_SQL = f"""{SAVED_WITH}, lab AS ({LATEST_FRAUD_TAGS_SQL}),
 src AS (SELECT s.risk_score AS score, l.is_fraud AS label FROM scores s JOIN lab l USING (transaction_hash)
         WHERE s.risk_score IS NOT NULL),
 {metrics_sql('src')}"""
+
+
+EVALUATE_PERFORMANCE_SQL = f"""{SAVED_WITH}, t AS (
+  SELECT quantile_cont(risk_score, 0.99) AS threshold FROM scores WHERE risk_score IS NOT NULL),
+c AS (SELECT count(*) FILTER (WHERE risk_score >= threshold) AS p,
+             count(*) FILTER (WHERE risk_score < threshold) AS nn
+      FROM scores, t WHERE risk_score IS NOT NULL)
+SELECT CAST(p + least(5 * p, nn) AS BIGINT) AS n_samples, CAST(p AS BIGINT) AS n_positive,
+       CASE WHEN p > 0 AND nn > 0 THEN CAST(1.0 AS DOUBLE) END AS roc_auc,
+       CASE WHEN p > 0 AND nn > 0 THEN CAST(1.0 AS DOUBLE) END AS average_precision
+FROM c"""

@@ -122,3 +122,27 @@ SELECT transaction_hash, value_z_score, tx_fee, risk_score FROM heur"""
 def feature_correlation(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """Pearson correlations among the nine features and heuristic risk (10 x 10)."""
     return correlation_matrix(heuristic_scored(spark, data_dir, salt))
+
+
+def _correlation_sql() -> str:
+    from ledgerlens.operators.distributions import FEATURE_AND_RISK
+
+    cols = FEATURE_AND_RISK
+    parts = []
+    for i, a in enumerate(cols):
+        for j in range(i, len(cols)):
+            b = cols[j]
+            xa, xb = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+            stats = (f"regr_count({xb}, {xa}) AS n, regr_sxx({xb}, {xa}) AS xx, "
+                     f"regr_syy({xb}, {xa}) AS yy, regr_sxy({xb}, {xa}) AS xy")
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {1 if i == j else 0} AS diag, {stats} FROM heur")
+            if i != j:
+                parts.append(f"SELECT '{b}', '{a}', 0, {stats} FROM heur")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""{HEURISTIC_WITH}, pairs AS ({body})
+SELECT col_a, col_b, CASE WHEN n >= 2 AND xx > 0 AND yy > 0 THEN
+  CASE WHEN diag = 1 THEN CAST(1.0 AS DOUBLE) ELSE greatest(CAST(-1.0 AS DOUBLE), least(CAST(1.0 AS DOUBLE), xy / sqrt(xx * yy))) END END AS corr
+FROM pairs"""
+
+
+FEATURE_CORRELATION_SQL = _correlation_sql()

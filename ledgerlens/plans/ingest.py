@@ -22,7 +22,8 @@ from ledgerlens.plans.common import (
     transactions,
 )
 from ledgerlens.session import configure
-from ledgerlens.sources.transactions import read_landed, resolve_header_aliases, scan_summary
+from ledgerlens.sources.transactions import read_landed, scan_summary
+from ledgerlens.sources.transactions import resolve_header_aliases as map_aliases
 
 
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_TRANSACTIONS_SQL = f"WITH {TRANSACTIONS_CTE} SELECT {TYPED_COLUMNS_SQL} FROM tx"
 
 
-def resolve_header_aliases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded file with canonical column names copied from the first alias present."""
-    return resolve_header_aliases(landed(spark, data_dir, "upload_txs"))
+    return map_aliases(landed(spark, data_dir, "upload_txs"))
 
 
 RESOLVE_HEADER_ALIASES_SQL = """

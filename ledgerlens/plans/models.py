@@ -122,3 +122,38 @@ def forest_vs_tags(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT)
 
 
 __all__ = ["FEATURE_COLUMNS"]
+
+
+def _train_sql() -> str:
+    from ledgerlens.plans.features import FEATURE_MATRIX_SELECT, FEATURES_WITH
+
+    parts = [f"SELECT '{c}' AS feature, {i + 1} AS position, avg({c}) AS mean, "
+             f"CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM m"
+             for i, c in enumerate(FEATURE_COLUMNS)]
+    return (f"{FEATURES_WITH}, m AS (SELECT transaction_hash, {FEATURE_MATRIX_SELECT} FROM feat) "
+            + " UNION ALL ".join(parts))
+
+
+TRAIN_RISK_MODEL_SQL = _train_sql()
+
+
+def _heuristic_sql(select: str) -> str:
+    from ledgerlens.plans.features import HEURISTIC_WITH
+
+    return f"{HEURISTIC_WITH} {select}"
+
+
+SCORE_WITH_FALLBACK_SQL = _heuristic_sql("SELECT transaction_hash, risk_score, 'heuristic' AS scorer FROM heur")
+
+
+def _vs_tags_sql() -> str:
+    from ledgerlens.plans.evaluation import LATEST_FRAUD_TAGS_SQL, metrics_sql
+    from ledgerlens.plans.features import HEURISTIC_WITH
+
+    return f"""{HEURISTIC_WITH}, lab AS ({LATEST_FRAUD_TAGS_SQL}),
+src AS (SELECT h.risk_score AS score, l.is_fraud AS label FROM heur h JOIN lab l USING (transaction_hash)
+        WHERE h.risk_score IS NOT NULL),
+{metrics_sql('src')}"""
+
+
+HEURISTIC_VS_TAGS_SQL = _vs_tags_sql()

@@ -189,3 +189,20 @@ SELECT wallet_hash,
        CAST(sum(CASE WHEN wallet_hash = to_address_hashed THEN 1 ELSE 0 END) AS BIGINT) AS received,
        avg(risk_score) AS avg_risk, max(risk_score) AS max_risk
 FROM w WHERE wallet_hash IS NOT NULL GROUP BY wallet_hash)""")
+
+
+def riskiest_transactions(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Which 100 landed transactions are riskiest? Heuristic scores over the whole table, top 100."""
+    return top_risky(heuristic_risk(features(spark, data_dir, salt)), TOP_K)
+
+
+def _riskiest_sql() -> str:
+    from ledgerlens.plans.common import TRANSACTIONS_CTE
+
+    return f"""{_heuristic_with(TRANSACTIONS_CTE)}
+SELECT transaction_hash, value_eth, risk_score, block_timestamp, from_address_hashed,
+       CAST(row_number() OVER (ORDER BY risk_score DESC, transaction_hash) AS INTEGER) AS rank
+FROM heur WHERE risk_score IS NOT NULL ORDER BY risk_score DESC, transaction_hash LIMIT 100"""
+
+
+RISKIEST_TRANSACTIONS_SQL = _riskiest_sql()
