@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 # Unicode white space: ASCII controls \t \n \v \f \r, NEL and every separator
 # (Z*), which covers the no-break and em spaces seen in landed addresses.
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+# The same characters as a plain set, for trimming without a regex: tab, line
+# feed, vertical tab, form feed, carriage return, NEL, space, no-break space,
+# ogham space mark, en quad through hair space (U+2000..U+200A), line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x85 \xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 # ISO-8601 block time: date, space or T, time with optional fraction, then an
 # optional zone of Z, ' UTC', +HH:MM, -HH:MM or +HHMM.
@@ -20,6 +28,9 @@ TIMESTAMP_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z| UTC|[+-]\d{2}:\d{2}|[+-]\d{4})?$"
 )
 
+# A zone at the end of block-time text, in one of the accepted forms.
+ZONE_SUFFIX_PATTERN = r"(Z| UTC|[+-]\d{2}:?\d{2})$"
+
 # Decimal or scientific number: optional sign, digits with an optional point,
 # optional exponent such as E18, E+18 or E-9.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -30,9 +41,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends (``trim`` only removes spaces)."""
-    ws = WHITESPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    """Remove Unicode white space at both ends (plain ``trim`` only removes spaces)."""
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_address(c: Column | str) -> Column:
@@ -41,7 +51,12 @@ def normalize_address(c: Column | str) -> Column:
     Idempotent, and case or surrounding white space never matter, so one
     wallet spelled several ways becomes one key.
     """
-    s = F.lower(strip_whitespace(c))
+    return nonempty_lower(strip_whitespace(c))
+
+
+def nonempty_lower(s: Column) -> Column:
+    """Lower-cased text, with empty text as NULL."""
+    s = F.lower(s)
     return F.when(s != "", s)
 
 
@@ -52,17 +67,18 @@ def parse_utc_timestamp(c: Column | str) -> Column:
     forms and bare dates never reach the cast. The zone is rewritten to an
     offset and ``try_cast`` rejects impossible dates such as 0000-00-00.
     """
-    s = strip_whitespace(c)
-    pat = TIMESTAMP_PATTERN
-    zone = F.regexp_extract(s, pat, 3)
-    offset = (
-        F.when(zone.isin("", "Z", " UTC"), F.lit("+00:00"))
-        .when(F.length(zone) == 5,
-              F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-        .otherwise(zone)
-    )
-    iso = F.concat(F.regexp_extract(s, pat, 1), F.lit("T"), F.regexp_extract(s, pat, 2), offset)
-    return F.when(s.rlike(pat), iso.try_cast("timestamp"))
+    return parse_stripped_timestamp(strip_whitespace(c))
+
+
+def parse_stripped_timestamp(s: Column) -> Column:
+    """``parse_utc_timestamp`` of text already stripped of white space.
+
+    Text that passes the strict pattern is one of the accepted ISO forms,
+    which Spark's own cast reads; zone-less text gets an explicit ``Z`` so
+    the result never depends on the session time zone.
+    """
+    zoned = F.when(s.rlike(ZONE_SUFFIX_PATTERN), s).otherwise(F.concat(s, F.lit("Z")))
+    return F.when(s.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -70,7 +86,11 @@ def parse_number(c: Column | str) -> Column:
 
     Doubles keep wei amounts beyond 64 bits; nothing is clipped.
     """
-    s = strip_whitespace(c)
+    return parse_stripped_number(strip_whitespace(c))
+
+
+def parse_stripped_number(s: Column) -> Column:
+    """``parse_number`` of text already stripped of white space."""
     x = s.try_cast("double")
     return F.when(s.rlike(NUMBER_PATTERN) & ~F.isnan(x) & (F.abs(x) != float("inf")), x)
 

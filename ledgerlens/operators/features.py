@@ -145,9 +145,9 @@ def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     NULL wallets never form a group: their counts and statistics are NULL
     and their z-score and gap are 0.
     """
+    stats = _sender_bucket_stats(_bucketed(df, bucket_seconds))
     with_recv = df.join(receiver_tx_counts(df), on=RECEIVER, how="left")
     rows = _bucketed(with_recv, bucket_seconds)
-    stats = _sender_bucket_stats(rows)
     joined = rows.join(stats, on=[SENDER, "_bucket"], how="left")
 
     in_bucket = Window.partitionBy(SENDER, "_bucket").orderBy("block_timestamp", "transaction_hash")

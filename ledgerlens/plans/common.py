@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.functions.columns import NUMBER_PATTERN, TIMESTAMP_PATTERN, WHITESPACE_CLASS
+from ledgerlens.functions.columns import NUMBER_PATTERN, TIMESTAMP_PATTERN, WHITESPACE_CHARS
 from ledgerlens.operators.features import build_features
 from ledgerlens.session import configure, materialize
 from ledgerlens.sources.saved import load_saved_scores, load_tags, load_watchlist
@@ -60,8 +60,12 @@ def tags(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- SQL fragments (DuckDB) shared by the reference queries ----
 
 def sql_strip(x: str) -> str:
-    ws = WHITESPACE_CLASS
-    return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
+    return f"trim({x}, {sql_literal(WHITESPACE_CHARS)})"
+
+
+def sql_literal(text: str) -> str:
+    """A DuckDB string literal for any text, built from code points."""
+    return "(" + " || ".join(f"chr({ord(ch)})" for ch in text) + ")"
 
 
 def sql_address(x: str) -> str:

@@ -46,10 +46,14 @@ def materialize(df: DataFrame, write_files: bool = True) -> DataFrame:
     """Compute ``df`` once for several later uses.
 
     With a shared checkpoint folder (and ``write_files``) the result is
-    written there, which cuts the lineage and survives the loss of executors.
-    Otherwise it is persisted, and Spark recomputes lost blocks from the
-    lineage.
+    written there as a Parquet table and read back: the lineage is cut, the
+    table survives the loss of executors, and later reads prune columns and
+    push filters into the scan. Otherwise it is persisted, and Spark
+    recomputes lost blocks from the lineage.
     """
-    if write_files and checkpoint_root(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if write_files and checkpoint_root(spark) is not None:
+        path = scratch_path(spark, "stage")
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

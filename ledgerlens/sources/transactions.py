@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import normalize_address, parse_number, parse_utc_timestamp
+from ledgerlens.functions import strip_whitespace
+from ledgerlens.functions.columns import (
+    nonempty_lower,
+    parse_stripped_number,
+    parse_stripped_timestamp,
+)
 
 # Canonical transaction columns and, for each, the alias headers accepted in
 # uploaded files, highest priority first.
@@ -44,9 +49,24 @@ def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input path does not exist: {path}")
     if fmt == "csv":
-        return (spark.read.option("header", True).option("inferSchema", False)
-                .option("multiLine", True).option("escape", '"').csv(path))
-    return spark.read.format(fmt).load(path)
+        df = (spark.read.option("header", True).option("inferSchema", False)
+              .option("multiLine", True).option("escape", '"').csv(path))
+    else:
+        df = spark.read.format(fmt).load(path)
+    return spread_coarse_input(df)
+
+
+def spread_coarse_input(df: DataFrame) -> DataFrame:
+    """Spread an input that splits into fewer partitions than the session has cores.
+
+    A landed file with one row group scans as one task, which would then
+    parse and pre-aggregate every row alone. Large inputs split into many
+    partitions and are left as they are, so this never adds a shuffle there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scan_summary(df: DataFrame) -> DataFrame:
@@ -97,14 +117,16 @@ def type_transactions(raw: DataFrame) -> DataFrame:
     def passthrough(name: str, sql_type: str):
         return (F.col(name).cast(sql_type) if name in cols else F.lit(None).cast(sql_type)).alias(name)
 
-    return raw.select(
+    text = ["block_timestamp", "from_address", "to_address", "value", "gas", "gas_price"]
+    stripped = raw.withColumns({f"_s_{c}": strip_whitespace(c) for c in text})
+    return stripped.select(
         F.col("transaction_hash").cast("string").alias("transaction_hash"),
-        parse_utc_timestamp("block_timestamp").alias("block_timestamp"),
-        normalize_address("from_address").alias("from_address"),
-        normalize_address("to_address").alias("to_address"),
-        parse_number("value").alias("value"),
-        parse_number("gas").alias("gas"),
-        parse_number("gas_price").alias("gas_price"),
+        parse_stripped_timestamp(F.col("_s_block_timestamp")).alias("block_timestamp"),
+        nonempty_lower(F.col("_s_from_address")).alias("from_address"),
+        nonempty_lower(F.col("_s_to_address")).alias("to_address"),
+        parse_stripped_number(F.col("_s_value")).alias("value"),
+        parse_stripped_number(F.col("_s_gas")).alias("gas"),
+        parse_stripped_number(F.col("_s_gas_price")).alias("gas_price"),
         passthrough("block_number", "bigint"),
         passthrough("input_data", "string"),
         passthrough("ingested_at", "timestamp"),
