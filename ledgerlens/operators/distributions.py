@@ -168,28 +168,27 @@ def approx_quantiles(df: DataFrame, col: str = "risk_score",
 def correlation_matrix(df: DataFrame, cols: list[str] = FEATURE_AND_RISK) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are known.
 
-    One aggregate pass computes co-moments of each unordered pair; a pair
-    with fewer than two rows or a constant side gives NULL, never an error.
-    The diagonal is exactly 1 where defined, and values are clamped to -1..1.
+    Each row is expanded into one (pair, a, b) row per unordered pair and the
+    co-moments are aggregated per pair, combined map-side, so the aggregate
+    stays small and inside generated code. A pair with fewer than two rows
+    or a constant side gives NULL, never an error; the diagonal is exactly 1
+    where defined, and values are clamped to -1..1.
     """
-    exprs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        exprs += [F.regr_count(b, a).alias(f"n_{i}_{j}"), F.regr_sxx(b, a).alias(f"xx_{i}_{j}"),
-                  F.regr_syy(b, a).alias(f"yy_{i}_{j}"), F.regr_sxy(b, a).alias(f"xy_{i}_{j}")]
-    moments = df.agg(*exprs)
-    rows = []
-    for i, j in pairs:
-        n, xx, yy, xy = (F.col(f"{p}_{i}_{j}") for p in ("n", "xx", "yy", "xy"))
-        ok = (n >= 2) & (xx > 0) & (yy > 0)
-        if i == j:
-            corr = F.when(ok, F.lit(1.0))
-        else:
-            corr = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), xy / F.sqrt(xx * yy))))
-        rows.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                             corr.alias("corr")))
-        if i != j:
-            rows.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                 corr.alias("corr")))
-    return moments.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    expanded = F.explode(F.array(*[
+        F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
+                 F.col(cols[i]).cast("double").alias("a"), F.col(cols[j]).cast("double").alias("b"))
+        for i, j in pairs]))
+    moments = (df.select(expanded.alias("_p")).select("_p.*")
+               .groupBy("col_a", "col_b")
+               .agg(F.regr_count("b", "a").alias("n"), F.regr_sxx("b", "a").alias("xx"),
+                    F.regr_syy("b", "a").alias("yy"), F.regr_sxy("b", "a").alias("xy")))
+    ok = (F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0)
+    corr = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))))))
+    mirrored = F.explode(F.array_distinct(F.array(
+        F.struct(F.col("col_a"), F.col("col_b")),
+        F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b")))))
+    return (moments.withColumn("corr", corr)
+            .select(mirrored.alias("_k"), "corr")
+            .select("_k.col_a", "_k.col_b", "corr"))

@@ -158,8 +158,9 @@ def grow_forest(scaled: DataFrame, trees: int = DEFAULT_TREES, sample_size: int
     """Grow the trees; returns the node table, the sample size and the depth limit."""
     samples, psi = sample_pool(scaled, trees, sample_size, seed)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 1
+    tasks = max(1, min(trees, 2 * scaled.sparkSession.sparkContext.defaultParallelism))
     nodes = (samples.select("tree_id", "pos", *features)
-             .repartition(min(trees, 200), "tree_id")
+             .repartition(tasks, "tree_id")
              .groupBy("tree_id").applyInPandas(_grower(seed, max_depth, list(features)), NODE_SCHEMA))
     return nodes.toPandas(), psi, max_depth
 

@@ -60,11 +60,16 @@ def write_reports(scored: DataFrame, out_dir: str, columns: list[str], threshold
 
 
 def score_and_report_batch(tx: DataFrame, model_path: str, out_dir: str, salt: str,
-                           **report_args) -> DataFrame:
-    """Score typed transactions with a saved model (required) and write all reports."""
+                           feats: DataFrame | None = None, **report_args) -> DataFrame:
+    """Score typed transactions with a saved model (required) and write all reports.
+
+    ``feats`` may pass the transactions' feature table when it is already built.
+    """
     spark = tx.sparkSession
     model = load_model(spark, model_path)
-    scored = score_with_model(materialize(build_features(tx, salt)), model)
+    if feats is None:
+        feats = materialize(build_features(tx, salt))
+    scored = score_with_model(feats, model)
     write_reports(scored, out_dir, MODEL_SCORED_COLUMNS, **report_args)
     write_run_info(spark, f"{out_dir}/run_info", scorer="model", model=model_path)
     return scored.select(*MODEL_SCORED_COLUMNS)
@@ -85,10 +90,11 @@ def score_and_report(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SAL
 
     The written scored table is returned as read back from storage.
     """
-    model, _ = train_model(features(spark, data_dir, salt))
+    feats = features(spark, data_dir, salt)
+    model, _ = train_model(feats)
     model_path = save_model(spark, model, scratch_path(spark, "model"))
     out_dir = scratch_path(spark, "score_and_report")
-    score_and_report_batch(transactions(spark, data_dir), model_path, out_dir, salt)
+    score_and_report_batch(transactions(spark, data_dir), model_path, out_dir, salt, feats=feats)
     return spark.read.parquet(f"{out_dir}/scored")
 
 

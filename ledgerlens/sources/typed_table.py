@@ -54,6 +54,18 @@ def record_applied(spark: SparkSession, path: str, batches: list[str]) -> None:
          .coalesce(1).write.mode("append").json(f"{path}/applied"))
 
 
+def _write(df: DataFrame, data: str, mode: str) -> None:
+    """Write rows into their bucket folders, one file per bucket per merge.
+
+    Each bucket's rows go to one task, so a merge adds one file per bucket it
+    touches; choose the bucket count so that a bucket holds a few hundred MB.
+    """
+    w = df.repartition(F.col("bucket")).write.mode(mode).partitionBy("bucket")
+    if mode == "overwrite":
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.parquet(data)
+
+
 def merge_into(spark: SparkSession, path: str, typed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert typed rows: a row replaces the stored row for its hash only if it arrived later."""
     data = f"{path}/data"
@@ -62,7 +74,7 @@ def merge_into(spark: SparkSession, path: str, typed: DataFrame, buckets: int =
     try:
         stored = read_table(spark, path)
         if stored is None:
-            incoming.write.mode("append").partitionBy("bucket").parquet(data)
+            _write(incoming, data, "append")
             return
         keys = stored.select(KEY, F.col("ingested_at").alias("_stored_at"))
         tagged = incoming.join(keys, on=KEY, how="left").persist()
@@ -74,15 +86,13 @@ def merge_into(spark: SparkSession, path: str, typed: DataFrame, buckets: int =
             in_touched = F.col("bucket").isin(touched) if touched else F.lit(False)
             # New hashes outside the rewritten buckets are appended first, while
             # every stored file the plans were listed with still exists.
-            (fresh.where(~in_touched).select(*TYPED_COLUMNS, "bucket")
-             .write.mode("append").partitionBy("bucket").parquet(data))
+            _write(fresh.where(~in_touched).select(*TYPED_COLUMNS, "bucket"), data, "append")
             if touched:
                 kept = stored.where(in_touched).join(newer.select(KEY), on=KEY, how="left_anti")
                 rewrite = (kept.select(*TYPED_COLUMNS, "bucket")
                            .unionByName(newer.select(*TYPED_COLUMNS, "bucket"))
                            .unionByName(fresh.where(in_touched).select(*TYPED_COLUMNS, "bucket")))
-                (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("bucket").parquet(data))
+                _write(rewrite, data, "overwrite")
         finally:
             tagged.unpersist()
     finally:
@@ -90,7 +100,7 @@ def merge_into(spark: SparkSession, path: str, typed: DataFrame, buckets: int =
 
 
 def apply_batches(spark: SparkSession, path: str, landed: DataFrame, batch_col: str = "source_file",
-                  batches_per_commit: int = 512, buckets: int = DEFAULT_BUCKETS,
+                  batches_per_commit: int = 1024, buckets: int = DEFAULT_BUCKETS,
                   max_commits: int | None = None) -> list[str]:
     """Apply every not-yet-applied batch (rows sharing ``batch_col``) to the table at ``path``.
 
