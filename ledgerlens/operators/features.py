@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import pseudonym
+from ledgerlens.session import materialize
 
 FEATURE_COLUMNS = [
     "value_eth", "tx_fee", "hour",
@@ -100,7 +101,6 @@ def _sender_bucket_stats(rows: DataFrame) -> DataFrame:
 
     Means and deviations merge exactly from per-bucket counts, means and
     second moments, so a sender's statistics do not depend on the bucketing.
-    The previous bucket's last timestamp is the carry-in for time gaps.
     """
     parts = (rows.where(F.col(SENDER).isNotNull())
              .groupBy(SENDER, "_bucket")
@@ -110,10 +110,8 @@ def _sender_bucket_stats(rows: DataFrame) -> DataFrame:
                   F.avg("value_eth").alias("_mean_b"),
                   F.var_pop("value_eth").alias("_var_b"),
                   F.min("value_eth").alias("_min_v"),
-                  F.max("value_eth").alias("_max_v"),
-                  F.max("block_timestamp").alias("_last_ts")))
+                  F.max("value_eth").alias("_max_v")))
     whole = Window.partitionBy(SENDER)
-    ordered = Window.partitionBy(SENDER).orderBy("_bucket")
     n_v = F.sum("_n_v").over(whole)
     mean = F.try_divide(F.sum("_sum_v").over(whole), n_v)
     combined = parts.select(
@@ -123,17 +121,51 @@ def _sender_bucket_stats(rows: DataFrame) -> DataFrame:
         mean.alias("sender_mean"),
         F.min("_min_v").over(whole).alias("_vmin"),
         F.max("_max_v").over(whole).alias("_vmax"),
-        F.lag("_last_ts").over(ordered).alias("_carry_ts"),
     )
     m2_part = F.col("_n_v") * F.col("_var_b") + F.col("_n_v") * F.pow(F.col("_mean_b") - F.col("sender_mean"), 2)
     m2 = F.sum(F.when(F.col("_n_v") > 0, m2_part)).over(whole)
     return combined.select(
         SENDER, "_bucket", "from_address_hashed_tx_count", "sender_mean", "_vmin", "_vmax",
-        "_carry_ts",
         F.when(F.col("_n_values") >= 2, F.sqrt(m2 / (F.col("_n_values") - 1))).alias("sender_std"),
     )
 
 
+def _sender_gaps(rows: DataFrame) -> DataFrame:
+    """Seconds since each timed row's previous row of the same sender, in (time, hash) order.
+
+    The narrow (sender, time, hash) rows are range-partitioned and sorted on
+    that order, so even a sender with a huge share of rows in one hour is
+    split evenly across tasks. ``lag`` runs inside each range partition; the
+    first row of a partition takes the last row of the previous non-empty
+    partition, from a table with one row per partition.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [SENDER, "block_timestamp", "transaction_hash"]
+    # Range bounds come from sampling, so the partitioned rows are stored once:
+    # both the in-partition lag and the boundary table then see one layout.
+    timed = materialize(rows.where(F.col(SENDER).isNotNull() & F.col("block_timestamp").isNotNull())
+                        .select(SENDER, "_bucket", "transaction_hash", "block_timestamp")
+                        .repartitionByRange(parts, *order)
+                        .withColumn("_pid", F.spark_partition_id()))
+    inside = Window.partitionBy("_pid").orderBy(*order)
+    with_prev = timed.withColumns({
+        "_prev_sender": F.lag(SENDER).over(inside),
+        "_prev_ts": F.lag("block_timestamp").over(inside),
+        "_first": F.row_number().over(inside) == 1,
+    })
+    last = (timed.groupBy("_pid")
+            .agg(F.max_by(F.struct(F.col(SENDER).alias("s"), F.col("block_timestamp").alias("t")),
+                          F.struct(*order)).alias("_last")))
+    carry = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carry"))
+    fixed = with_prev.join(F.broadcast(carry), on="_pid", how="left")
+    prev_sender = F.when(F.col("_first"), F.col("_carry.s")).otherwise(F.col("_prev_sender"))
+    prev_ts = F.when(F.col("_first"), F.col("_carry.t")).otherwise(F.col("_prev_ts"))
+    gap = F.when(prev_sender == F.col(SENDER),
+                 (F.unix_micros("block_timestamp") - F.unix_micros(prev_ts)) / F.lit(1e6))
+    return fixed.select(SENDER, "_bucket", "transaction_hash", F.coalesce(gap, F.lit(0.0)).alias("_gap"))
+
+
 def _finite(c):
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -145,14 +177,14 @@ def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     NULL wallets never form a group: their counts and statistics are NULL
     and their z-score and gap are 0.
     """
-    stats = _sender_bucket_stats(_bucketed(df, bucket_seconds))
+    bucketed = _bucketed(df, bucket_seconds)
+    stats = _sender_bucket_stats(bucketed)
+    gaps = _sender_gaps(bucketed)
     with_recv = df.join(receiver_tx_counts(df), on=RECEIVER, how="left")
     rows = _bucketed(with_recv, bucket_seconds)
-    joined = rows.join(stats, on=[SENDER, "_bucket"], how="left")
-
-    in_bucket = Window.partitionBy(SENDER, "_bucket").orderBy("block_timestamp", "transaction_hash")
-    prev_ts = F.coalesce(F.lag("block_timestamp").over(in_bucket), F.col("_carry_ts"))
-    gap = (F.unix_micros("block_timestamp") - F.unix_micros(prev_ts)) / F.lit(1e6)
+    joined = (rows.join(stats, on=[SENDER, "_bucket"], how="left")
+              .join(gaps, on=[SENDER, "_bucket", "transaction_hash"], how="left"))
+    gap = F.col("_gap")
     timed = F.col(SENDER).isNotNull() & F.col("block_timestamp").isNotNull()
 
     z = F.try_divide(F.col("value_eth") - F.col("sender_mean"), F.col("sender_std"))
@@ -161,7 +193,7 @@ def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     return joined.withColumns({
         "value_z_score": F.when(z_ok & _finite(z), z).otherwise(F.lit(0.0)),
         "time_since_last_sender_tx": F.when(timed, F.coalesce(gap, F.lit(0.0))).otherwise(F.lit(0.0)),
-    }).drop("_bucket", "_vmin", "_vmax", "_carry_ts")
+    }).drop("_bucket", "_vmin", "_vmax", "_gap")
 
 
 def build_features(tx: DataFrame, salt: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,

@@ -94,6 +94,9 @@ def test_feature_plan_has_no_python_and_no_unpartitioned_window(spark, sf001):
     from ledgerlens.plans.common import transactions
 
     df = build_features(transactions(spark, sf001), SALT)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
-    assert "SinglePartition" not in plan
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not any("Python" in line or "ArrowEval" in line for line in plan)
+    # The only single-task step allowed is over the table of range partitions.
+    for i, line in enumerate(plan):
+        if "Exchange SinglePartition" in line:
+            assert "key=[_pid" in plan[i + 1], plan[i + 1]
