@@ -246,3 +246,50 @@ WALLET_KPIS_SQL = f"""{SAVED_WITH}, {SAVED_WATCHLIST_CTE}, a AS (
 SELECT l.wallet_hash, CAST(count(a.transaction_hash) AS BIGINT) AS tx_count, avg(a.risk_score) AS avg_risk,
        max(a.risk_score) AS max_risk, max(a.block_timestamp) AS last_seen
 FROM listed l LEFT JOIN a ON l.wallet_hash = a.wallet_hash GROUP BY l.wallet_hash"""
+
+
+def csv_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed saved scores as a headered CSV report and read it back typed.
+
+    Reading goes through the same lenient parsing as landed text, so the
+    result equals the typed table: the CSV sink and scan lose nothing.
+    """
+    from ledgerlens.sources.saved import type_saved_scores
+    from ledgerlens.sources.transactions import read_landed
+
+    scores = saved_scores(spark, data_dir).drop("hour")
+    path = write_report(scores, scratch_path(spark, "csv_report"), fmt="csv")
+    return type_saved_scores(read_landed(spark, path, fmt="csv"))
+
+
+CSV_REPORT_ROUND_TRIP_SQL = f"{SAVED_WITH} SELECT * FROM scores"
+
+
+def saved_history_timeline(spark: SparkSession, data_dir: str, wallet: str | None = None) -> DataFrame:
+    """One wallet's stored sent history read back by its storage key, oldest first.
+
+    Histories of the built watchlist are written one partition per wallet
+    key; the chosen wallet (by default the first of the watchlist) is read
+    by partition pruning and numbered in time order.
+    """
+    from ledgerlens.functions import parse_utc_timestamp, wallet_key
+    from ledgerlens.operators.ordering import global_sequence, time_order
+    from ledgerlens.sources.sinks import read_wallet_history
+
+    scores = materialize(saved_scores(spark, data_dir))
+    wl = materialize(W.build_watchlist(W.wallet_risk_counts(W.high_risk(scores))))
+    path = write_wallet_histories(W.wallet_history(scores, wl), scratch_path(spark, "wallet_histories"))
+    chosen = wallet if wallet is not None else _opened_wallet(scores)
+    key = spark.createDataFrame([(chosen or "",)], "w string").select(wallet_key("w")).first()[0]
+    history = read_wallet_history(spark, path, key).withColumn(
+        "_ts", parse_utc_timestamp("block_timestamp"))
+    return global_sequence(history, time_order("_ts")).select(
+        "transaction_hash", "block_timestamp", "value_eth", "risk_score", "seq")
+
+
+SAVED_HISTORY_TIMELINE_SQL = f"""{SAVED_WITH}, {built_watchlist_cte(95.0, 1)}
+SELECT s.transaction_hash,
+       strftime(s.block_timestamp AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '+0000' AS block_timestamp,
+       s.value_eth, s.risk_score,
+       row_number() OVER (ORDER BY s.block_timestamp ASC NULLS LAST, s.transaction_hash) AS seq
+FROM scores s JOIN wl ON s.from_address_hashed = wl.wallet_hash"""
