@@ -34,9 +34,11 @@ def type_saved_scores(raw: DataFrame) -> DataFrame:
     """Typed saved scores: UTC instants, numbers, and normalized pseudonyms.
 
     One row per transaction hash; repeated hashes are promised to be copies,
-    so an exact ``distinct`` (a hash aggregate, combined map-side) suffices.
+    so any one of them may stand for the hash. De-duplicating by the hash
+    alone (combined map-side) keeps column pruning: a job that needs only
+    the risk reads only the hash and risk columns.
     """
-    return parse_saved_scores(raw).distinct()
+    return parse_saved_scores(raw).dropDuplicates(["transaction_hash"])
 
 
 def load_saved_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -140,13 +140,15 @@ def latest_delivery(df: DataFrame, key: str = "transaction_hash",
 
     A grouped ``max_by`` combines repeats on the map side, so a hash
     delivered many times never piles up in one task. Deliveries tied on
-    ``order`` are copies, so which one wins does not matter.
+    ``order`` are copies, so which one wins does not matter, and each column
+    can be taken by its own ``max_by``: a job that needs few columns then
+    reads and aggregates only those.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
+    others = [c for c in df.columns if c not in (key, order)]
     return (df.groupBy(key)
-            .agg(F.max_by(packed, F.col(order)).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+            .agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in others],
+                 F.max(order).alias(order))
+            .select(key, *[c for c in df.columns if c != key]))
 
 
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
