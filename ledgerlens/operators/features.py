@@ -175,8 +175,12 @@ def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
 
     ``df`` holds one row per transaction with pseudonyms and row features.
     NULL wallets never form a group: their counts and statistics are NULL
-    and their z-score and gap are 0.
+    and their z-score and gap are 0. ``df`` is stored once first: the
+    statistics, gaps (with their range sampling) and receiver counts are
+    separate passes, and each would otherwise redo the scan, parsing and
+    deduplication behind it.
     """
+    df = materialize(df)
     bucketed = _bucketed(df, bucket_seconds)
     stats = _sender_bucket_stats(bucketed)
     gaps = _sender_gaps(bucketed)

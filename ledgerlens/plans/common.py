@@ -22,9 +22,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# The column each table is keyed by.
+TABLE_KEYS = {"chain_txs": "transaction_hash", "upload_txs": "tx_hash", "scored_txs": "transaction_hash",
+              "tx_tags": "transaction_hash", "watch_wallets": "wallet_hash"}
+
+
 def landed(spark: SparkSession, data_dir: str, name: str = "chain_txs") -> DataFrame:
     configure(spark)
-    return read_landed(spark, table_path(data_dir, name))
+    return read_landed(spark, table_path(data_dir, name), key=TABLE_KEYS.get(name))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:

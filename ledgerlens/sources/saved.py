@@ -43,7 +43,7 @@ def type_saved_scores(raw: DataFrame) -> DataFrame:
 
 def load_saved_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a saved scored-transactions report with proper types."""
-    return type_saved_scores(read_landed(spark, path, fmt))
+    return type_saved_scores(read_landed(spark, path, fmt, key="transaction_hash"))
 
 
 def type_watchlist(raw: DataFrame) -> DataFrame:
@@ -56,11 +56,11 @@ def type_watchlist(raw: DataFrame) -> DataFrame:
 
 
 def load_watchlist(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return type_watchlist(read_landed(spark, path, fmt))
+    return type_watchlist(read_landed(spark, path, fmt, key="wallet_hash"))
 
 
 def load_tags(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    raw = read_landed(spark, path, fmt)
+    raw = read_landed(spark, path, fmt, key="transaction_hash")
     require_columns(raw, ["tag_id", "transaction_hash", "is_fraud", "tagged_at", "source"])
     return raw.select(
         F.col("tag_id").cast("bigint").alias("tag_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,15 +81,21 @@ def test_features_do_not_depend_on_partitioning_or_bucket_width(spark, sf001):
     keep = ["transaction_hash", *FEATURE_COLUMNS, "sender_mean", "sender_std"]
 
     def rows(df):
-        out = {}
-        for r in df.select(*keep).collect():
-            out[r[0]] = tuple(None if v is None else round(float(v), 6) for v in r[1:])
-        return out
+        return {r[0]: tuple(None if v is None else float(v) for v in r[1:]) for r in df.select(*keep).collect()}
+
+    def close(x, y):
+        if x.keys() != y.keys():
+            return False
+        for k in x:
+            for u, v in zip(x[k], y[k]):
+                if (u is None) != (v is None) or (u is not None and not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9)):
+                    return False
+        return True
 
     a = rows(build_features(tx, SALT))
     b = rows(build_features(tx.repartition(3), SALT, bucket_seconds=86400))
     c = rows(build_features(tx.repartition(17), SALT, bucket_seconds=60))
-    assert a == b == c
+    assert close(a, b) and close(a, c)
 
 
 def test_feature_plan_has_no_python_and_no_unpartitioned_window(spark, sf001):
