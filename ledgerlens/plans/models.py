@@ -121,8 +121,6 @@ def forest_vs_tags(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT)
     return metrics_against_tags(scored, latest_labels(tags(spark, data_dir)))
 
 
-__all__ = ["FEATURE_COLUMNS"]
-
 
 def _train_sql() -> str:
     from ledgerlens.plans.features import FEATURE_MATRIX_SELECT, FEATURES_WITH

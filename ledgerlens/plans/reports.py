@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.explorer import wallet_summary
 from ledgerlens.operators.features import FEATURE_TABLE_COLUMNS, build_features
@@ -32,7 +31,6 @@ from ledgerlens.plans.common import (
 from ledgerlens.plans.models import score_or_fallback, score_with_model, train_model
 from ledgerlens.session import materialize, scratch_path
 from ledgerlens.sources.model_store import load_model, save_model
-from ledgerlens.sources.saved import SAVED_SCORE_COLUMNS
 from ledgerlens.sources.sinks import write_report, write_run_info, write_wallet_histories
 
 log = logging.getLogger(__name__)
@@ -158,8 +156,6 @@ def upload_wallet_explorer(spark: SparkSession, data_dir: str, salt: str = EXAMP
     return wallet_summary(_scored_upload(spark, data_dir, salt, model_path))
 
 
-__all__ = ["SAVED_SCORE_COLUMNS"]
-
 
 def _heuristic_with(tx_cte: str) -> str:
     from ledgerlens.plans.common import HEURISTIC_CTE, features_cte
