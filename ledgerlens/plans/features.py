@@ -84,9 +84,18 @@ SELECT transaction_hash, {FEATURE_MATRIX_SELECT} FROM feat"""
 
 
 def standard_scale_features(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
-    """The nine features standardized to mean 0 and population deviation 1."""
+    """The nine features standardized to mean 0 and population deviation 1.
+
+    The fitted means and scales are stored as a small table for scoring
+    other data with the same statistics.
+    """
+    from ledgerlens.session import scratch_path
+
     matrix = materialize(to_matrix(features(spark, data_dir, salt)))
-    return apply_scaler(matrix, fit_scaler(matrix))
+    scaler = fit_scaler(matrix)
+    (spark.createDataFrame(scaler, "feature string, position int, mean double, scale double")
+     .coalesce(1).write.parquet(scratch_path(spark, "scaler")))
+    return apply_scaler(matrix, scaler)
 
 
 def _scaled_select() -> str:

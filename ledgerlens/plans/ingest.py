@@ -39,8 +39,21 @@ FROM chain_txs
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed transaction table: parsed, normalized, one row per hash (latest delivery)."""
-    return transactions(spark, data_dir)
+    """The typed transaction table: parsed, normalized, one row per hash (latest delivery).
+
+    The table is written to storage, its row and column counts are logged,
+    and the stored table is returned.
+    """
+    import logging
+
+    from ledgerlens.session import scratch_path
+    from ledgerlens.sources.sinks import write_report
+
+    path = write_report(transactions(spark, data_dir), scratch_path(spark, "typed_transactions"))
+    stored = spark.read.parquet(path)
+    logging.getLogger(__name__).warning("typed transactions at %s: %d rows, %d columns",
+                                        path, stored.count(), len(stored.columns))
+    return stored
 
 
 INGEST_TRANSACTIONS_SQL = f"WITH {TRANSACTIONS_CTE} SELECT {TYPED_COLUMNS_SQL} FROM tx"

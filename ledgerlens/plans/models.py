@@ -47,8 +47,12 @@ def score_with_model(feats: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
-    """Train the forest on all scaled landed transactions; each row's decision value."""
-    _, raw = train_model(features(spark, data_dir, salt))
+    """Train the forest on all scaled landed transactions; each row's decision value.
+
+    The grown trees are kept as a reusable model in storage.
+    """
+    model, raw = train_model(features(spark, data_dir, salt))
+    save_model(spark, model, scratch_path(spark, "model"))
     return raw
 
 

@@ -104,14 +104,20 @@ def heuristic_score_and_report(spark: SparkSession, data_dir: str, salt: str = E
 
 
 def generate_watchlists(spark: SparkSession, data_dir: str, threshold: float = RISK_THRESHOLD,
-                        size: int = WATCHLIST_SIZE) -> DataFrame:
-    """From saved scores: the leveled watchlist and its deep dive, both written."""
+                        size: int = WATCHLIST_SIZE, fmt: str = "parquet") -> DataFrame:
+    """From saved scores: the leveled watchlist and its deep dive, both written.
+
+    An empty watchlist still writes both reports with their full columns
+    (a header-only file for CSV).
+    """
     scores = materialize(saved_scores(spark, data_dir))
     wl = materialize(watchlist_with_levels(scores, threshold, size))
     out_dir = scratch_path(spark, "generate_watchlists")
-    write_report(wl, f"{out_dir}/watchlist", single_file=True)
-    write_report(deep_dive(scores, wl), f"{out_dir}/deep_dive")
-    return spark.read.parquet(f"{out_dir}/watchlist")
+    write_report(wl, f"{out_dir}/watchlist", fmt, single_file=True)
+    write_report(deep_dive(scores, wl), f"{out_dir}/deep_dive", fmt, single_file=fmt == "csv")
+    from ledgerlens.sources.sinks import read_report
+
+    return read_report(spark, f"{out_dir}/watchlist", fmt, schema=wl.schema)
 
 
 def _levels_sql(threshold: float, size: int) -> str:
@@ -128,8 +134,8 @@ GENERATE_WATCHLISTS_SQL = _levels_sql(95.0, 50)
 
 
 def empty_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At a threshold no risk reaches (101), the watchlist and deep dive are written empty."""
-    return generate_watchlists(spark, data_dir, threshold=101.0)
+    """At a threshold no risk reaches (101), header-only watchlist and deep-dive CSVs are written."""
+    return generate_watchlists(spark, data_dir, threshold=101.0, fmt="csv")
 
 
 EMPTY_REPORTS_SQL = _levels_sql(101.0, 50)
