@@ -41,17 +41,25 @@ def current_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     return t.select(*TYPED_COLUMNS)
 
 
-def applied_batches(spark: SparkSession, path: str) -> set[str]:
+APPLIED_SCHEMA = "batch string"
+
+
+def applied_log(spark: SparkSession, path: str) -> DataFrame:
+    """The names of the batches already applied to the table at ``path``."""
     log = f"{path}/applied"
     if not path_exists(spark, log):
-        return set()
-    return {r["batch"] for r in spark.read.json(log).select("batch").collect()}
+        return spark.createDataFrame([], APPLIED_SCHEMA)
+    return spark.read.schema(APPLIED_SCHEMA).json(log)
+
+
+def applied_batches(spark: SparkSession, path: str) -> set[str]:
+    """The applied batch names as a set (for inspection; jobs use ``applied_log``)."""
+    return {r["batch"] for r in applied_log(spark, path).collect()}
 
 
-def record_applied(spark: SparkSession, path: str, batches: list[str]) -> None:
-    if batches:
-        (spark.createDataFrame([(b,) for b in batches], "batch string")
-         .coalesce(1).write.mode("append").json(f"{path}/applied"))
+def record_applied(names: DataFrame, path: str) -> None:
+    """Append the batch names in ``names`` (column ``batch``) to the applied log."""
+    names.select("batch").distinct().coalesce(1).write.mode("append").json(f"{path}/applied")
 
 
 def _write(df: DataFrame, data: str, mode: str) -> None:
@@ -74,7 +82,8 @@ def merge_into(spark: SparkSession, path: str, typed: DataFrame, buckets: int =
     try:
         stored = read_table(spark, path)
         if stored is None:
-            _write(incoming, data, "append")
+            if not incoming.isEmpty():
+                _write(incoming, data, "append")
             return
         keys = stored.select(KEY, F.col("ingested_at").alias("_stored_at"))
         tagged = incoming.join(keys, on=KEY, how="left").persist()
@@ -101,25 +110,30 @@ def merge_into(spark: SparkSession, path: str, typed: DataFrame, buckets: int =
 
 def apply_batches(spark: SparkSession, path: str, landed: DataFrame, batch_col: str = "source_file",
                   batches_per_commit: int = 1024, buckets: int = DEFAULT_BUCKETS,
-                  max_commits: int | None = None) -> list[str]:
+                  max_commits: int | None = None) -> int:
     """Apply every not-yet-applied batch (rows sharing ``batch_col``) to the table at ``path``.
 
-    Batches are taken in name order, ``batches_per_commit`` per merge, and
-    recorded as applied after their merge. Returns the batches applied now.
+    Pending batches are the landed ones missing from the applied log (an
+    anti-join, so no list of names passes through the driver). They are
+    merged about ``batches_per_commit`` at a time, grouped by a hash of the
+    batch name, and each group is logged as applied after its merge, so a
+    stopped run resumes with the groups left. Returns the commits made.
     """
     from ledgerlens.sources.transactions import type_transactions
 
-    done = applied_batches(spark, path)
-    names = sorted(r[batch_col] for r in landed.select(batch_col).distinct().collect()
-                   if r[batch_col] is not None)
-    todo = [n for n in names if n not in done]
-    applied = []
-    for i in range(0, len(todo), batches_per_commit):
-        if max_commits is not None and i // batches_per_commit >= max_commits:
+    done = applied_log(spark, path)
+    pending = landed.join(done, landed[batch_col] == done["batch"], "left_anti")
+    n = pending.select(batch_col).distinct().count()
+    if n == 0:
+        return 0
+    groups = -(-n // batches_per_commit)
+    group = F.pmod(F.xxhash64(F.col(batch_col)), F.lit(groups))
+    commits = 0
+    for g in range(groups):
+        if max_commits is not None and commits >= max_commits:
             break
-        group = todo[i:i + batches_per_commit]
-        rows = landed.where(F.col(batch_col).isin(group))
+        rows = pending.where(group == g)
         merge_into(spark, path, type_transactions(rows), buckets)
-        record_applied(spark, path, group)
-        applied += group
-    return applied
+        record_applied(rows.select(F.col(batch_col).alias("batch")), path)
+        commits += 1
+    return commits

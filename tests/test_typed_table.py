@@ -13,7 +13,7 @@ from ledgerlens.sources.transactions import (
     read_landed,
     type_transactions,
 )
-from ledgerlens.sources.typed_table import apply_batches, current_rows, merge_into
+from ledgerlens.sources.typed_table import apply_batches, applied_batches, applied_log, current_rows, merge_into
 
 
 def table_rows(df):
@@ -49,10 +49,14 @@ def test_applying_a_batch_again_changes_nothing(spark, landed, workdir):
 
 def test_a_stopped_run_resumes_where_it_stopped(spark, landed, workdir):
     schema = ingest_transactions(landed).schema
+    files = {r[0] for r in landed.select("source_file").distinct().collect()}
     path = f"{workdir}/resumed"
-    done = apply_batches(spark, path, landed, batches_per_commit=100, max_commits=2)
-    assert len(done) == 200
-    rest = apply_batches(spark, path, landed, batches_per_commit=100)
-    assert not set(done) & set(rest)
+    assert apply_batches(spark, path, landed, batches_per_commit=100, max_commits=2) == 2
+    part = applied_batches(spark, path)
+    assert 0 < len(part) < len(files)
+    assert apply_batches(spark, path, landed, batches_per_commit=100) > 0
+    log = applied_log(spark, path)
+    assert log.count() == log.distinct().count() == len(files)
+    assert applied_batches(spark, path) == files
     assert table_rows(current_rows(spark, path, schema)) == table_rows(ingest_transactions(landed))
-    assert apply_batches(spark, path, landed) == []
+    assert apply_batches(spark, path, landed) == 0
