@@ -86,6 +86,7 @@ def test_pseudo_labels_mark_at_least_one_row(spark):
 
 
 def test_latest_tag_wins_with_tag_id_breaking_ties(spark):
+    # Made-up fraud tags: a later tag, a tie on time, and a single tag.
     t = dt.datetime(2025, 10, 1)
     rows = [(1, "a", 0, t, "rule"), (2, "a", 1, t + dt.timedelta(days=1), None),
             (3, "b", 1, t, "analyst"), (4, "b", 0, t, "partner"), (5, "c", 1, t, "rule")]
