@@ -80,24 +80,25 @@ def evaluation_sample(labelled: DataFrame, label: str = "is_simulated_anomaly",
 def ranking_metrics(df: DataFrame, label: str, score: str) -> DataFrame:
     """One row: n, n_positive, ROC AUC (ties count half) and average precision.
 
-    Rows are reduced to label counts per distinct score first. AUC adds, per
-    score, its positives times the negatives below it plus half the tied
-    negatives; AP adds recall gained times precision at each score,
-    descending. Both are NULL when a class is absent.
+    Rows are reduced to label counts per distinct score first; running
+    counts over the scores, descending, come from a range-partitioned sum,
+    so even a continuous score never lands in one task. AUC adds, per score,
+    its positives times the negatives below it plus half the tied negatives;
+    AP adds recall gained times precision at each score, descending. Both
+    are NULL when a class is absent.
     """
     per = (df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
            .groupBy(score)
            .agg(F.sum(F.col(label).cast("long")).alias("_pos"),
                 F.count(F.lit(1)).alias("_cnt"))
            .withColumn("_neg", F.col("_cnt") - F.col("_pos")))
-    desc = Window.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(F.lit(0))
-    cum = per.select(
-        "_pos", "_neg",
-        F.sum("_pos").over(desc).alias("_tp"),
-        F.sum("_neg").over(desc).alias("_fp"),
-        F.sum("_pos").over(whole).alias("_P"),
-        F.sum("_neg").over(whole).alias("_N"))
+    from ledgerlens.operators.ordering import running_sums
+
+    totals = per.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N")).first()
+    ranked = running_sums(per, [F.col(score).desc()], ["_pos", "_neg"])
+    cum = ranked.select(
+        "_pos", "_neg", F.col("_cum__pos").alias("_tp"), F.col("_cum__neg").alias("_fp"),
+        F.lit(totals["_P"] or 0).cast("long").alias("_P"), F.lit(totals["_N"] or 0).cast("long").alias("_N"))
     neg_below = F.col("_N") - F.col("_fp")
     metrics = cum.agg(
         F.sum(F.col("_pos") + F.col("_neg")).alias("n"),

@@ -49,3 +49,21 @@ def ranked_top(df: DataFrame, k: int, order: list[Column], out: str = "rank") ->
     """
     top = df.orderBy(*order).limit(int(k))
     return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_sums(df: DataFrame, order: list[Column], cols: list[str], prefix: str = "_cum_") -> DataFrame:
+    """Add inclusive running sums of ``cols`` over a total ``order`` without a single-task window.
+
+    Rows are range-partitioned and stored once; sums run inside each range
+    partition, and each partition adds the totals of the partitions before it
+    (a table with one row per partition, broadcast).
+    """
+    tagged = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+                                      for c in cols])
+    out = tagged.join(F.broadcast(offsets), on="_pid")
+    return (out.withColumns({f"{prefix}{c}": F.sum(c).over(inside) + F.col(f"_off_{c}") for c in cols})
+            .drop("_pid", *[f"_off_{c}" for c in cols]))
