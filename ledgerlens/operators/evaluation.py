@@ -53,9 +53,10 @@ def sample_negatives(negatives: DataFrame, k: int, seed: int = EVAL_SEED,
     h = _seeded_hash(key, seed)
     tagged = negatives.withColumn("_h", h).withColumn(
         "_b", F.shiftrightunsigned(F.col("_h"), 64 - SAMPLE_BUCKET_BITS))
-    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    counts = (tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_cum", F.sum("_n").over(upto)))
+    from ledgerlens.operators.ordering import running_sums
+
+    per_bucket = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = running_sums(per_bucket, [F.col("_b")], ["_n"]).withColumnRenamed("_cum__n", "_cum")
     boundary = counts.where(F.col("_cum") >= k).orderBy("_b").limit(1).first()
     if boundary is None:
         return negatives
