@@ -11,10 +11,15 @@ from ledgerlens.session import configure, scratch_path
 BATCH_ROWS = 1024
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a folder of Parquet tables, with the session set up for text batches."""
+def prepare(spark: SparkSession) -> None:
+    """Sets the session up for batches of texts."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder of Parquet tables."""
+    prepare(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

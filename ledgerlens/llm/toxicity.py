@@ -33,6 +33,7 @@ SAMPLE = 8192
 TERMS = 4096
 NEIGHBOURS = 15
 BLOCK = 64
+THRESHOLD = 0.5
 FOLDS = 5
 SCHEMA = "score double, neighbours array<bigint>, similarities array<double>"
 
@@ -257,4 +258,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     scored = docs.select("doc_id", toxicity(trained(spark, docs, data_dir), F.col("text")).alias("t"))
     return scored.select("doc_id", (fold("doc_id", FOLDS) == 0).alias("held_out"), "t.score",
-                         (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.neighbours", "t.similarities")
+                         (F.col("t.score") >= THRESHOLD).cast("int").alias("predicted"), "t.neighbours", "t.similarities")
