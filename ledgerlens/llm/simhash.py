@@ -124,9 +124,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     marked = staged(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     prints = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = connected_components(fingerprint_links(prints.select("fingerprint"), max_distance))
-    rooted = (prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("component", "fingerprint")))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored on both sides, so that the join may split a group that holds a large share of all fingerprints.
+    rooted = staged(prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                    .withColumn("root", F.coalesce("component", "fingerprint")), "fingerprints")
+    least = staged(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "fingerprints")
     names = staged(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprints")
     return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

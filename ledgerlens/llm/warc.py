@@ -155,4 +155,5 @@ def transactions(records: DataFrame) -> DataFrame:
             F.min_by(F.struct(F.col("record_id").alias("id"), "target_uri", "fields"), "record_id").alias(kind))
 
     response = F.struct("type", "target_uri", "refers_to", "payload_digest", "payload_bytes", "payload", "fields").alias("response")
-    return main.select("record_id", response).join(part("request"), "record_id", "left").join(part("metadata"), "record_id", "left")
+    whole = main.join(part("request"), "record_id", "left").join(part("metadata"), "record_id", "left")
+    return whole.select("record_id", response, "request", "metadata")  # payloads that nobody asks for are not shuffled
