@@ -106,7 +106,7 @@ def ranking_metrics(df: DataFrame, label: str, score: str) -> DataFrame:
         F.sum("_pos").alias("n_positive"),
         F.first("_P").alias("_P"), F.first("_N").alias("_N"),
         F.sum(F.col("_pos") * neg_below + 0.5 * F.col("_pos") * F.col("_neg")).alias("_auc"),
-        F.sum(F.col("_pos") / F.col("_P") * (F.col("_tp") / (F.col("_tp") + F.col("_fp")))).alias("_ap"))
+        F.sum(F.try_divide(F.col("_pos"), F.col("_P")) * (F.col("_tp") / (F.col("_tp") + F.col("_fp")))).alias("_ap"))
     both = (F.col("_P") > 0) & (F.col("_N") > 0)
     return metrics.select(
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),

@@ -54,7 +54,7 @@ def wallet_activity(scored: DataFrame, wallets: DataFrame, side: str = "both") -
     """
     if side not in SIDES:
         raise ValueError(f"side must be one of {SIDES}, got {side!r}")
-    rows = wallet_rows(scored).join(F.broadcast(wallets.select("wallet_hash")), on="wallet_hash",
+    rows = wallet_rows(scored).join(wallets.select("wallet_hash"), on="wallet_hash",
                                     how="left_semi")
     if side == "sent":
         rows = rows.where("is_sender")

@@ -38,6 +38,10 @@ FEATURE_TABLE_COLUMNS = SCORED_BASE_COLUMNS + [
     "sender_std", "value_z_score", "time_since_last_sender_tx",
 ]
 
+# Landed columns that no feature needs. They may be wide (call data), so features are
+# built without them and ``attach_landed`` joins them back where a report lists them.
+LANDED_COLUMNS = ["block_number", "input_data", "ingested_at", "source_file"]
+
 # Width of the time buckets that split a sender's history, in seconds.
 DEFAULT_BUCKET_SECONDS = 3600
 # Rows without a timestamp or sender are spread over this many buckets so
@@ -170,7 +174,15 @@ def _finite(c):
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def _gaps_by_sender(rows: DataFrame) -> DataFrame:
+    """The same gaps in one pass that stores nothing; a sender's rows are sorted in one task."""
+    timed = rows.where(F.col(SENDER).isNotNull() & F.col("block_timestamp").isNotNull())
+    before = F.lag("block_timestamp").over(Window.partitionBy(SENDER).orderBy("block_timestamp", "transaction_hash"))
+    gap = (F.unix_micros("block_timestamp") - F.unix_micros(before)) / F.lit(1e6)
+    return timed.select(SENDER, "_bucket", "transaction_hash", F.coalesce(gap, F.lit(0.0)).alias("_gap"))
+
+
+def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, stored: bool = True) -> DataFrame:
     """Attach wallet counts, sender statistics, value z-score and sender time gap.
 
     ``df`` holds one row per transaction with pseudonyms and row features.
@@ -178,12 +190,14 @@ def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     and their z-score and gap are 0. ``df`` is stored once first: the
     statistics, gaps (with their range sampling) and receiver counts are
     separate passes, and each would otherwise redo the scan, parsing and
-    deduplication behind it.
+    deduplication behind it. Without ``stored`` no file is written and those
+    steps run again for each pass, as suits one uploaded file.
     """
-    df = materialize(df)
+    if stored:
+        df = materialize(df)
     bucketed = _bucketed(df, bucket_seconds)
     stats = _sender_bucket_stats(bucketed)
-    gaps = _sender_gaps(bucketed)
+    gaps = _sender_gaps(bucketed) if stored else _gaps_by_sender(bucketed)
     with_recv = df.join(receiver_tx_counts(df), on=RECEIVER, how="left")
     rows = _bucketed(with_recv, bucket_seconds)
     joined = (rows.join(stats, on=[SENDER, "_bucket"], how="left")
@@ -201,12 +215,17 @@ def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
 
 
 def build_features(tx: DataFrame, salt: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                   keep_addresses: bool = False) -> DataFrame:
-    """Typed transactions to the full feature table (plain addresses dropped)."""
-    base = add_row_features(pseudonymize(tx, salt, keep_addresses=keep_addresses))
-    out = add_wallet_features(base, bucket_seconds)
-    extra = [c for c in out.columns if c not in FEATURE_TABLE_COLUMNS]
-    return out.select(*FEATURE_TABLE_COLUMNS, *extra)
+                   keep_addresses: bool = False, stored: bool = True) -> DataFrame:
+    """Typed transactions to the feature table (plain addresses and ``LANDED_COLUMNS`` dropped)."""
+    base = add_row_features(pseudonymize(tx.drop(*LANDED_COLUMNS), salt, keep_addresses=keep_addresses))
+    out = add_wallet_features(base, bucket_seconds, stored)
+    first = [c for c in FEATURE_TABLE_COLUMNS if c in out.columns]
+    return out.select(*first, *[c for c in out.columns if c not in first])
+
+
+def attach_landed(scored: DataFrame, tx: DataFrame) -> DataFrame:
+    """Join ``LANDED_COLUMNS`` of the typed transactions back to a scored table, by hash."""
+    return scored.join(tx.select("transaction_hash", *LANDED_COLUMNS), on="transaction_hash", how="left")
 
 
 def feature_matrix(features: DataFrame, key: str = "transaction_hash") -> DataFrame:

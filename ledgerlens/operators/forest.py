@@ -19,6 +19,7 @@ length is its depth plus ``c(rows)``; the anomaly score is
 from __future__ import annotations
 
 import math
+import random
 import sys
 from dataclasses import dataclass
 
@@ -37,7 +38,7 @@ DEFAULT_SAMPLE = 256
 DEFAULT_CONTAMINATION = 0.01
 DEFAULT_SEED = 42
 # Relative rank accuracy of the contamination quantile (percentile_approx).
-OFFSET_ACCURACY = 1_000_000
+OFFSET_ACCURACY = 10_000
 
 # Tree growing and walking run in Python workers, which need not have this
 # package installed: its functions travel with the task by value.
@@ -134,9 +135,10 @@ def sample_pool(scaled: DataFrame, trees: int, sample_size: int, seed: int,
     """The rows of all tree samples and each row's tree.
 
     A pool of ``M = min(n, trees * psi)`` rows is the M smallest seeded hashes
-    of the key, a bounded top-k. Tree t takes pool positions
-    ``(t * psi + j) mod M`` for ``j < psi``, so no tree repeats a row and,
-    when the data is large, no two trees share one.
+    of the key. Partitions pass on only rows whose hash is low enough to be
+    among them. Each tree steps through the pool from a place and with a stride
+    of its own, drawn from the seed and without a common factor with M, so no
+    tree repeats a row and small tables still give the trees different samples.
     """
     n = scaled.count()
     if n < 2:
@@ -144,12 +146,16 @@ def sample_pool(scaled: DataFrame, trees: int, sample_size: int, seed: int,
     psi = min(sample_size, n)
     pool_size = min(n, trees * psi)
     h = F.xxhash64(F.lit(seed), F.col(key))
-    pool = (scaled.withColumn("_h", h).orderBy("_h", key).limit(pool_size)
+    low = int(-2**63 + min(1.0, (1.2 * pool_size + 1000) / n) * (2**64 - 1))
+    pool = (scaled.withColumn("_h", h).where(F.col("_h") <= F.lit(min(low, 2**63 - 1))).orderBy("_h", key).limit(pool_size)
             .withColumn("pos", (F.row_number().over(Window.orderBy("_h", key)) - 1).cast("int"))
             .drop("_h"))
-    slots = scaled.sparkSession.range(trees * psi).select(
-        (F.col("id") / psi).cast("int").alias("tree_id"),
-        (F.col("id") % pool_size).cast("int").alias("pos"))
+    draw = random.Random(seed)
+    strides = [s for s in range(1, pool_size + 1) if math.gcd(s, pool_size) == 1]
+    walks = [(t, draw.randrange(pool_size), draw.choice(strides)) for t in range(trees)]
+    slots = (scaled.sparkSession.createDataFrame(walks, "tree_id int, start long, stride long")
+             .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(psi - 1))))
+             .select("tree_id", ((F.col("start") + F.col("j") * F.col("stride")) % pool_size).cast("int").alias("pos")))
     return slots.join(F.broadcast(pool), on="pos"), psi
 
 

@@ -51,22 +51,13 @@ def ranked_top(df: DataFrame, k: int, order: list[Column], out: str = "rank") ->
     return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-# Tables with at most this many rows take their running sums in one window.
-SINGLE_WINDOW_ROWS = 1_000_000
-
-
 def running_sums(df: DataFrame, order: list[Column], cols: list[str], prefix: str = "_cum_") -> DataFrame:
     """Add inclusive running sums of ``cols`` over a total ``order`` without an unbounded single task.
 
-    A table whose checked row count is small takes one window. A larger one
-    is range-partitioned and stored once; sums run inside each range
+    The table is range-partitioned and stored once; sums run inside each range
     partition, and each partition adds the totals of the partitions before
     it (a table with one row per partition, broadcast).
     """
-    df = materialize(df)
-    if df.count() <= SINGLE_WINDOW_ROWS:
-        upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumns({f"{prefix}{c}": F.sum(c).over(upto) for c in cols})
     tagged = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
     inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,8 @@
 """High-risk filters, wallet risk counts, watchlists, deep dives and histories.
 
 A watchlist is bounded by its size parameter (50 by default), which makes it
-safe to broadcast into joins against the full scored table. Saved watchlists
-of unknown size are broadcast only after their row count has been checked.
+safe to broadcast into joins against the full scored table. For saved watchlists
+of unknown size, adaptive execution picks the join from their measured size.
 """
 
 from __future__ import annotations
@@ -16,19 +16,11 @@ from ledgerlens.operators.ordering import ranked_top
 RISK_THRESHOLD = 95.0
 WATCHLIST_SIZE = 50
 TOP_K = 100
-# Largest side, in rows, that joins broadcast rather than shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 SENDER = "from_address_hashed"
 RECEIVER = "to_address_hashed"
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if its row count is within ``limit``; else leave it to a shuffle join."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def high_risk(scored: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
     """Rows whose risk is at or above the threshold; NULL risk never qualifies."""
     return scored.where(F.col("risk_score") >= F.lit(float(threshold)))

@@ -10,6 +10,7 @@ from ledgerlens.session import configure, materialize
 from ledgerlens.sources.saved import load_saved_scores, load_tags, load_watchlist
 from ledgerlens.sources.transactions import (
     ingest_transactions,
+    path_exists,
     read_landed,
     resolve_header_aliases,
 )
@@ -22,14 +23,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# The column each table is keyed by.
-TABLE_KEYS = {"chain_txs": "transaction_hash", "upload_txs": "tx_hash", "scored_txs": "transaction_hash",
-              "tx_tags": "transaction_hash", "watch_wallets": "wallet_hash"}
-
-
 def landed(spark: SparkSession, data_dir: str, name: str = "chain_txs") -> DataFrame:
+    """A landed table: ``<name>.parquet``, or ``<name>.csv`` where only that exists."""
     configure(spark)
-    return read_landed(spark, table_path(data_dir, name), key=TABLE_KEYS.get(name))
+    path = table_path(data_dir, name)
+    csv = path.removesuffix(".parquet") + ".csv"
+    if not path_exists(spark, path) and path_exists(spark, csv):
+        return read_landed(spark, csv, "csv")
+    return read_landed(spark, path)
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:

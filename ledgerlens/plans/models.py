@@ -35,14 +35,17 @@ def model_decision_values(feats: DataFrame, model: RiskModel) -> DataFrame:
     return decision_values(scaled, model.forest).select("transaction_hash", "raw_score")
 
 
-def score_with_model(feats: DataFrame, model: RiskModel) -> DataFrame:
+def score_with_model(feats: DataFrame, model: RiskModel, stored: bool = True) -> DataFrame:
     """The feature table with the forest's ``raw_score`` and relative ``risk_score``.
 
     Decision values are stored once: the risk scale needs their batch
-    minimum and maximum before the rows can be written.
+    minimum and maximum before the rows can be written. Without ``stored`` they
+    are computed for both passes and nothing is written.
     """
     raw = model_decision_values(feats, model)
-    scored = materialize(feats.join(raw, on="transaction_hash"))
+    scored = feats.join(raw, on="transaction_hash")
+    if stored:
+        scored = materialize(scored)
     return relative_risk(scored)
 
 
@@ -84,7 +87,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, salt: str = EXAMP
     return score_with_model(upload_feats, reloaded).select("transaction_hash", "raw_score", "risk_score")
 
 
-def score_or_fallback(feats: DataFrame, model_path: str | None) -> tuple[DataFrame, str]:
+def score_or_fallback(feats: DataFrame, model_path: str | None, stored: bool = True) -> tuple[DataFrame, str]:
     """Score with the model at ``model_path`` if it loads and validates, else with the heuristic.
 
     The choice is made on the driver before any row is scored (plans are
@@ -97,7 +100,7 @@ def score_or_fallback(feats: DataFrame, model_path: str | None) -> tuple[DataFra
     except ModelError as exc:
         log.warning("no usable model (%s); scoring with the heuristic", exc)
         return heuristic_risk(feats), "heuristic"
-    return score_with_model(feats, model), "model"
+    return score_with_model(feats, model, stored), "model"
 
 
 def score_with_fallback(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT,

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.explorer import wallet_summary
-from ledgerlens.operators.features import FEATURE_TABLE_COLUMNS, build_features
+from ledgerlens.operators.features import FEATURE_TABLE_COLUMNS, attach_landed, build_features
 from ledgerlens.operators.ordering import time_order
 from ledgerlens.operators.scoring import heuristic_risk
 from ledgerlens.operators.watchlist import (
@@ -67,7 +67,7 @@ def score_and_report_batch(tx: DataFrame, model_path: str, out_dir: str, salt: s
     model = load_model(spark, model_path)
     if feats is None:
         feats = materialize(build_features(tx, salt))
-    scored = score_with_model(feats, model)
+    scored = materialize(attach_landed(score_with_model(feats, model), tx))
     write_reports(scored, out_dir, MODEL_SCORED_COLUMNS, **report_args)
     write_run_info(spark, f"{out_dir}/run_info", scorer="model", model=model_path)
     return scored.select(*MODEL_SCORED_COLUMNS)
@@ -77,7 +77,7 @@ def heuristic_report_batch(tx: DataFrame, out_dir: str, salt: str, **report_args
     """Score typed transactions with the heuristic and write all reports."""
     spark = tx.sparkSession
     log.warning("scoring with the heuristic; no model is used")
-    scored = materialize(heuristic_risk(materialize(build_features(tx, salt))))
+    scored = materialize(attach_landed(heuristic_risk(materialize(build_features(tx, salt))), tx))
     write_reports(scored, out_dir, HEURISTIC_SCORED_COLUMNS, **report_args)
     write_run_info(spark, f"{out_dir}/run_info", scorer="heuristic")
     return scored.select(*HEURISTIC_SCORED_COLUMNS)
@@ -114,7 +114,7 @@ def generate_watchlists(spark: SparkSession, data_dir: str, threshold: float = R
     wl = materialize(watchlist_with_levels(scores, threshold, size))
     out_dir = scratch_path(spark, "generate_watchlists")
     write_report(wl, f"{out_dir}/watchlist", fmt, single_file=True)
-    write_report(deep_dive(scores, wl), f"{out_dir}/deep_dive", fmt, single_file=fmt == "csv")
+    write_report(deep_dive(scores, wl), f"{out_dir}/deep_dive", fmt)
     from ledgerlens.sources.sinks import read_report
 
     return read_report(spark, f"{out_dir}/watchlist", fmt, schema=wl.schema)
@@ -142,8 +142,8 @@ EMPTY_REPORTS_SQL = _levels_sql(101.0, 50)
 
 
 def _scored_upload(spark: SparkSession, data_dir: str, salt: str, model_path: str | None) -> DataFrame:
-    feats = materialize(build_features(upload(spark, data_dir), salt), write_files=False)
-    scored, _ = score_or_fallback(feats, model_path)
+    feats = build_features(upload(spark, data_dir), salt, stored=False)
+    scored, _ = score_or_fallback(feats, model_path, stored=False)
     return scored
 
 
@@ -151,7 +151,7 @@ def analyze_upload(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT,
                    model_path: str | None = None) -> DataFrame:
     """Map an upload's alias headers, score it (heuristic unless a valid model is given), top 100.
 
-    Nothing is written: intermediate results are kept in executor memory.
+    Nothing is written, whatever the size of the upload.
     """
     return top_risky(_scored_upload(spark, data_dir, salt, model_path), TOP_K)
 

@@ -16,7 +16,7 @@ from ledgerlens.plans.common import (
 )
 from ledgerlens.session import materialize, scratch_path
 from ledgerlens.sources.saved import SAVED_SCORE_COLUMNS
-from ledgerlens.sources.sinks import write_report, write_wallet_histories
+from ledgerlens.sources.sinks import HISTORY_SCHEMA, write_report, write_wallet_histories
 
 SAVED_WITH = f"WITH {SAVED_CTE}"
 SCORE_COLS = ", ".join(SAVED_SCORE_COLUMNS)
@@ -25,7 +25,7 @@ S_COLS = ", ".join(f"s.{c}" for c in SAVED_SCORE_COLUMNS)
 
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved watchlist, normalized; broadcast only after its size is checked."""
-    return W.bounded_broadcast(saved_watchlist(spark, data_dir))
+    return saved_watchlist(spark, data_dir)
 
 
 def high_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def wallet_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     wl = materialize(W.build_watchlist(W.wallet_risk_counts(W.high_risk(scores))))
     history = W.wallet_history(scores, wl)
     path = write_wallet_histories(history, scratch_path(spark, "wallet_histories"))
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(path)
     return stored.select("wallet_hash", "wallet_key", "transaction_hash", "block_timestamp",
                          "value_eth", "risk_score")
 

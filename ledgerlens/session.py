@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,29 +41,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/ledgerlens/{name}/{uuid.uuid4().hex}"
 
 
-# Intermediates Catalyst estimates below this size are kept in executor
-# storage instead of being written out.
-STAGE_BYTES = 512 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def materialize(df: DataFrame, write_files: bool = True) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later uses.
 
-    Large intermediates, with a shared checkpoint folder, are written there
-    as a Parquet table and read back: the lineage is cut, the table survives
-    the loss of executors, and later reads prune columns and push filters
-    into the scan. Small ones (and all of them without ``write_files`` or a
-    shared folder) are persisted; Spark recomputes lost blocks from the
-    lineage.
+    It is written as a new Parquet table under the shared checkpoint folder and
+    read back: the lineage is cut, the table survives the loss of executors,
+    later reads prune columns, and no cached data is left behind in the session.
     """
-    spark = df.sparkSession
-    if write_files and checkpoint_root(spark) is not None and estimated_bytes(df) >= STAGE_BYTES:
-        path = scratch_path(spark, "stage")
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -40,37 +40,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_landed(spark: SparkSession, path: str, fmt: str = "parquet", key: str | None = None) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read landed rows as they are; fail when the path is missing.
 
     CSV is read with every column as text: a user schema would bind by
     position rather than by header, so parsing happens afterwards by name.
+    ``multi_line`` allows line breaks inside quoted values; each file is then one task.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input path does not exist: {path}")
     if fmt == "csv":
         df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("multiLine", True).option("escape", '"').csv(path))
+              .option("multiLine", multi_line).option("escape", '"').csv(path))
     else:
         df = spark.read.format(fmt).load(path)
-    return spread_coarse_input(df, key)
-
-
-def spread_coarse_input(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread an input that splits into fewer partitions than the session has cores.
-
-    A landed file with one row group scans as one task, which would then
-    parse and pre-aggregate every row alone. Such an input is small, so it is
-    hash-partitioned by its key: the exchange is deterministic, every branch
-    of a plan can reuse it, and grouping by the key needs no further shuffle.
-    Large inputs split into many partitions and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if key and key in df.columns:
-        return df.repartition(cores, F.col(f"`{key}`"))
-    return df.repartition(cores)
+    return df
 
 
 def scan_summary(df: DataFrame) -> DataFrame:

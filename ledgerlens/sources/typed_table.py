@@ -1,14 +1,11 @@
 """A stored typed transaction table keyed by transaction hash, updated by merges.
 
-The table is Parquet partitioned by a hash bucket of the key. A merge keeps,
-per hash, the delivery with the latest ``ingested_at``: it is associative,
-commutative and idempotent, so batches may be applied in any order, grouped,
-or applied twice without changing the result.
-
-Each merge appends rows with new hashes as new files and rewrites only the
-buckets that hold a hash whose stored row is replaced (dynamic partition
-overwrite). Re-deliveries are rare, so a merge usually rewrites few buckets.
-A log of applied batch names beside the data lets a stopped run resume.
+The table keeps every merged delivery as it came, and reading it gives, per hash,
+the delivery with the latest ``ingested_at``. A merge only adds files: it neither
+reads nor rewrites stored rows, needs no shuffle, and may be interrupted at any
+point or applied twice without changing what the table reads as. Batches may
+be applied in any order or grouped. A log of applied batch names beside the data
+lets a stopped run resume.
 """
 
 from __future__ import annotations
@@ -18,27 +15,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens.sources.transactions import TYPED_COLUMNS, latest_delivery, path_exists
 
-DEFAULT_BUCKETS = 64
-KEY = "transaction_hash"
-
-
-def _bucket(n: int):
-    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n)).cast("int")
 
+def current_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table's current row per hash (empty before the first merge).
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    ``schema`` is that of typed transactions; naming it lets a table be read whose first
+    merge was interrupted before it had written anything.
+    """
     data = f"{path}/data"
     if not path_exists(spark, data):
-        return None
-    return spark.read.parquet(data)
-
-
-def current_rows(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table without its bucket column (empty with ``schema`` before the first merge)."""
-    t = read_table(spark, path)
-    if t is None:
-        return spark.createDataFrame([], schema)
-    return t.select(*TYPED_COLUMNS)
+        return spark.createDataFrame([], schema).select(*TYPED_COLUMNS)
+    return latest_delivery(spark.read.schema(schema).parquet(data).select(*TYPED_COLUMNS))
 
 
 APPLIED_SCHEMA = "batch string"
@@ -62,78 +49,31 @@ def record_applied(names: DataFrame, path: str) -> None:
     names.select("batch").distinct().coalesce(1).write.mode("append").json(f"{path}/applied")
 
 
-def _write(df: DataFrame, data: str, mode: str) -> None:
-    """Write rows into their bucket folders, one file per bucket per merge.
-
-    Each bucket's rows go to one task, so a merge adds one file per bucket it
-    touches; choose the bucket count so that a bucket holds a few hundred MB.
-    """
-    w = df.repartition(F.col("bucket")).write.mode(mode).partitionBy("bucket")
-    if mode == "overwrite":
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(data)
-
-
-def merge_into(spark: SparkSession, path: str, typed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert typed rows: a row replaces the stored row for its hash only if it arrived later."""
-    data = f"{path}/data"
-    incoming = latest_delivery(typed.select(*TYPED_COLUMNS)).withColumn("bucket", _bucket(buckets))
-    incoming = incoming.persist()
-    try:
-        stored = read_table(spark, path)
-        if stored is None:
-            if not incoming.isEmpty():
-                _write(incoming, data, "append")
-            return
-        keys = stored.select(KEY, F.col("ingested_at").alias("_stored_at"))
-        tagged = incoming.join(keys, on=KEY, how="left").persist()
-        try:
-            newer = tagged.where(F.col("_stored_at").isNotNull()
-                                 & (F.col("ingested_at") > F.col("_stored_at"))).drop("_stored_at")
-            fresh = tagged.where(F.col("_stored_at").isNull()).drop("_stored_at")
-            touched = [r["bucket"] for r in newer.select("bucket").distinct().collect()]
-            in_touched = F.col("bucket").isin(touched) if touched else F.lit(False)
-            # New hashes outside the rewritten buckets are appended first, while
-            # every stored file the plans were listed with still exists.
-            _write(fresh.where(~in_touched).select(*TYPED_COLUMNS, "bucket"), data, "append")
-            if touched:
-                kept = stored.where(in_touched).join(newer.select(KEY), on=KEY, how="left_anti")
-                rewrite = (kept.select(*TYPED_COLUMNS, "bucket")
-                           .unionByName(newer.select(*TYPED_COLUMNS, "bucket"))
-                           .unionByName(fresh.where(in_touched).select(*TYPED_COLUMNS, "bucket")))
-                _write(rewrite, data, "overwrite")
-        finally:
-            tagged.unpersist()
-    finally:
-        incoming.unpersist()
+def merge_into(path: str, typed: DataFrame) -> None:
+    """Upsert typed rows: for reads, a row replaces the stored one for its hash only if it arrived later."""
+    typed.select(*TYPED_COLUMNS).write.mode("append").parquet(f"{path}/data")
 
 
 def apply_batches(spark: SparkSession, path: str, landed: DataFrame, batch_col: str = "source_file",
-                  batches_per_commit: int = 1024, buckets: int = DEFAULT_BUCKETS,
-                  max_commits: int | None = None) -> int:
+                  batches_per_commit: int | None = None, max_commits: int | None = None) -> int:
     """Apply every not-yet-applied batch (rows sharing ``batch_col``) to the table at ``path``.
 
     Pending batches are the landed ones missing from the applied log (an
-    anti-join, so no list of names passes through the driver). They are
-    merged about ``batches_per_commit`` at a time, grouped by a hash of the
-    batch name, and each group is logged as applied after its merge, so a
-    stopped run resumes with the groups left. Returns the commits made.
+    anti-join, so no list of names passes through the driver). By default they
+    are merged together in one pass over the landed rows and then logged as applied.
+    With ``batches_per_commit`` they are merged about that many at a time, each
+    group logged after its merge, which loses less to a stop and scans the landed
+    rows once per group. Returns the commits made.
     """
     from ledgerlens.sources.transactions import type_transactions
 
     done = applied_log(spark, path)
     pending = landed.join(done, landed[batch_col] == done["batch"], "left_anti")
     n = pending.select(batch_col).distinct().count()
-    if n == 0:
-        return 0
-    groups = -(-n // batches_per_commit)
-    group = F.pmod(F.xxhash64(F.col(batch_col)), F.lit(groups))
-    commits = 0
-    for g in range(groups):
-        if max_commits is not None and commits >= max_commits:
-            break
-        rows = pending.where(group == g)
-        merge_into(spark, path, type_transactions(rows), buckets)
+    groups = -(-n // (batches_per_commit or max(1, n)))
+    commits = min(groups, groups if max_commits is None else max_commits)
+    for g in range(commits):
+        rows = pending.where(F.pmod(F.xxhash64(F.col(batch_col)), F.lit(groups)) == g)
+        merge_into(path, type_transactions(rows))
         record_applied(rows.select(F.col(batch_col).alias("batch")), path)
-        commits += 1
     return commits

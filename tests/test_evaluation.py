@@ -118,19 +118,16 @@ def test_self_transfer_counts_twice_and_watchlist_ranks_ties_by_hash(spark):
     assert wl == [("w1", 1), ("w2", 2)]
 
 
-def test_running_sums_agree_on_both_paths(spark, monkeypatch):
+def test_running_sums_follow_the_order(spark):
     from pyspark.sql import functions as F
 
     from ledgerlens.operators import ordering
 
     rows = [(float(i % 37) / 3, i % 5) for i in range(400)]
     df = spark.createDataFrame(rows, "s double, y int").groupBy("s").agg(F.sum("y").alias("y"))
-    small = {r[0]: r[1] for r in ordering.running_sums(df, [F.col("s").desc()], ["y"]).select("s", "_cum_y").collect()}
-    monkeypatch.setattr(ordering, "SINGLE_WINDOW_ROWS", 0)
-    big = {r[0]: r[1] for r in ordering.running_sums(df, [F.col("s").desc()], ["y"]).select("s", "_cum_y").collect()}
-    assert small == big
+    sums = {r[0]: r[1] for r in ordering.running_sums(df, [F.col("s").desc()], ["y"]).select("s", "_cum_y").collect()}
     total, run = 0, {}
     for s in sorted({r[0] for r in rows}, reverse=True):
         total += sum(y for v, y in rows if v == s)
         run[s] = total
-    assert small == run
+    assert sums == run

@@ -32,7 +32,7 @@ def test_batches_in_any_order_give_the_ingested_table(spark, landed, workdir):
     forward, backward = f"{workdir}/forward", f"{workdir}/backward"
     apply_batches(spark, forward, landed, batches_per_commit=200)
     for group in (files[::-1][i:i + 300] for i in range(0, len(files), 300)):
-        merge_into(spark, backward, type_transactions(landed.where(F.col("source_file").isin(group))))
+        merge_into(backward, type_transactions(landed.where(F.col("source_file").isin(group))))
     assert table_rows(current_rows(spark, forward, schema)) == expect
     assert table_rows(current_rows(spark, backward, schema)) == expect
 
@@ -40,10 +40,10 @@ def test_batches_in_any_order_give_the_ingested_table(spark, landed, workdir):
 def test_applying_a_batch_again_changes_nothing(spark, landed, workdir):
     schema = ingest_transactions(landed).schema
     path = f"{workdir}/table"
-    merge_into(spark, path, type_transactions(landed))
+    merge_into(path, type_transactions(landed))
     first = table_rows(current_rows(spark, path, schema))
-    merge_into(spark, path, type_transactions(landed.limit(200)))
-    merge_into(spark, path, type_transactions(landed))
+    merge_into(path, type_transactions(landed.limit(200)))
+    merge_into(path, type_transactions(landed))
     assert table_rows(current_rows(spark, path, schema)) == first
 
 
