@@ -23,8 +23,6 @@ TABLES = 4
 PROBED = 0.2
 NEIGHBOURS = 20
 SEED = 20_240_607
-# Vectors that give each query a first bound on its k-th best score.
-SEEDS = 2048
 PAIRS = "query_id long, vec_id long, score double"
 
 
@@ -61,8 +59,8 @@ def buckets(vectors: np.ndarray, probes: float = 0.0) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def _bucket_column(vector: Column, longest: float, query: bool) -> Column:
-    """Bucket numbers of a vector column.
+def _bucket_column(vector: Column, longest: float, query: bool, probes: float = 0.0) -> Column:
+    """Bucket numbers of a vector column: the nearest axis of each table, or the share ``probes`` of them.
 
     An extra component makes every vector as long as the longest, so that the
     nearest direction is the largest inner product; a query has none of it.
@@ -74,7 +72,7 @@ def _bucket_column(vector: Column, longest: float, query: bool) -> Column:
         lengths = np.sqrt((rows**2).sum(axis=1))
         rest = np.zeros(len(rows)) if query else np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))
         rows = np.column_stack([rows / (lengths[:, None] if query else longest), rest])
-        return pa.array(list(buckets(rows, PROBED if query else 0.0).astype(np.int32)), pa.list_(pa.int32()))
+        return pa.array(list(buckets(rows, probes).astype(np.int32)), pa.list_(pa.int32()))
 
     return of(vector)
 
@@ -84,32 +82,6 @@ def exact_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (queries * rows).sum(axis=1)
 
 
-def first_bounds(queries: DataFrame, filed: DataFrame, k: int) -> DataFrame:
-    """``queries`` with ``least``, the k-th best score among some vectors in the buckets they look into.
-
-    A query's k best candidates score that much at least, so lower pairs need not be
-    passed on. ``SEEDS`` vectors are compared, whatever the size of the table.
-    """
-    seeds = filed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SEEDS).toArrow()
-    known = (seeds["vec_id"].to_numpy(), matrix(seeds["embedding"]), matrix(seeds["buckets"]).astype(int)) if len(seeds) else None
-    shared = queries.sparkSession.sparkContext.broadcast(known)
-
-    @arrow_udf("double")
-    def least(ids: pa.Array, embeddings: pa.Array, probed: pa.Array) -> pa.Array:
-        if not shared.value or len(shared.value[0]) < k or not len(ids):
-            return pa.array(np.full(len(ids), -np.inf))
-        known, rows, filed = shared.value
-        probed = matrix(probed).astype(int)
-        looked = np.zeros((len(ids), 1 + max(filed.max(), probed.max())), bool)
-        np.put_along_axis(looked, probed, True, axis=1)
-        scores = np.full((len(ids), len(known)), -np.inf)
-        met = np.logical_or.reduce([looked[:, column] for column in filed.T]) & (ids.to_numpy()[:, None] != known[None, :])
-        scores[met] = (matrix(embeddings) @ rows.T)[met]
-        return pa.array(-np.partition(-scores, k - 1, axis=1)[:, k - 1])
-
-    return queries.withColumn("least", least("vec_id", "embedding", "buckets"))
-
-
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` nearest vectors found, by inner product.
 
@@ -121,8 +93,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     vectors = staged(usable(vectors, zero=False), "vectors")
     longest = vectors.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))).first()[0] or 1.0
     filed = staged(vectors.withColumn("buckets", _bucket_column(F.col("embedding"), longest, False)), "vectors")
-    queries = usable(queries, zero=False).withColumn("buckets", _bucket_column(F.col("embedding"), longest, True))
-    asked = staged(first_bounds(queries, filed, k), "queries")
+    asked = staged(usable(queries, zero=False).withColumns({
+        "nearest": _bucket_column(F.col("embedding"), longest, True),
+        "buckets": _bucket_column(F.col("embedding"), longest, True, PROBED)}), "queries")
+    unbounded = F.lit(float("-inf"))
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(queries) or not len(rows):
@@ -140,9 +114,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         found = search_blocks(ours, theirs, ["bucket"], search, PAIRS)
         return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
-    found = staged(look(asked, F.col("buckets"), F.col("buckets")), "neighbours")
+    # The k-th best score of the nearest buckets bounds the others, so that these pass on few pairs however many they hold.
+    first = look(asked.withColumn("least", unbounded), F.col("nearest"), F.col("buckets"))
+    least = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    bounded = staged(asked.join(least, "vec_id", "left").withColumn("least", F.coalesce("least", unbounded)), "queries")
+    found = staged(look(bounded, F.col("buckets"), F.col("buckets")), "neighbours")
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    short = staged(asked.join(full, "vec_id", "left_anti").withColumn("least", F.lit(float("-inf"))), "queries")
+    short = staged(asked.join(full, "vec_id", "left_anti").withColumn("least", unbounded), "queries")
     whole_table = look(short, F.array(F.lit(0)), F.array(F.lit(0)))
     return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(whole_table)
 
