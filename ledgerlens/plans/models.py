@@ -70,12 +70,12 @@ def train_risk_model(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SAL
 
 
 def isolation_forest_risk(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
-    """Forest risk 0..100 of every landed transaction under a model fitted on them."""
-    feats = features(spark, data_dir, salt)
-    model, _ = train_model(feats)
-    path = save_model(spark, model, scratch_path(spark, "model"))
-    scored = score_with_model(feats, load_model(spark, path))
-    return scored.select("transaction_hash", "raw_score", "risk_score")
+    """Forest risk 0..100 of every landed transaction under a model fitted on them.
+
+    The rows scored are the training rows, so training's decision values are used as they are.
+    """
+    _, raw = train_model(features(spark, data_dir, salt))
+    return relative_risk(raw)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
@@ -122,9 +122,7 @@ def heuristic_vs_tags(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SA
 
 def forest_vs_tags(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """ROC AUC and average precision of forest risk against the latest fraud tags."""
-    feats = features(spark, data_dir, salt)
-    model, _ = train_model(feats)
-    scored = score_with_model(feats, model)
+    scored = isolation_forest_risk(spark, data_dir, salt)
     return metrics_against_tags(scored, latest_labels(tags(spark, data_dir)))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import round2_half_even
+from ledgerlens.operators.scoring import relative_risk
 from ledgerlens.plans import common as C
 from ledgerlens.plans.models import model_decision_values, score_with_model, train_model
 from ledgerlens.plans.reports import score_and_report_batch
@@ -38,6 +39,13 @@ def test_risk_follows_from_raw_scores_row_by_row(trained):
     assert scored.agg(F.min("risk_score"), F.max("risk_score")).first() == (0.0, 100.0)
 
 
+def test_training_values_give_the_risk_that_the_model_gives(trained):
+    feats, model, raw = trained
+    risks = [{r.transaction_hash: (r.raw_score, r.risk_score) for r in scored.collect()}
+             for scored in (relative_risk(raw), score_with_model(feats, model))]
+    assert risks[0] == risks[1] and len(risks[0]) == feats.count()
+
+
 def test_about_one_percent_of_training_rows_fall_below_zero(trained):
     _, _, raw = trained
     share = raw.agg(F.avg((F.col("raw_score") < 0).cast("double"))).first()[0]
