@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import regex
@@ -72,16 +73,38 @@ def inner_numbers(vocab: dict[str, int], suffix: str) -> dict[int, int]:
     return {i: k for k, i in enumerate(sorted(i for t, i in vocab.items() if not t.endswith(suffix)))}
 
 
+class Memo(dict):
+    """Values of a function, worked out once per key while they are in use.
+
+    After ``keep`` new keys, those not asked for since the last time are forgotten.
+    """
+
+    def __init__(self, make: Callable, keep: int):
+        super().__init__()
+        self.make, self.keep, self.older = make, keep, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.keep:
+            self.older = self.copy()
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordTokenizer:
     """Encodes and decodes texts with a word-end byte-pair vocabulary.
 
     ``spec`` is the parsed JSON of the vocabulary file: NFC, white space and
     lower-case normalization, a split pattern, byte-level symbols, and merges
     whose last symbol of a word carries a suffix. Nulls count as empty texts.
-    Encodings are kept for reuse, up to ``keep`` stretches at a time.
+    Encodings of words and of stretches between spaces are kept for reuse, up to
+    about twice ``keep`` of each.
     """
 
-    def __init__(self, spec: dict, table: tuple[list[int], np.ndarray] | None = None, keep: int = 400_000):
+    def __init__(self, spec: dict, table: tuple[list[int], np.ndarray] | None = None, keep: int = 200_000):
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
         vocab = model["vocab"]
@@ -100,7 +123,9 @@ class WordTokenizer:
         self.symbols = {b: s for b, s in enumerate(byte_symbols())}
         self.packed = {i: i.to_bytes(4, "little") for i in self.labels}
         self.keep = keep
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known_words = Memo(self.word, keep)
+        self.known_chunks = Memo(self.chunk, keep)
+        self.known_counts = Memo(self.count_chunk, keep)
         self.states: dict[str, int] = {}
 
     def follows(self, state: int, x: int) -> bool:
@@ -152,28 +177,39 @@ class WordTokenizer:
             n = before[n]
         return ids[::-1]
 
-    def chunk(self, chunk: str) -> tuple[bytes, str]:
-        """Ids (32-bit little-endian) and joined arc labels of a text's stretch between spaces."""
-        ids = [x for word in self.words.findall(chunk)
-               for x in self.encode_symbols("".join([self.symbols[b] for b in word.encode()]))]
-        if len(self.known) >= self.keep:
-            self.known.clear()
+    def word(self, word: str) -> tuple[bytes, str]:
+        """Ids (32-bit little-endian) and joined arc labels of one word."""
+        if len(self.states) >= self.keep:
             self.states.clear()
-        found = self.known[chunk] = (b"".join([self.packed[x] for x in ids]), self.decode(ids))
-        return found
+        ids = self.encode_symbols("".join([self.symbols[b] for b in word.encode()]))
+        return b"".join([self.packed[x] for x in ids]), self.decode(ids)
+
+    def chunk(self, chunk: str) -> tuple[bytes, str]:
+        """Ids and joined arc labels of a text's stretch between spaces."""
+        words = [self.known_words[w] for w in self.words.findall(chunk)]
+        return b"".join([ids for ids, _ in words]), " ".join([labels for _, labels in words])
+
+    def count_chunk(self, chunk: str) -> int:
+        return sum([len(self.known_words[w][0]) for w in self.words.findall(chunk)]) // 4
+
+    def parts(self, text: str | None) -> list[str]:
+        """The text cut at special marks, which are parts of their own."""
+        text = text or ""
+        return self.marks.split(text) if self.marks and any(m in text for m in self.special) else [text]
+
+    def chunks(self, part: str) -> list[str]:
+        """The stretches between spaces of a normalized part; some may be empty."""
+        # Lower-casing goes character by character: a final sigma stays a plain one.
+        return unicodedata.normalize("NFC", part).replace("Σ", "σ").lower().replace("\n", " ").split(" ")
 
     def pieces(self, text: str | None) -> list[tuple[bytes, str]]:
         """Ids and labels of each stretch and special mark of a text, in order."""
-        known, out = self.known, []
-        text = text or ""
-        parts = self.marks.split(text) if self.marks and any(m in text for m in self.special) else [text]
-        for part in parts:
+        known, out = self.known_chunks, []
+        for part in self.parts(text):
             if part in self.special:
                 out.append((self.special[part].to_bytes(4, "little"), part))
-            elif part:
-                # Lower-casing goes character by character: a final sigma stays a plain one.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += [known.get(c) or self.chunk(c) for c in part.replace("\n", " ").split(" ") if c]
+            else:
+                out += [known[c] for c in self.chunks(part) if c]
         return out
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -182,7 +218,8 @@ class WordTokenizer:
 
     def count(self, text: str | None) -> int:
         """Number of tokens of a text."""
-        return sum(len(ids) for ids, _ in self.pieces(text)) // 4
+        count = self.known_counts.__getitem__
+        return sum([1 if part in self.special else sum(map(count, self.chunks(part))) for part in self.parts(text)])
 
     def decode(self, ids) -> str:
         """The labels of the arcs, separated by spaces (word-end marks included)."""
