@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 EVAL_SEED = 42
 NEGATIVE_RATIO = 5
 # Negatives are ranked by a seeded 64-bit hash; its top bits split them into
@@ -134,3 +136,27 @@ def metrics_against_tags(scored: DataFrame, labels: DataFrame, score: str = "ris
     joined = (scored.where(F.col(score).isNotNull()).select("transaction_hash", score)
               .join(labels.select("transaction_hash", "is_fraud"), on="transaction_hash"))
     return ranking_metrics(joined, "is_fraud", score)
+
+
+def threshold_curve(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """What every distinct risk score would do as the alert threshold.
+
+    ``alerts`` counts all transactions at or above it; the four outcome counts,
+    precision and recall cover labelled transactions only, and a ratio is NULL when
+    its divisor is 0. Rows are reduced to counts per score before they are ordered.
+    """
+    from ledgerlens.operators.ordering import running_sums
+
+    per = (scored.where(F.col("risk_score").isNotNull())
+           .join(labels.select("transaction_hash", "is_fraud"), on="transaction_hash", how="left")
+           .groupBy(F.col("risk_score").alias("threshold"))
+           .agg(F.count(F.lit(1)).alias("_all"), F.count_if(F.col("is_fraud") == 1).alias("_pos"),
+                F.count_if(F.col("is_fraud") == 0).alias("_neg")))
+    summed = materialize(running_sums(per, [F.col("threshold").desc()], ["_all", "_pos", "_neg"]))
+    totals = summed.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).first()
+    tp, fp = F.col("_cum__pos"), F.col("_cum__neg")
+    fn, tn = F.lit(totals["p"]) - tp, F.lit(totals["n"]) - fp
+    return summed.select(
+        "threshold", F.col("_cum__all").alias("alerts"), tp.alias("true_positives"), fp.alias("false_positives"),
+        fn.cast("bigint").alias("false_negatives"), tn.cast("bigint").alias("true_negatives"),
+        F.try_divide(tp, tp + fp).alias("precision"), F.try_divide(tp, tp + fn).alias("recall"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import normalize_address
+from ledgerlens.functions import normalize_address, wallet_key
+from ledgerlens.operators.watchlist import RISK_THRESHOLD
 
 SENDER = "from_address_hashed"
 RECEIVER = "to_address_hashed"
@@ -85,3 +86,29 @@ def wallet_summary(scored: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("is_sender").cast("long")).alias("sent"),
                  F.sum(F.col("is_receiver").cast("long")).alias("received"),
                  F.avg("risk_score").alias("avg_risk"), F.max("risk_score").alias("max_risk")))
+
+
+def wallet_cases(scored: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Every transaction that each chosen wallet sent or received, once per wallet."""
+    return (wallet_rows(scored).join(wallets.select("wallet_hash"), on="wallet_hash", how="left_semi")
+            .withColumn("wallet_key", wallet_key("wallet_hash")))
+
+
+def case_summaries(cases: DataFrame, wallets: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
+    """One row per chosen wallet over its case: counts, ether sent and received, counterparties and times.
+
+    A self-transfer counts as sent and as received, and a wallet is not its own
+    counterparty. A wallet without transactions keeps its row, with zeros and no times.
+    """
+    other = F.when(F.col("is_sender"), F.col(RECEIVER)).otherwise(F.col(SENDER))
+    found = cases.groupBy("wallet_hash").agg(
+        F.count(F.lit(1)).alias("tx_count"),
+        F.count_if(F.col("risk_score") >= threshold).alias("high_risk_count"),
+        F.sum(F.when(F.col("is_sender"), F.col("value_eth"))).alias("sent_eth"),
+        F.sum(F.when(F.col("is_receiver"), F.col("value_eth"))).alias("received_eth"),
+        F.count_distinct(F.when(other != F.col("wallet_hash"), other)).alias("counterparties"),
+        F.min("block_timestamp").alias("first_seen"), F.max("block_timestamp").alias("last_seen"))
+    return (wallets.select("wallet_hash").join(found, on="wallet_hash", how="left")
+            .na.fill(0, ["tx_count", "high_risk_count", "sent_eth", "received_eth", "counterparties"])
+            .select("wallet_hash", wallet_key("wallet_hash").alias("wallet_key"), "tx_count", "high_risk_count",
+                    "sent_eth", "received_eth", "counterparties", "first_seen", "last_seen"))

@@ -69,6 +69,27 @@ def tag_auc_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.metrics_against_tags(saved_scores(spark, data_dir), E.latest_labels(tags(spark, data_dir)))
 
 
+def alert_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts raised and tagged fraud caught at every possible alert threshold, to choose one."""
+    return E.threshold_curve(saved_scores(spark, data_dir), E.latest_labels(tags(spark, data_dir)))
+
+
+ALERT_THRESHOLD_CURVE_SQL = f"""{SAVED_WITH}, lab AS ({LATEST_FRAUD_TAGS_SQL}), marked AS (
+  SELECT s.risk_score, l.is_fraud FROM scores s LEFT JOIN lab l USING (transaction_hash)
+  WHERE s.risk_score IS NOT NULL),
+steps AS (SELECT DISTINCT risk_score AS threshold FROM marked),
+counted AS (
+  SELECT threshold, count(*) FILTER (risk_score >= threshold) AS alerts,
+         count(*) FILTER (risk_score >= threshold AND is_fraud = 1) AS true_positives,
+         count(*) FILTER (risk_score >= threshold AND is_fraud = 0) AS false_positives,
+         count(*) FILTER (risk_score < threshold AND is_fraud = 1) AS false_negatives,
+         count(*) FILTER (risk_score < threshold AND is_fraud = 0) AS true_negatives
+  FROM steps, marked GROUP BY threshold)
+SELECT *, true_positives / nullif(true_positives + false_positives, 0) AS precision,
+       true_positives / nullif(true_positives + false_negatives, 0) AS recall
+FROM counted"""
+
+
 def metrics_sql(source: str) -> str:
     """Ranking metrics over ``source(score, label)`` (DuckDB), by pairwise counting."""
     return f"""m AS (SELECT * FROM {source}),

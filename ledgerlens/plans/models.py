@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.evaluation import latest_labels, metrics_against_tags
+from ledgerlens.operators.evaluation import latest_labels, metrics_against_tags, ranking_metrics
 from ledgerlens.operators.features import FEATURE_COLUMNS, build_features, feature_matrix
-from ledgerlens.operators.forest import decision_values, fit_forest_scored
+from ledgerlens.operators.forest import Forest, anomaly_scores, decision_values, fit_forest_scored, grow_forest
 from ledgerlens.operators.scoring import apply_scaler, fit_scaler, heuristic_risk, relative_risk
 from ledgerlens.plans.common import EXAMPLE_SALT, features, tags, upload
 from ledgerlens.session import materialize, scratch_path
@@ -125,6 +125,47 @@ def forest_vs_tags(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT)
     scored = isolation_forest_risk(spark, data_dir, salt)
     return metrics_against_tags(scored, latest_labels(tags(spark, data_dir)))
 
+def compare_forests(feats: DataFrame, labels: DataFrame, split: str, trees: tuple[int, ...] = (50, 100, 200),
+                    sample_sizes: tuple[int, ...] = (64, 256, 1024), seed: int = 42) -> list[dict]:
+    """Ranking metrics of forests of several sizes, trained before ``split`` and tested from then on.
+
+    Test rows are those with a label. One entry per combination; ``best`` marks the highest
+    average precision, ties going to fewer trees, then to smaller samples. Metrics are None
+    when a class is absent or fewer than two rows can be trained on.
+    """
+    at = F.col("block_timestamp")
+    early = materialize(feature_matrix(feats.where(at < F.lit(split).cast("timestamp"))))
+    late = materialize(feature_matrix(feats.where(at >= F.lit(split).cast("timestamp")))
+                       .join(labels.select("transaction_hash", "is_fraud"), on="transaction_hash"))
+    n, positive = late.agg(F.count(F.lit(1)), F.coalesce(F.sum("is_fraud"), F.lit(0))).first()
+    found = [{"trees": t, "sample_size": s, "n": n, "n_positive": positive, "roc_auc": None, "average_precision": None}
+             for t in sorted(trees) for s in sorted(sample_sizes)]
+    if early.count() >= 2:
+        scaler = fit_scaler(early)
+        scaled = materialize(apply_scaler(early, scaler))
+        tested = apply_scaler(late, scaler)
+        for i, size in enumerate(found):
+            nodes, sample, depth = grow_forest(scaled, size["trees"], size["sample_size"], seed)
+            forest = Forest.from_nodes(nodes, sample, depth, 0.0, seed, 0.0, size["trees"])
+            tested = anomaly_scores(tested, forest, f"score_{i}")
+        tested = materialize(tested.drop(*FEATURE_COLUMNS).join(late.select("transaction_hash", "is_fraud"), on="transaction_hash"))
+        for i, size in enumerate(found):
+            size |= ranking_metrics(tested, "is_fraud", f"score_{i}").select("roc_auc", "average_precision").first().asDict()
+    best = max(found, key=lambda size: -1.0 if size["average_precision"] is None else size["average_precision"])
+    return [size | {"best": size is best} for size in found]
+
+
+def tune_risk_model(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT, split: str = "2025-11-01 00:00:00",
+                    model_path: str | None = None) -> DataFrame:
+    """Choose the forest's size by how well it ranks later fraud, and save the best one fitted on all rows."""
+    feats = features(spark, data_dir, salt)
+    found = compare_forests(feats, latest_labels(tags(spark, data_dir)), split)
+    best = next(size for size in found if size["best"])
+    if len(feats.take(2)) == 2:
+        model, _ = train_model(feats, trees=best["trees"], sample_size=best["sample_size"])
+        save_model(spark, model, model_path or scratch_path(spark, "model"))
+    return spark.createDataFrame(found, "trees int, sample_size int, n bigint, n_positive bigint, "
+                                        "roc_auc double, average_precision double, best boolean")
 
 
 def _train_sql() -> str:

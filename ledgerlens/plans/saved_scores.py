@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import explorer as X
 from ledgerlens.operators import watchlist as W
+from ledgerlens.operators.tracing import trace_funds
 from ledgerlens.plans.common import (
     SAVED_CTE,
     SAVED_WATCHLIST_CTE,
@@ -16,7 +17,7 @@ from ledgerlens.plans.common import (
 )
 from ledgerlens.session import materialize, scratch_path
 from ledgerlens.sources.saved import SAVED_SCORE_COLUMNS
-from ledgerlens.sources.sinks import HISTORY_SCHEMA, write_report, write_wallet_histories
+from ledgerlens.sources.sinks import HISTORY_SCHEMA, write_report, write_wallet_cases, write_wallet_histories
 
 SAVED_WITH = f"WITH {SAVED_CTE}"
 SCORE_COLS = ", ".join(SAVED_SCORE_COLUMNS)
@@ -248,6 +249,37 @@ SELECT l.wallet_hash, CAST(count(a.transaction_hash) AS BIGINT) AS tx_count, avg
 FROM listed l LEFT JOIN a ON l.wallet_hash = a.wallet_hash GROUP BY l.wallet_hash"""
 
 
+def export_wallet_cases(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """A case for investigators per saved-watchlist wallet: transactions as CSV, a summary as JSON.
+
+    The files go to the new folder ``out``, by default one in the checkpoint folder. Returns the summaries.
+    """
+    listed = materialize(saved_watchlist(spark, data_dir).select("wallet_hash"))
+    cases = materialize(X.wallet_cases(saved_scores(spark, data_dir), listed))
+    summaries = materialize(X.case_summaries(cases, listed))
+    rows = cases.select("wallet_key", *SAVED_SCORE_COLUMNS)
+    write_wallet_cases(rows, summaries, out or scratch_path(spark, "wallet_cases"))
+    return summaries
+
+
+EXPORT_WALLET_CASES_SQL = f"""{SAVED_WITH}, {SAVED_WATCHLIST_CTE}, a AS (
+  SELECT l.wallet_hash, s.*, CASE WHEN s.from_address_hashed = l.wallet_hash THEN s.to_address_hashed
+                             ELSE s.from_address_hashed END AS other
+  FROM scores s JOIN listed l ON s.from_address_hashed = l.wallet_hash OR s.to_address_hashed = l.wallet_hash)
+SELECT l.wallet_hash, substr(l.wallet_hash, 1, 16) || '_' || sha1(l.wallet_hash) AS wallet_key,
+       count(a.transaction_hash) AS tx_count, count(*) FILTER (a.risk_score >= 95) AS high_risk_count,
+       coalesce(sum(a.value_eth) FILTER (a.from_address_hashed = l.wallet_hash), 0.0) AS sent_eth,
+       coalesce(sum(a.value_eth) FILTER (a.to_address_hashed = l.wallet_hash), 0.0) AS received_eth,
+       count(DISTINCT a.other) FILTER (a.other <> l.wallet_hash) AS counterparties,
+       min(a.block_timestamp) AS first_seen, max(a.block_timestamp) AS last_seen
+FROM listed l LEFT JOIN a ON l.wallet_hash = a.wallet_hash GROUP BY l.wallet_hash"""
+
+
+def trace_watchlist_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallets that money of saved-watchlist wallets could have reached, in how many transfers and when first."""
+    return trace_funds(saved_scores(spark, data_dir), saved_watchlist(spark, data_dir))
+
+
 def csv_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed saved scores as a headered CSV report and read it back typed.
 

@@ -56,6 +56,18 @@ def read_wallet_history(spark: SparkSession, path: str, key: str, fmt: str = "pa
     return r.load(path).where(F.col("wallet_key") == F.lit(key))
 
 
+def write_wallet_cases(cases: DataFrame, summaries: DataFrame, path: str) -> str:
+    """Each wallet's transactions as headered CSV and its summary as JSON, in folders by wallet key.
+
+    A busy wallet's transactions may fill several files. A wallet without any has a summary only.
+    """
+    (cases.hint("rebalance", F.col("wallet_key")).write.mode("errorifexists").partitionBy("wallet_key")
+     .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(f"{path}/transactions"))
+    (summaries.write.mode("errorifexists").partitionBy("wallet_key")
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(f"{path}/summaries"))
+    return path
+
+
 def write_run_info(spark: SparkSession, path: str, **fields) -> str:
     """A one-row record of how a run went (for example which scorer ran)."""
     row = {k: str(v) for k, v in fields.items()}

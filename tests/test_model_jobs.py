@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import round2_half_even
+from ledgerlens.operators.evaluation import latest_labels
 from ledgerlens.operators.scoring import relative_risk
 from ledgerlens.plans import common as C
-from ledgerlens.plans.models import model_decision_values, score_with_model, train_model
+from ledgerlens.plans.models import compare_forests, model_decision_values, score_with_model, train_model
 from ledgerlens.plans.reports import score_and_report_batch
 from ledgerlens.sources.model_store import ModelError, load_model, save_model
 
@@ -84,3 +85,15 @@ def test_score_and_report_stops_without_a_model(spark, sf0001, workdir):
     with pytest.raises(ModelError):
         score_and_report_batch(C.transactions(spark, sf0001), f"{workdir}/absent", f"{workdir}/out",
                                C.EXAMPLE_SALT)
+
+
+def test_forest_sizes_are_compared_on_later_tagged_rows(spark, sf0001, trained):
+    feats, labels = trained[0], latest_labels(C.tags(spark, sf0001))
+    sizes = {"trees": (5, 10), "sample_sizes": (16, 64)}
+    found = compare_forests(feats, labels, "2025-11-01 00:00:00", **sizes)
+    assert [(r["trees"], r["sample_size"]) for r in found] == [(5, 16), (5, 64), (10, 16), (10, 64)]
+    late = feats.where("block_timestamp >= '2025-11-01'").join(labels, "transaction_hash")
+    assert {r["n"] for r in found} == {late.count()} and [r["best"] for r in found].count(True) == 1
+    assert found == compare_forests(feats, labels, "2025-11-01 00:00:00", **sizes)
+    untrained = compare_forests(feats, labels, "2000-01-01 00:00:00", **sizes)
+    assert [r["average_precision"] for r in untrained] == [None] * 4 and untrained[0]["best"]
