@@ -1,7 +1,6 @@
 """Column expressions: parsing, normalization, hashing and rounding."""
 
 from ledgerlens.functions.columns import (
-    WHITESPACE_CLASS,
     normalize_address,
     parse_number,
     parse_utc_timestamp,
@@ -13,7 +12,6 @@ from ledgerlens.functions.columns import (
 )
 
 __all__ = [
-    "WHITESPACE_CLASS",
     "normalize_address",
     "parse_number",
     "parse_utc_timestamp",

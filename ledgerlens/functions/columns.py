@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space: ASCII controls \t \n \v \f \r, NEL and every separator
-# (Z*), which covers the no-break and em spaces seen in landed addresses.
-WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-# The same characters as a plain set, for trimming without a regex: tab, line
+# Unicode white space as a plain set, for trimming without a regex: tab, line
 # feed, vertical tab, form feed, carriage return, NEL, space, no-break space,
 # ogham space mark, en quad through hair space (U+2000..U+200A), line and
 # paragraph separators, narrow no-break space, medium mathematical space and

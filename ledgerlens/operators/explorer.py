@@ -27,13 +27,6 @@ def wallet_rows(scored: DataFrame) -> DataFrame:
             }))
 
 
-def wallet_role_counts(scored: DataFrame) -> DataFrame:
-    """Per wallet: rows as sender and as receiver (a self-transfer counts in both)."""
-    return (wallet_rows(scored).groupBy("wallet_hash")
-            .agg(F.sum(F.col("is_sender").cast("long")).alias("sent"),
-                 F.sum(F.col("is_receiver").cast("long")).alias("received")))
-
-
 def wallet_prefix_search(scored: DataFrame, prefix: str) -> DataFrame:
     """Wallets whose pseudonym starts with ``prefix`` (trimmed, any case), with their counts.
 

@@ -25,7 +25,7 @@ S_COLS = ", ".join(f"s.{c}" for c in SAVED_SCORE_COLUMNS)
 
 
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved watchlist, normalized; broadcast only after its size is checked."""
+    """The saved watchlist, normalized."""
     return saved_watchlist(spark, data_dir)
 
 
