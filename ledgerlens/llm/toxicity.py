@@ -1,12 +1,18 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-The terms are words and word beginnings that go with the label in a bounded
-sample of labelled documents; their document frequencies come from the whole
-corpus. The examples' vectors form a block-max inverted index (Ding and Suel,
-"Faster Top-k Document Retrieval Using Block-Max Indexes"): each term keeps its
-largest weight per block of examples, so blocks that cannot hold a nearer
-example are passed over and the nearest ones found are exact. The neighbours'
-votes, weighted by their distance, give the score, and their ids the evidence.
+The examples are a bounded sample of labelled documents, and document
+frequencies come from the whole corpus. Every text is compared twice. The first
+comparison takes all words, so a text close to an example is found whatever its
+words are. In it a few insults in a long text weigh little; the second therefore
+takes only words and word beginnings that clearly go with the label. In either
+one the votes of the nearest examples, weighted by their distance, give a score.
+The higher score counts, and the ids behind it are the evidence.
+
+The second comparison uses a block-max inverted index (Ding and Suel, "Faster
+Top-k Document Retrieval Using Block-Max Indexes"): each term keeps its largest
+weight per block of examples, so blocks that cannot hold a nearer example are
+passed over. With all words such bounds exclude nothing, so the first comparison
+computes the cosine with every example.
 """
 
 from __future__ import annotations
@@ -28,23 +34,31 @@ from ledgerlens.llm.tables import fold, labelled_sample, staged, table
 
 WORD = re.compile(r"[^\W_]+")
 STEMS = (4, 5, 6)
-#: Most labelled documents learnt from, and most terms kept.
+#: Most labelled documents learnt from, and most terms tied to the label.
 SAMPLE = 8192
 TERMS = 4096
 NEIGHBOURS = 15
 BLOCK = 64
+#: Words held as a full matrix, the most frequent ones, and texts compared at a time.
+FREQUENT = 512
+TEXTS = 64
 THRESHOLD = 0.5
 FOLDS = 5
 SCHEMA = "score double, neighbours array<bigint>, similarities array<double>"
 
 
+def words_of(text: str | None) -> list[str]:
+    """A text's words in lower case; texts without any share the empty word."""
+    return WORD.findall((text or "").lower()) or [""]
+
+
 def word_terms(word: str) -> list[str]:
     """A word's terms: itself, and its beginnings, marked by a hyphen."""
     return [word, *(f"{word[:n]}-" for n in STEMS if len(word) > n)]
 
 
 class TermCounter:
-    """Counts the chosen terms of texts; what each word holds is kept for reuse."""
+    """Counts the given terms of texts; what each word holds is kept for reuse."""
 
     def __init__(self, terms: list[str], keep: int = 500_000):
         self.index = {t: i for i, t in enumerate(terms)}
@@ -52,22 +66,28 @@ class TermCounter:
         self.known: dict[str, tuple[int, ...]] = {}
 
     def __call__(self, text: str | None) -> dict[int, int]:
-        """How often each chosen term occurs in a text, by the term's index."""
+        """How often each given term occurs in a text, by the term's index."""
+        return self.with_unseen(text)[0]
+
+    def with_unseen(self, text: str | None) -> tuple[dict[int, int], int]:
+        """The counts of a text's terms, and how many different words of it hold none of them."""
         counts: dict[int, int] = {}
-        known = self.known
-        for word in WORD.findall((text or "").lower()):
+        known, unseen = self.known, 0
+        for word, n in Counter(words_of(text)).items():
             found = known.get(word)
             if found is None:
                 if len(known) >= self.keep:
                     known.clear()
                 found = known[word] = tuple(self.index[t] for t in word_terms(word) if t in self.index)
+            if not found:
+                unseen += 1
             for i in found:
-                counts[i] = counts.get(i, 0) + 1
-        return counts
+                counts[i] = counts.get(i, 0) + n
+        return counts, unseen
 
 
 def unit_vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term indexes and TF-IDF weights of length 1; a text without chosen terms has none."""
+    """Term indexes and TF-IDF weights of length 1; a text without terms has none."""
     at = np.array(sorted(counts), np.int64)
     weights = np.array([1 + math.log(counts[i]) for i in at.tolist()]) * idf[at]
     return at, weights / max(np.sqrt(weights @ weights), 1e-300) if len(at) else weights
@@ -110,28 +130,97 @@ class BlockMaxIndex:
         return best, near
 
 
+class FullIndex:
+    """Cosines with every example, given as sparse unit vectors in the order of their ids.
+
+    Frequent terms are rows of a matrix; each other term lists the examples that hold it.
+    """
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
+        self.size = len(vectors)
+        at = np.concatenate([np.zeros(0, np.int64), *(v[0] for v in vectors)])
+        order = np.argsort(at, kind="stable")
+        self.rows = np.repeat(np.arange(self.size), [len(v[0]) for v in vectors])[order].astype(np.int32)
+        self.weights = np.concatenate([np.zeros(0), *(v[1] for v in vectors)])[order].astype(np.float32)
+        self.starts = np.searchsorted(at[order], np.arange(terms + 1))
+        frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT]
+        self.place = np.full(terms, -1)
+        self.place[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), self.size), np.float32)
+        for k, t in enumerate(frequent):
+            held = slice(self.starts[t], self.starts[t + 1])
+            self.matrix[k, self.rows[held]] = self.weights[held]
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, positions and cosines, to five digits, of its ``k`` nearest examples; ties to smaller ids."""
+        if not self.size:
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
+        text = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])
+        at, weights = np.concatenate([t[0] for t in texts]), np.concatenate([t[1] for t in texts])
+        place = self.place[at]
+        frequent = np.zeros((len(texts), len(self.matrix)), np.float32)
+        frequent[text[place >= 0], place[place >= 0]] = weights[place >= 0]
+        text, at, weights = text[place < 0], at[place < 0], weights[place < 0]
+        counts = self.starts[at + 1] - self.starts[at]
+        held = np.arange(counts.sum()) + np.repeat(self.starts[at] - np.cumsum(counts) + counts, counts)
+        cosines = np.bincount(np.repeat(text * self.size, counts) + self.rows[held], np.repeat(weights, counts) * self.weights[held],
+                              len(texts) * self.size).reshape(len(texts), self.size) + frequent @ self.matrix
+        found = []
+        for row in cosines:
+            least = np.partition(row, -k)[-k] - 1e-5 if k < self.size else 0
+            near = np.flatnonzero(row >= max(least, 1e-5))
+            cosine = np.round(row[near], 5)
+            first = np.lexsort((near, -cosine))[:k]
+            found.append((near[first], np.minimum(cosine[first], 1.0)))
+        return found
+
+
 @dataclass
 class ToxicityModel:
-    """Terms, their weights, and the labelled examples."""
+    """Terms, their weights, and the labelled examples.
+
+    The first ``words`` terms are the examples' words, the others word beginnings tied
+    to the label. ``tied`` numbers all terms tied to it.
+    """
 
     terms: list[str]
+    words: int
     idf: np.ndarray
+    single: float  # weight of a word that no example holds
+    tied: dict[int, int]
+    tied_idf: np.ndarray
+    full: FullIndex
     index: BlockMaxIndex
+    ids: np.ndarray
     labels: np.ndarray
-    plain: tuple[float, list[int]]  # of texts without any of the terms: their share of label 1, and examples
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int], list[float]]:
-        """Score, evidence ids and their cosines for a text's term counts.
-
-        A vote weighs ``cosine² / (1.1 - cosine)``. The share of label 1 among texts
-        without any term joins with weight 2, so far neighbours give no certainty.
-        """
-        if not counts:
-            return self.plain[0], self.plain[1], [1.0] * len(self.plain[1])
-        best, near = self.index.nearest(*unit_vector(counts, self.idf), NEIGHBOURS)
-        votes = near**2 / (1.1 - near)
-        score = (votes @ self.labels[best] + 2 * self.plain[0]) / (votes.sum() + 2)
-        return float(min(max(score, 0.0), 1.0)), self.index.ids[best].tolist(), near.tolist()
+    share: float  # of label 1 among all examples
+    plain: float  # and among those without any tied term
+
+    def vector(self, counts: dict[int, int], unseen: int) -> tuple[np.ndarray, np.ndarray]:
+        """A text's unit vector over all words, of which ``unseen`` are in no example."""
+        at = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[at]
+        at, weights = at[at < self.words], weights[at < self.words]
+        return at, weights / max(math.sqrt(weights @ weights + unseen * self.single**2), 1e-300)
+
+    def votes(self, best: np.ndarray, near: np.ndarray, share: float, least: float) -> tuple[float, list[int], list[float]]:
+        """Score, evidence ids and their cosines; ``share`` joins with weight 2, so far neighbours give no certainty."""
+        votes = near**2 / (1 + least - near)
+        score = (votes @ self.labels[best] + 2 * share) / (votes.sum() + 2)
+        return float(min(max(score, 0.0), 1.0)), self.ids[best].tolist(), near.tolist()
+
+    def scores(self, texts: list[tuple[dict[int, int], int]]) -> list[tuple[float, list[int], list[float]]]:
+        """Score, evidence ids and their cosines for each text's term counts and number of unseen words."""
+        found = []
+        for (counts, _), nearest in zip(texts, self.full.nearest([self.vector(*t) for t in texts], NEIGHBOURS)):
+            # Nearly equal texts outvote all others that merely share common words.
+            score = self.votes(*nearest, self.share, 0.01)
+            tied = {self.tied[i]: n for i, n in counts.items() if i in self.tied}
+            if tied:
+                score = max(score, self.votes(*self.index.nearest(*unit_vector(tied, self.tied_idf), NEIGHBOURS), self.plain, 0.1),
+                            key=lambda s: s[0])
+            found.append(score)
+        return found
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -190,8 +279,19 @@ def _choose_terms(sample: DataFrame) -> list[str]:
             .orderBy(F.desc("strength"), "term").limit(TERMS).collect()]
 
 
-def _document_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
-    """Inverse document frequency of each term over all of ``docs``."""
+def _words(sample: DataFrame) -> list[str]:
+    """Every word of the sample."""
+
+    def words(batches):
+        for batch in batches:
+            found = {w for text in batch["text"].to_pylist() for w in words_of(text)}
+            yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string())})
+
+    return sorted(sample.select("text").mapInArrow(words, "word string").distinct().toArrow()["word"].to_pylist())
+
+
+def _document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[np.ndarray, float]:
+    """Inverse document frequency of each term over all of ``docs``, and that of a term of one document."""
 
     def count(batches):
         counter, seen, rows = TermCounter(terms), np.zeros(len(terms), np.int64), 0
@@ -202,9 +302,10 @@ def _document_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"term": [-1, *held.tolist()], "docs": [rows, *seen[held].tolist()]})
 
-    found = {r.term: r.docs for r in docs.select("text").mapInArrow(count, "term long, docs long")
-             .groupBy("term").agg(F.sum("docs").alias("docs")).collect()}
-    return np.array([math.log((1 + found.get(-1, 0)) / (1 + found.get(i, 0))) + 1 for i in range(len(terms))])
+    found = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    held = np.zeros(len(terms) + 1)  # the number of documents comes last, as term -1
+    held[found["term"].to_numpy()] = found["docs"].to_numpy()
+    return np.log((1 + held[-1]) / (1 + held[:-1])) + 1, math.log((1 + max(1, held[-1])) / 2) + 1
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityModel:
@@ -213,8 +314,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityMod
     Without any labelled document every text scores 0.
     """
     sample = staged(_without_copies(labelled_sample(docs, labels, "toxic", most)), "toxicity")
-    terms = _choose_terms(sample)
-    idf = _document_frequencies(docs, terms)
+    chosen, words = _choose_terms(sample), _words(sample)
+    terms = words + sorted(set(chosen) - set(words))
+    idf, single = _document_frequencies(docs, terms)
 
     @arrow_udf("struct<at: array<int>, n: array<int>>")
     def terms_of(texts: pa.Array) -> pa.Array:
@@ -222,12 +324,18 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityMod
         counts = [counter(t) for t in texts.to_pylist()]
         return pa.array([{"at": list(c), "n": list(c.values())} for c in counts], pa.struct([("at", pa.list_(pa.int32())), ("n", pa.list_(pa.int32()))]))
 
-    rows = sorted(sample.select("doc_id", "label", terms_of("text").alias("c")).distinct().collect())
-    vectors = [unit_vector(dict(zip(r.c.at, r.c.n)), idf) for r in rows]
-    ids, marks = np.array([r.doc_id for r in rows], np.int64), np.array([r.label for r in rows], float)
-    plain = [i for i, r in enumerate(rows) if not r.c.at]
-    share = float((marks[plain].sum() + marks.mean()) / (len(plain) + 1)) if rows else 0.0
-    return ToxicityModel(terms, idf, BlockMaxIndex(vectors, ids, len(terms)), marks, (share, ids[plain[:NEIGHBOURS]].tolist()))
+    rows = sample.select("doc_id", "label", terms_of("text").alias("c")).select("doc_id", "label", "c.*").distinct().orderBy("doc_id", "at", "n").toArrow()
+    ids, marks = rows["doc_id"].to_numpy(), rows["label"].to_numpy().astype(float)
+    counts = [dict(zip(at.values.tolist(), n.values.tolist())) for at, n in zip(rows["at"], rows["n"])]
+    places = {t: i for i, t in enumerate(terms)}
+    tied = {places[t]: i for i, t in enumerate(chosen)}
+    tied_idf = idf[list(tied)]
+    vectors = [unit_vector({tied[i]: n for i, n in c.items() if i in tied}, tied_idf) for c in counts]
+    plain = [i for i, v in enumerate(vectors) if not len(v[0])]
+    share = float(marks.mean()) if len(ids) else 0.0
+    full = FullIndex([unit_vector({i: n for i, n in c.items() if i < len(words)}, idf) for c in counts], len(terms))
+    return ToxicityModel(terms, len(words), idf, single, tied, tied_idf, full, BlockMaxIndex(vectors, ids, len(chosen)), ids, marks,
+                         share, float((marks[plain].sum() + share) / (len(plain) + 1)))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
@@ -239,7 +347,9 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
         model = shared.value
         counter = TermCounter(model.terms)
         for texts in batches:
-            found = [model.score(counter(t)) for t in texts.to_pylist()]
+            found = []
+            for at in range(0, len(texts), TEXTS):
+                found += model.scores([counter.with_unseen(t) for t in texts[at:at + TEXTS].to_pylist()])
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64())),
                  pa.array([f[2] for f in found], pa.list_(pa.float64()))], names=["score", "neighbours", "similarities"])

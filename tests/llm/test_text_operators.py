@@ -141,6 +141,32 @@ def test_block_max_search_equals_a_full_scan():
             assert index.nearest(at, weights, 15)[0].tolist() == expect
 
 
+def test_full_index_equals_a_full_scan():
+    rng = np.random.default_rng(5)
+    idf, dense, vectors = np.linspace(1, 9, 2000), np.zeros((300, 2000)), []
+    for row in dense:
+        at = np.unique((2000 * rng.random(30) ** 3).astype(int))
+        vectors.append(toxicity.unit_vector({int(i): int(rng.integers(1, 4)) for i in at}, idf))
+        row[vectors[-1][0]] = vectors[-1][1]
+    for (at, weights), (best, near) in zip(vectors, toxicity.FullIndex(vectors, 2000).nearest(vectors, 15)):
+        cosines = dense[:, at] @ weights
+        assert len(set(best)) == 15 and near[0] == 1
+        assert np.allclose(near, cosines[best], atol=2e-5) and np.allclose(near, np.sort(cosines)[::-1][:15], atol=2e-5)
+
+
+def test_copy_of_a_toxic_example_is_toxic_whatever_its_words(spark):
+    """Made-up documents: each toxic one holds its own invented insult, so no word is tied to the label."""
+    rng = random.Random(6)
+    docs = [(i, " ".join("".join(rng.choices("abcdefghij", k=4)) for _ in range(30)) + f" grobnak{i * 7919}") for i in range(60)]
+    labels = [(i, int(i % 10 == 0)) for i in range(60)]
+    docs += [(100, docs[10][1]), (101, docs[11][1])]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    model = toxicity.train(table, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = {r.doc_id: r.t for r in table.where("doc_id >= 100").select("doc_id", toxicity.toxicity(model, F.col("text")).alias("t")).collect()}
+    assert found[100].score >= 0.5 > found[101].score
+    assert [(t.neighbours[0], t.similarities[0]) for t in (found[100], found[101])] == [(10, 1.0), (11, 1.0)]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
