@@ -23,6 +23,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ FREQUENT = 512
 TEXTS = 64
 THRESHOLD = 0.5
 FOLDS = 5
+#: Hashes that tell near copies.
+HASHES = 32
 SCHEMA = "score double, neighbours array<bigint>, similarities array<double>"
 
 
@@ -57,33 +60,31 @@ def word_terms(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in STEMS if len(word) > n)]
 
 
-class TermCounter:
-    """Counts the given terms of texts; what each word holds is kept for reuse."""
+class TermCounter(dict):
+    """Counts the given terms of texts; the terms of each word are kept for reuse.
+
+    A word that holds none of them has a negative number of its own.
+    """
 
     def __init__(self, terms: list[str], keep: int = 500_000):
+        super().__init__()
         self.index = {t: i for i, t in enumerate(terms)}
         self.keep = keep
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.others = 0
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= self.keep:
+            self.clear()
+        found = tuple(self.index[t] for t in word_terms(word) if t in self.index)
+        if not found:
+            self.others -= 1
+            found = (self.others,)
+        self[word] = found
+        return found
 
     def __call__(self, text: str | None) -> dict[int, int]:
-        """How often each given term occurs in a text, by the term's index."""
-        return self.with_unseen(text)[0]
-
-    def with_unseen(self, text: str | None) -> tuple[dict[int, int], int]:
-        """The counts of a text's terms, and how many different words of it hold none of them."""
-        counts: dict[int, int] = {}
-        known, unseen = self.known, 0
-        for word, n in Counter(words_of(text)).items():
-            found = known.get(word)
-            if found is None:
-                if len(known) >= self.keep:
-                    known.clear()
-                found = known[word] = tuple(self.index[t] for t in word_terms(word) if t in self.index)
-            if not found:
-                unseen += 1
-            for i in found:
-                counts[i] = counts.get(i, 0) + n
-        return counts, unseen
+        """How often each given term and each other word occurs in a text, by number."""
+        return Counter(chain.from_iterable(map(self.__getitem__, words_of(text))))
 
 
 def unit_vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +165,7 @@ class FullIndex:
         counts = self.starts[at + 1] - self.starts[at]
         held = np.arange(counts.sum()) + np.repeat(self.starts[at] - np.cumsum(counts) + counts, counts)
         cosines = np.bincount(np.repeat(text * self.size, counts) + self.rows[held], np.repeat(weights, counts) * self.weights[held],
-                              len(texts) * self.size).reshape(len(texts), self.size) + frequent @ self.matrix
+                              len(texts) * self.size).reshape(len(texts), self.size).astype(np.float32) + frequent @ self.matrix
         found = []
         for row in cosines:
             least = np.partition(row, -k)[-k] - 1e-5 if k < self.size else 0
@@ -180,13 +181,13 @@ class ToxicityModel:
     """Terms, their weights, and the labelled examples.
 
     The first ``words`` terms are the examples' words, the others word beginnings tied
-    to the label. ``tied`` numbers all terms tied to it.
+    to the label. ``tied`` numbers all terms tied to it. The last of ``idf`` is for words
+    that no example holds.
     """
 
     terms: list[str]
     words: int
     idf: np.ndarray
-    single: float  # weight of a word that no example holds
     tied: dict[int, int]
     tied_idf: np.ndarray
     full: FullIndex
@@ -196,12 +197,13 @@ class ToxicityModel:
     share: float  # of label 1 among all examples
     plain: float  # and among those without any tied term
 
-    def vector(self, counts: dict[int, int], unseen: int) -> tuple[np.ndarray, np.ndarray]:
-        """A text's unit vector over all words, of which ``unseen`` are in no example."""
+    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """A text's unit vector over all words, without the places of those that no example holds."""
         at = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[at]
-        at, weights = at[at < self.words], weights[at < self.words]
-        return at, weights / max(math.sqrt(weights @ weights + unseen * self.single**2), 1e-300)
+        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[np.maximum(at, -1)]
+        weights[at >= self.words] = 0
+        held = (at >= 0) & (at < self.words)
+        return at[held], weights[held] / max(math.sqrt(weights @ weights), 1e-300)
 
     def votes(self, best: np.ndarray, near: np.ndarray, share: float, least: float) -> tuple[float, list[int], list[float]]:
         """Score, evidence ids and their cosines; ``share`` joins with weight 2, so far neighbours give no certainty."""
@@ -209,13 +211,13 @@ class ToxicityModel:
         score = (votes @ self.labels[best] + 2 * share) / (votes.sum() + 2)
         return float(min(max(score, 0.0), 1.0)), self.ids[best].tolist(), near.tolist()
 
-    def scores(self, texts: list[tuple[dict[int, int], int]]) -> list[tuple[float, list[int], list[float]]]:
-        """Score, evidence ids and their cosines for each text's term counts and number of unseen words."""
+    def scores(self, texts: list[dict[int, int]]) -> list[tuple[float, list[int], list[float]]]:
+        """Score, evidence ids and their cosines for each text's counts."""
         found = []
-        for (counts, _), nearest in zip(texts, self.full.nearest([self.vector(*t) for t in texts], NEIGHBOURS)):
+        for counts, nearest in zip(texts, self.full.nearest([self.vector(t) for t in texts], NEIGHBOURS)):
             # Nearly equal texts outvote all others that merely share common words.
             score = self.votes(*nearest, self.share, 0.01)
-            tied = {self.tied[i]: n for i, n in counts.items() if i in self.tied}
+            tied = {self.tied[i]: counts[i] for i in self.tied.keys() & counts.keys()}
             if tied:
                 score = max(score, self.votes(*self.index.nearest(*unit_vector(tied, self.tied_idf), NEIGHBOURS), self.plain, 0.1),
                             key=lambda s: s[0])
@@ -224,27 +226,41 @@ class ToxicityModel:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """``sample`` with about one document left of each group of near copies.
+    """``sample`` with one document left of each group of near copies with the same label.
 
     Otherwise every word of a toxic text that was copied often would pass for a
-    toxic word. Texts count as copies if the least hash of their word pairs is
-    the same, under one of two hash functions.
+    toxic word. Texts count as copies if at least half of the least hashes of
+    their word pairs agree, which estimates the share of pairs in common
+    (Broder, "On the Resemblance and Containment of Documents").
     """
+    factors = np.random.default_rng(HASHES).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-    @arrow_udf("struct<a: long, b: long>")
+    @arrow_udf("array<long>")
     def least_pairs(texts: pa.Array) -> pa.Array:
         out = []
         for words in ((t or "").lower().split() for t in texts.to_pylist()):
-            h = np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint64, len(words))
-            pairs = (h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:]) if len(h) > 1 else h
-            mixed = [(pairs ^ pairs >> np.uint64(31)) * np.uint64(m) >> np.uint64(2) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
-            out.append({"a": int(mixed[0].min()), "b": int(mixed[1].min())} if len(h) else {"a": 0, "b": 0})
-        return pa.array(out, pa.struct([("a", pa.int64()), ("b", pa.int64())]))
-
-    marked = sample.withColumn("pair", least_pairs("text")).select("doc_id", "label", "text", "pair.*")
-    for mark in ("a", "b"):
-        marked = marked.groupBy(mark).agg(F.min_by(F.struct("doc_id", "label", "text", "b"), "doc_id").alias("r")).select("r.*")
-    return marked.select("doc_id", "label", "text")
+            h = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words))
+            pairs = np.unique(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:] if len(h) > 1 else h)
+            pairs = (pairs ^ pairs >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+            pairs ^= pairs >> np.uint64(29)
+            out.append([int((pairs * f >> np.uint64(2)).min()) for f in factors] if len(h) else [0] * HASHES)
+        return pa.array(out, pa.list_(pa.int64()))
+
+    text = F.xxhash64("text").alias("text_hash")
+    rows = sample.select("doc_id", text, "label", least_pairs("text").alias("least")).orderBy("doc_id", "text_hash").toArrow()
+    least = rows["least"].combine_chunks().flatten().to_numpy().reshape(-1, HASHES)
+    first: dict[tuple[int, int, int], int] = {}
+    copies = []
+    for i, (label, row) in enumerate(zip(rows["label"].to_pylist(), least)):
+        keys = [(label, k, h) for k, h in enumerate(row.tolist())]
+        like = {first[key] for key in keys if key in first}
+        if any(2 * (least[j] == row).sum() >= HASHES for j in like):
+            copies.append(i)
+        else:
+            for key in keys:
+                first.setdefault(key, i)
+    found = sample.sparkSession.createDataFrame(rows.select(["doc_id", "text_hash"]).take(pa.array(copies, pa.int64())))
+    return sample.withColumn("text_hash", text).join(F.broadcast(found), ["doc_id", "text_hash"], "left_anti").select("doc_id", "label", "text")
 
 
 def _choose_terms(sample: DataFrame) -> list[str]:
@@ -290,14 +306,14 @@ def _words(sample: DataFrame) -> list[str]:
     return sorted(sample.select("text").mapInArrow(words, "word string").distinct().toArrow()["word"].to_pylist())
 
 
-def _document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of each term over all of ``docs``, and that of a term of one document."""
+def _document_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
+    """Inverse document frequency of each term over all of ``docs``; last, that of a term of one document."""
 
     def count(batches):
         counter, seen, rows = TermCounter(terms), np.zeros(len(terms), np.int64), 0
         for batch in batches:
             for text in batch["text"].to_pylist():
-                seen[list(counter(text))] += 1
+                seen[[i for i in counter(text) if i >= 0]] += 1
             rows += batch.num_rows
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"term": [-1, *held.tolist()], "docs": [rows, *seen[held].tolist()]})
@@ -305,7 +321,7 @@ def _document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[np.ndarray
     found = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
     held = np.zeros(len(terms) + 1)  # the number of documents comes last, as term -1
     held[found["term"].to_numpy()] = found["docs"].to_numpy()
-    return np.log((1 + held[-1]) / (1 + held[:-1])) + 1, math.log((1 + max(1, held[-1])) / 2) + 1
+    return np.log((1 + max(1, held[-1])) / (1 + np.append(held[:-1], 1))) + 1
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityModel:
@@ -313,10 +329,10 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityMod
 
     Without any labelled document every text scores 0.
     """
-    sample = staged(_without_copies(labelled_sample(docs, labels, "toxic", most)), "toxicity")
-    chosen, words = _choose_terms(sample), _words(sample)
+    sample = staged(labelled_sample(docs, labels, "toxic", most).distinct(), "toxicity")
+    chosen, words = _choose_terms(_without_copies(sample)), _words(sample)
     terms = words + sorted(set(chosen) - set(words))
-    idf, single = _document_frequencies(docs, terms)
+    idf = _document_frequencies(docs, terms)
 
     @arrow_udf("struct<at: array<int>, n: array<int>>")
     def terms_of(texts: pa.Array) -> pa.Array:
@@ -324,7 +340,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityMod
         counts = [counter(t) for t in texts.to_pylist()]
         return pa.array([{"at": list(c), "n": list(c.values())} for c in counts], pa.struct([("at", pa.list_(pa.int32())), ("n", pa.list_(pa.int32()))]))
 
-    rows = sample.select("doc_id", "label", terms_of("text").alias("c")).select("doc_id", "label", "c.*").distinct().orderBy("doc_id", "at", "n").toArrow()
+    rows = sample.select("doc_id", "label", terms_of("text").alias("c")).select("doc_id", "label", "c.*").orderBy("doc_id", "at", "n").toArrow()
     ids, marks = rows["doc_id"].to_numpy(), rows["label"].to_numpy().astype(float)
     counts = [dict(zip(at.values.tolist(), n.values.tolist())) for at, n in zip(rows["at"], rows["n"])]
     places = {t: i for i, t in enumerate(terms)}
@@ -334,7 +350,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityMod
     plain = [i for i, v in enumerate(vectors) if not len(v[0])]
     share = float(marks.mean()) if len(ids) else 0.0
     full = FullIndex([unit_vector({i: n for i, n in c.items() if i < len(words)}, idf) for c in counts], len(terms))
-    return ToxicityModel(terms, len(words), idf, single, tied, tied_idf, full, BlockMaxIndex(vectors, ids, len(chosen)), ids, marks,
+    return ToxicityModel(terms, len(words), idf, tied, tied_idf, full, BlockMaxIndex(vectors, ids, len(chosen)), ids, marks,
                          share, float((marks[plain].sum() + share) / (len(plain) + 1)))
 
 
@@ -349,7 +365,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
         for texts in batches:
             found = []
             for at in range(0, len(texts), TEXTS):
-                found += model.scores([counter.with_unseen(t) for t in texts[at:at + TEXTS].to_pylist()])
+                found += model.scores([counter(t) for t in texts[at:at + TEXTS].to_pylist()])
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64())),
                  pa.array([f[2] for f in found], pa.list_(pa.float64()))], names=["score", "neighbours", "similarities"])

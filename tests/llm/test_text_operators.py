@@ -167,6 +167,20 @@ def test_copy_of_a_toxic_example_is_toxic_whatever_its_words(spark):
     assert [(t.neighbours[0], t.similarities[0]) for t in (found[100], found[101])] == [(10, 1.0), (11, 1.0)]
 
 
+def test_examples_with_a_shared_passage_all_count(spark):
+    """Made-up documents under one header, a tenth of them toxic by an invented insult; some are near copies."""
+    rng = random.Random(8)
+    header = "this page was kept by the town archive and may be read by all who ask for it "
+    docs = [(i, header + " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(40)) + " grobnak" * (i % 10 == 0)) for i in range(200)]
+    docs += [(200 + i, docs[20][1] + f" edit{i}") for i in range(5)] + [(300, docs[21][1])]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = [(i, int("grobnak" in text or i == 300)) for i, text in docs]
+    model = toxicity.train(table, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert sorted(model.ids.tolist()) == [i for i, _ in docs] and "grobnak" in {model.terms[i] for i in model.tied}
+    sample = table.join(spark.createDataFrame(labels, "doc_id long, label int"), "doc_id")
+    assert {r.doc_id for r in toxicity._without_copies(sample).collect()} == {*range(200), 300}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
