@@ -5,10 +5,14 @@ of random signs and a fast Hadamard transform (Andoni et al., "Practical and
 Optimal LSH for Angular Distance"). A table files each vector under the signed
 axis nearest to it. A query looks into the buckets of its nearest axes in each
 table, and all candidates found there are ranked by their exact inner product.
+Vectors of similar length form a band with buckets of its own, and a query looks
+into every band, so that a few long vectors do not blur the directions of the rest.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +25,8 @@ from ledgerlens.llm.vectors import best_pairs, matrix, ranked, search_blocks, tr
 TABLES = 4
 #: Share of a table's buckets that a query looks into.
 PROBED = 0.2
+#: How many times as long as its shortest vector a band's longest may be.
+BAND = 1.25
 NEIGHBOURS = 20
 SEED = 20_240_607
 PAIRS = "query_id long, vec_id long, score double"
@@ -59,22 +65,22 @@ def buckets(vectors: np.ndarray, probes: float = 0.0) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def _bucket_column(vector: Column, longest: float, query: bool, probes: float = 0.0) -> Column:
+def _bucket_column(vector: Column, longest: Column, query: bool, probes: float = 0.0) -> Column:
     """Bucket numbers of a vector column: the nearest axis of each table, or the share ``probes`` of them.
 
-    An extra component makes every vector as long as the longest, so that the
-    nearest direction is the largest inner product; a query has none of it.
+    An extra component makes every vector as long as the longest of its band, so that
+    the nearest direction is the largest inner product; a query has none of it.
     """
 
     @arrow_udf("array<int>")
-    def of(vectors: pa.Array) -> pa.Array:
-        rows = matrix(vectors)
+    def of(vectors: pa.Array, longest: pa.Array) -> pa.Array:
+        rows, most = matrix(vectors), longest.to_numpy(zero_copy_only=False)
         lengths = np.sqrt((rows**2).sum(axis=1))
-        rest = np.zeros(len(rows)) if query else np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))
-        rows = np.column_stack([rows / (lengths[:, None] if query else longest), rest])
+        rest = np.zeros(len(rows)) if query else np.sqrt(np.maximum(0, 1 - (lengths / most) ** 2))
+        rows = np.column_stack([rows / (lengths if query else most)[:, None], rest])
         return pa.array(list(buckets(rows, probes).astype(np.int32)), pa.list_(pa.int32()))
 
-    return of(vector)
+    return of(vector, longest)
 
 
 def exact_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -90,12 +96,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     part. Every vector is filed in every table; only the buckets looked into are a
     choice. A query that meets fewer than ``k`` vectors there looks into all of a table.
     """
-    vectors = staged(usable(vectors, zero=False), "vectors")
-    longest = vectors.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))).first()[0] or 1.0
-    filed = staged(vectors.withColumn("buckets", _bucket_column(F.col("embedding"), longest, False)), "vectors")
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
+    band = F.coalesce(F.floor(F.log("length") / math.log(BAND) + 0.5), F.lit(0))
+    vectors = staged(usable(vectors, zero=False).withColumn("length", length).withColumn("band", band), "vectors")
+    # Bands are few: even the whole range of floats makes under a thousand.
+    bands = staged(vectors.groupBy("band").agg(F.max("length").alias("longest")), "vectors")
+    filed = staged(vectors.join(F.broadcast(bands), "band")
+                   .withColumn("buckets", _bucket_column(F.col("embedding"), F.col("longest"), False)), "vectors")
     asked = staged(usable(queries, zero=False).withColumns({
-        "nearest": _bucket_column(F.col("embedding"), longest, True),
-        "buckets": _bucket_column(F.col("embedding"), longest, True, PROBED)}), "queries")
+        "nearest": _bucket_column(F.col("embedding"), F.lit(1.0), True),
+        "buckets": _bucket_column(F.col("embedding"), F.lit(1.0), True, PROBED)}), "queries")
     unbounded = F.lit(float("-inf"))
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
@@ -109,9 +119,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         return pa.table({"query_id": asked[i[kept]], "vec_id": known[j[kept]], "score": score[kept]})
 
     def look(asked: DataFrame, probed: Column, filed_under: Column) -> DataFrame:
-        ours = asked.select("vec_id", "embedding", "least", F.explode(probed).alias("bucket"))
-        theirs = filed.select("vec_id", "embedding", F.explode(filed_under).alias("bucket"))
-        found = search_blocks(ours, theirs, ["bucket"], search, PAIRS)
+        ours = asked.select("vec_id", "embedding", "least", F.explode(probed).alias("bucket")).crossJoin(F.broadcast(bands.select("band")))
+        theirs = filed.select("vec_id", "embedding", "band", F.explode(filed_under).alias("bucket"))
+        found = search_blocks(ours, theirs, ["band", "bucket"], search, PAIRS)
         return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
     # The k-th best score of the nearest buckets bounds the others, so that these pass on few pairs however many they hold.

@@ -51,6 +51,19 @@ def test_most_nearest_neighbours_are_found(vectors):
     assert np.mean(hits) >= 0.9 * 20
 
 
+def test_one_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(2000, 60))
+    rows /= np.sqrt((rows**2).sum(axis=1, keepdims=True))
+    rows[1999] *= 5
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = [len(found[q] & {i for i, _ in brute_force(rows @ rows[q], q, 20)}) for q in range(0, 2000, 20)]
+    assert np.mean(hits) >= 0.9 * 20
+
+
 def test_small_and_empty_vector_tables(spark):
     few = spark.createDataFrame([(i, [1.0, float(i)], None) for i in range(4)], SCHEMA)
     assert [(r.vec_id, r.score) for r in nearest_neighbours(few, few.where("vec_id = 3"), 20).orderBy("rank").collect()] == [(2, 7.0), (1, 4.0), (0, 1.0)]
