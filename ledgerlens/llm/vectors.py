@@ -15,6 +15,11 @@ ROWS = 2048
 QUERIES = 1024
 
 
+def finite(x: Column) -> Column:
+    """Whether a component is a number, neither null nor infinite."""
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+
+
 def usable(vectors: DataFrame, zero: bool) -> DataFrame:
     """(vec_id, embedding) of the rows that can take part in a search, once per id.
 
@@ -22,9 +27,6 @@ def usable(vectors: DataFrame, zero: bool) -> DataFrame:
     no part, nor do zero vectors unless ``zero`` is set, nor rows without an id.
     If an id is repeated, its greatest vector counts.
     """
-    def finite(x: Column) -> Column:
-        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-
     kept = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.forall("embedding", finite))
     if not zero:
         kept = kept.where(F.exists("embedding", lambda x: x != 0))
