@@ -6,11 +6,11 @@ value's z-score against the sender's history, gas, gas price and the seconds
 since the sender's previous transaction.
 
 Busy wallets are the hard part at scale: one exchange can send a tenth of all
-rows. Every per-sender statistic is therefore built from partial aggregates
-per (sender, time bucket) and combined over the sender's buckets, and the
-time gap is a window within one (sender, bucket) plus a carry-in of the
-previous bucket's last timestamp. A hot sender is split over as many tasks as
-it has buckets, and the big table is shuffled once for all sender features.
+rows. Rows are therefore dealt out by (sender, time bucket). Each bucket is summed up in
+one small row that holds its share of the sender's statistics and its last
+time; over these rows the statistics are merged, and each bucket learns the last time
+of the sender's bucket before it. So one shuffle of the rows serves all
+sender features, and a busy sender is split over as many tasks as it has buckets.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import pseudonym
 from ledgerlens.session import materialize
+from ledgerlens.sources.transactions import ADDRESS_HEADERS, REQUIRED_COLUMNS
 
 FEATURE_COLUMNS = [
     "value_eth", "tx_fee", "hour",
@@ -38,10 +39,6 @@ FEATURE_TABLE_COLUMNS = SCORED_BASE_COLUMNS + [
     "sender_std", "value_z_score", "time_since_last_sender_tx",
 ]
 
-# Landed columns that no feature needs. They may be wide (call data), so features are
-# built without them and ``attach_landed`` joins them back where a report lists them.
-LANDED_COLUMNS = ["block_number", "input_data", "ingested_at", "source_file"]
-
 # Width of the time buckets that split a sender's history, in seconds.
 DEFAULT_BUCKET_SECONDS = 3600
 # Rows without a timestamp or sender are spread over this many buckets so
@@ -105,10 +102,12 @@ def _sender_bucket_stats(rows: DataFrame) -> DataFrame:
 
     Means and deviations merge exactly from per-bucket counts, means and
     second moments, so a sender's statistics do not depend on the bucketing.
+    ``_before`` is the sender's last time in any earlier bucket.
     """
     parts = (rows.where(F.col(SENDER).isNotNull())
              .groupBy(SENDER, "_bucket")
              .agg(F.count("block_timestamp").alias("_n_ts"),
+                  F.max("block_timestamp").alias("_last"),
                   F.count("value_eth").alias("_n_v"),
                   F.sum("value_eth").alias("_sum_v"),
                   F.avg("value_eth").alias("_mean_b"),
@@ -116,6 +115,7 @@ def _sender_bucket_stats(rows: DataFrame) -> DataFrame:
                   F.min("value_eth").alias("_min_v"),
                   F.max("value_eth").alias("_max_v")))
     whole = Window.partitionBy(SENDER)
+    earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     n_v = F.sum("_n_v").over(whole)
     mean = F.try_divide(F.sum("_sum_v").over(whole), n_v)
     combined = parts.select(
@@ -125,85 +125,39 @@ def _sender_bucket_stats(rows: DataFrame) -> DataFrame:
         mean.alias("sender_mean"),
         F.min("_min_v").over(whole).alias("_vmin"),
         F.max("_max_v").over(whole).alias("_vmax"),
+        F.max("_last").over(earlier).alias("_before"),
     )
     m2_part = F.col("_n_v") * F.col("_var_b") + F.col("_n_v") * F.pow(F.col("_mean_b") - F.col("sender_mean"), 2)
     m2 = F.sum(F.when(F.col("_n_v") > 0, m2_part)).over(whole)
     return combined.select(
-        SENDER, "_bucket", "from_address_hashed_tx_count", "sender_mean", "_vmin", "_vmax",
+        SENDER, "_bucket", "from_address_hashed_tx_count", "sender_mean", "_vmin", "_vmax", "_before",
         F.when(F.col("_n_values") >= 2, F.sqrt(m2 / (F.col("_n_values") - 1))).alias("sender_std"),
     )
 
 
-def _sender_gaps(rows: DataFrame) -> DataFrame:
-    """Seconds since each timed row's previous row of the same sender, in (time, hash) order.
-
-    The narrow (sender, time, hash) rows are range-partitioned and sorted on
-    that order, so even a sender with a huge share of rows in one hour is
-    split evenly across tasks. ``lag`` runs inside each range partition; the
-    first row of a partition takes the last row of the previous non-empty
-    partition, from a table with one row per partition.
-    """
-    spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [SENDER, "block_timestamp", "transaction_hash"]
-    # Range bounds come from sampling, so the partitioned rows are stored once:
-    # both the in-partition lag and the boundary table then see one layout.
-    timed = materialize(rows.where(F.col(SENDER).isNotNull() & F.col("block_timestamp").isNotNull())
-                        .select(SENDER, "_bucket", "transaction_hash", "block_timestamp")
-                        .repartitionByRange(parts, *order)
-                        .withColumn("_pid", F.spark_partition_id()))
-    inside = Window.partitionBy("_pid").orderBy(*order)
-    with_prev = timed.withColumns({
-        "_prev_sender": F.lag(SENDER).over(inside),
-        "_prev_ts": F.lag("block_timestamp").over(inside),
-        "_first": F.row_number().over(inside) == 1,
-    })
-    last = (timed.groupBy("_pid")
-            .agg(F.max_by(F.struct(F.col(SENDER).alias("s"), F.col("block_timestamp").alias("t")),
-                          F.struct(*order)).alias("_last")))
-    carry = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carry"))
-    fixed = with_prev.join(F.broadcast(carry), on="_pid", how="left")
-    prev_sender = F.when(F.col("_first"), F.col("_carry.s")).otherwise(F.col("_prev_sender"))
-    prev_ts = F.when(F.col("_first"), F.col("_carry.t")).otherwise(F.col("_prev_ts"))
-    gap = F.when(prev_sender == F.col(SENDER),
-                 (F.unix_micros("block_timestamp") - F.unix_micros(prev_ts)) / F.lit(1e6))
-    return fixed.select(SENDER, "_bucket", "transaction_hash", F.coalesce(gap, F.lit(0.0)).alias("_gap"))
-
-
 def _finite(c):
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def _gaps_by_sender(rows: DataFrame) -> DataFrame:
-    """The same gaps in one pass that stores nothing; a sender's rows are sorted in one task."""
-    timed = rows.where(F.col(SENDER).isNotNull() & F.col("block_timestamp").isNotNull())
-    before = F.lag("block_timestamp").over(Window.partitionBy(SENDER).orderBy("block_timestamp", "transaction_hash"))
-    gap = (F.unix_micros("block_timestamp") - F.unix_micros(before)) / F.lit(1e6)
-    return timed.select(SENDER, "_bucket", "transaction_hash", F.coalesce(gap, F.lit(0.0)).alias("_gap"))
-
-
 def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, stored: bool = True) -> DataFrame:
     """Attach wallet counts, sender statistics, value z-score and sender time gap.
 
     ``df`` holds one row per transaction with pseudonyms and row features.
     NULL wallets never form a group: their counts and statistics are NULL
-    and their z-score and gap are 0. ``df`` is stored once first: the
-    statistics, gaps (with their range sampling) and receiver counts are
-    separate passes, and each would otherwise redo the scan, parsing and
-    deduplication behind it. Without ``stored`` no file is written and those
-    steps run again for each pass, as suits one uploaded file.
+    and their z-score and gap are 0. ``df`` is stored once first: the bucket
+    summaries, receiver counts and rows are separate passes, and each would
+    otherwise redo the scan, parsing and deduplication behind it. Without
+    ``stored`` no file is written and those steps run again for each pass, as suits one uploaded file.
     """
     if stored:
         df = materialize(df)
-    bucketed = _bucketed(df, bucket_seconds)
-    stats = _sender_bucket_stats(bucketed)
-    gaps = _sender_gaps(bucketed) if stored else _gaps_by_sender(bucketed)
-    with_recv = df.join(receiver_tx_counts(df), on=RECEIVER, how="left")
-    rows = _bucketed(with_recv, bucket_seconds)
-    joined = (rows.join(stats, on=[SENDER, "_bucket"], how="left")
-              .join(gaps, on=[SENDER, "_bucket", "transaction_hash"], how="left"))
-    gap = F.col("_gap")
+    stats = _sender_bucket_stats(_bucketed(df, bucket_seconds))
+    rows = _bucketed(df.join(receiver_tx_counts(df), on=RECEIVER, how="left"), bucket_seconds)
+    joined = rows.join(stats, on=[SENDER, "_bucket"], how="left")
     timed = F.col(SENDER).isNotNull() & F.col("block_timestamp").isNotNull()
+    # Untimed rows sort first, so the first timed row of a bucket finds no time before it here.
+    within = F.lag("block_timestamp").over(Window.partitionBy(SENDER, "_bucket").orderBy("block_timestamp", "transaction_hash"))
+    gap = (F.unix_micros("block_timestamp") - F.unix_micros(F.coalesce(within, F.col("_before")))) / F.lit(1e6)
 
     z = F.try_divide(F.col("value_eth") - F.col("sender_mean"), F.col("sender_std"))
     z_ok = (F.col("value_eth").isNotNull() & F.col("sender_std").isNotNull()
@@ -211,21 +165,30 @@ def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     return joined.withColumns({
         "value_z_score": F.when(z_ok & _finite(z), z).otherwise(F.lit(0.0)),
         "time_since_last_sender_tx": F.when(timed, F.coalesce(gap, F.lit(0.0))).otherwise(F.lit(0.0)),
-    }).drop("_bucket", "_vmin", "_vmax", "_gap")
+    }).drop("_bucket", "_vmin", "_vmax", "_before")
 
 
 def build_features(tx: DataFrame, salt: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                    keep_addresses: bool = False, stored: bool = True) -> DataFrame:
-    """Typed transactions to the feature table (plain addresses and ``LANDED_COLUMNS`` dropped)."""
-    base = add_row_features(pseudonymize(tx.drop(*LANDED_COLUMNS), salt, keep_addresses=keep_addresses))
+    """Typed transactions to the feature table, without plain addresses.
+
+    Columns that no feature needs may be wide (call data), so features are built without
+    them; ``attach_landed`` joins them back where a report lists them.
+    """
+    base = add_row_features(pseudonymize(tx.select(*REQUIRED_COLUMNS), salt, keep_addresses=keep_addresses))
     out = add_wallet_features(base, bucket_seconds, stored)
     first = [c for c in FEATURE_TABLE_COLUMNS if c in out.columns]
     return out.select(*first, *[c for c in out.columns if c not in first])
 
 
 def attach_landed(scored: DataFrame, tx: DataFrame) -> DataFrame:
-    """Join ``LANDED_COLUMNS`` of the typed transactions back to a scored table, by hash."""
-    return scored.join(tx.select("transaction_hash", *LANDED_COLUMNS), on="transaction_hash", how="left")
+    """Join the other columns of the typed transactions back to a scored table, by hash; plain addresses stay out.
+
+    A column that bears the name of a computed one is called ``input_<name>``.
+    """
+    others = [c for c in tx.columns if c not in REQUIRED_COLUMNS and c not in ADDRESS_HEADERS]
+    named = [F.col(f"`{c}`").alias(f"input_{c}" if c in scored.columns else c) for c in others]
+    return scored.join(tx.select("transaction_hash", *named), on="transaction_hash", how="left")
 
 
 def feature_matrix(features: DataFrame, key: str = "transaction_hash") -> DataFrame:

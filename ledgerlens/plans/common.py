@@ -23,14 +23,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def landed(spark: SparkSession, data_dir: str, name: str = "chain_txs") -> DataFrame:
-    """A landed table: ``<name>.parquet``, or ``<name>.csv`` where only that exists."""
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of a table: ``<name>.parquet``, or ``<name>.csv`` where only that exists."""
     configure(spark)
     path = table_path(data_dir, name)
     csv = path.removesuffix(".parquet") + ".csv"
-    if not path_exists(spark, path) and path_exists(spark, csv):
-        return read_landed(spark, csv, "csv")
-    return read_landed(spark, path)
+    return (csv, "csv") if not path_exists(spark, path) and path_exists(spark, csv) else (path, "parquet")
+
+
+def landed(spark: SparkSession, data_dir: str, name: str = "chain_txs") -> DataFrame:
+    """A landed table, Parquet or CSV, as it is."""
+    return read_landed(spark, *stored_table(spark, data_dir, name))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,18 +52,15 @@ def features(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> Da
 
 
 def saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    return load_saved_scores(spark, table_path(data_dir, "scored_txs"))
+    return load_saved_scores(spark, *stored_table(spark, data_dir, "scored_txs"))
 
 
 def saved_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    return load_watchlist(spark, table_path(data_dir, "watch_wallets"))
+    return load_watchlist(spark, *stored_table(spark, data_dir, "watch_wallets"))
 
 
 def tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    return load_tags(spark, table_path(data_dir, "tx_tags"))
+    return load_tags(spark, *stored_table(spark, data_dir, "tx_tags"))
 
 
 # ---- SQL fragments (DuckDB) shared by the reference queries ----

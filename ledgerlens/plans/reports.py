@@ -29,9 +29,10 @@ from ledgerlens.plans.common import (
     upload,
 )
 from ledgerlens.plans.models import score_or_fallback, score_with_model, train_model
-from ledgerlens.session import materialize, scratch_path
+from ledgerlens.session import configure, materialize, scratch_path
 from ledgerlens.sources.model_store import load_model, save_model
-from ledgerlens.sources.sinks import write_report, write_run_info, write_wallet_histories
+from ledgerlens.sources.sinks import read_report, write_report, write_run_info, write_wallet_histories
+from ledgerlens.sources.transactions import load_exports
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,11 @@ HEURISTIC_SCORED_COLUMNS = FEATURE_TABLE_COLUMNS + ["risk_score"]
 MODEL_SCORED_COLUMNS = FEATURE_TABLE_COLUMNS + ["raw_score", "risk_score"]
 
 
+def _with_extras(columns: list[str], scored: DataFrame) -> list[str]:
+    """``columns``, then whatever else the scored table holds."""
+    return columns + [c for c in scored.columns if c not in columns]
+
+
 def write_reports(scored: DataFrame, out_dir: str, columns: list[str], threshold: float = RISK_THRESHOLD,
                   size: int = WATCHLIST_SIZE, k: int = TOP_K, fmt: str = "parquet") -> dict[str, str]:
     """Write the scored table (time order), top alerts, watchlist, deep dive and histories.
@@ -68,9 +74,10 @@ def score_and_report_batch(tx: DataFrame, model_path: str, out_dir: str, salt: s
     if feats is None:
         feats = materialize(build_features(tx, salt))
     scored = materialize(attach_landed(score_with_model(feats, model), tx))
-    write_reports(scored, out_dir, MODEL_SCORED_COLUMNS, **report_args)
+    columns = _with_extras(MODEL_SCORED_COLUMNS, scored)
+    write_reports(scored, out_dir, columns, **report_args)
     write_run_info(spark, f"{out_dir}/run_info", scorer="model", model=model_path)
-    return scored.select(*MODEL_SCORED_COLUMNS)
+    return scored.select(*columns)
 
 
 def heuristic_report_batch(tx: DataFrame, out_dir: str, salt: str, **report_args) -> DataFrame:
@@ -78,9 +85,22 @@ def heuristic_report_batch(tx: DataFrame, out_dir: str, salt: str, **report_args
     spark = tx.sparkSession
     log.warning("scoring with the heuristic; no model is used")
     scored = materialize(attach_landed(heuristic_risk(materialize(build_features(tx, salt))), tx))
-    write_reports(scored, out_dir, HEURISTIC_SCORED_COLUMNS, **report_args)
+    columns = _with_extras(HEURISTIC_SCORED_COLUMNS, scored)
+    write_reports(scored, out_dir, columns, **report_args)
     write_run_info(spark, f"{out_dir}/run_info", scorer="heuristic")
-    return scored.select(*HEURISTIC_SCORED_COLUMNS)
+    return scored.select(*columns)
+
+
+def score_csv_exports(spark: SparkSession, paths: list[str], out_dir: str, salt: str, **report_args) -> DataFrame:
+    """Score CSV exports whose headers may differ, together and without a model, and write all reports as CSV.
+
+    ``paths`` are files or folders. Every other column of the exports is kept in the scored table,
+    NULL where a file lacks it, but for plain addresses. Returns the written scored table as read back.
+    """
+    configure(spark)
+    tx = materialize(load_exports(spark, paths))
+    scored = heuristic_report_batch(tx, out_dir, salt, fmt="csv", **report_args)
+    return read_report(spark, f"{out_dir}/scored", "csv", scored.schema)
 
 
 def score_and_report(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
@@ -115,8 +135,6 @@ def generate_watchlists(spark: SparkSession, data_dir: str, threshold: float = R
     out_dir = scratch_path(spark, "generate_watchlists")
     write_report(wl, f"{out_dir}/watchlist", fmt, single_file=True)
     write_report(deep_dive(scores, wl), f"{out_dir}/deep_dive", fmt)
-    from ledgerlens.sources.sinks import read_report
-
     return read_report(spark, f"{out_dir}/watchlist", fmt, schema=wl.schema)
 
 

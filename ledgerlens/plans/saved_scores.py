@@ -17,7 +17,7 @@ from ledgerlens.plans.common import (
 )
 from ledgerlens.session import materialize, scratch_path
 from ledgerlens.sources.saved import SAVED_SCORE_COLUMNS
-from ledgerlens.sources.sinks import HISTORY_SCHEMA, write_report, write_wallet_cases, write_wallet_histories
+from ledgerlens.sources.sinks import HISTORY_SCHEMA, read_report, write_report, write_wallet_cases, write_wallet_histories
 
 SAVED_WITH = f"WITH {SAVED_CTE}"
 SCORE_COLS = ", ".join(SAVED_SCORE_COLUMNS)
@@ -221,10 +221,7 @@ def wallet_activity(spark: SparkSession, data_dir: str, side: str = "both") -> D
     listed = saved_watchlist(spark, data_dir).select("wallet_hash")
     activity = X.wallet_activity(saved_scores(spark, data_dir), listed, side)
     path = write_report(activity, scratch_path(spark, "wallet_activity"), fmt="csv")
-    from ledgerlens.sources.sinks import CSV_TIMESTAMP_FORMAT
-
-    return (spark.read.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-            .schema(activity.schema).csv(path))
+    return read_report(spark, path, "csv", activity.schema)
 
 
 WALLET_ACTIVITY_SQL = f"""{SAVED_WITH}, {SAVED_WATCHLIST_CTE}

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.csv_files import CSV_OPTIONS, CSV_TIMESTAMP_FORMAT, read_csv
 from ledgerlens.sources.transactions import path_exists
 
-# Timestamps in CSV reports: UTC with offset and microseconds, readable by
-# the lenient block-time parser.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 HISTORY_SCHEMA = ("wallet_hash string, transaction_hash string, block_timestamp string, "
                   "value_eth double, risk_score double, wallet_key string")
 
@@ -23,7 +21,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", single_file: bo
     out = df.coalesce(1) if single_file else df
     w = out.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        w = w.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        w = w.options(**CSV_OPTIONS)
     w.save(path)
     return path
 
@@ -31,19 +29,16 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", single_file: bo
 def read_report(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"report does not exist: {path}")
-    r = spark.read.format(fmt)
     if fmt == "csv":
-        r = r.option("header", True)
-    if schema:
-        r = r.schema(schema)
-    return r.load(path)
+        return read_csv(spark, path, schema)
+    return (spark.read.schema(schema) if schema else spark.read).format(fmt).load(path)
 
 
 def write_wallet_histories(history: DataFrame, path: str, fmt: str = "parquet") -> str:
     """One partition per wallet key, written by a single job (no per-wallet scans)."""
     w = history.write.mode("errorifexists").format(fmt).partitionBy("wallet_key")
     if fmt == "csv":
-        w = w.option("header", True)
+        w = w.options(**CSV_OPTIONS)
     w.save(path)
     return path
 
@@ -52,7 +47,7 @@ def read_wallet_history(spark: SparkSession, path: str, key: str, fmt: str = "pa
     """One wallet's saved history by partition pruning; a wallet without rows reads as empty."""
     r = spark.read.format(fmt).schema(HISTORY_SCHEMA)
     if fmt == "csv":
-        r = r.option("header", True)
+        r = r.options(**CSV_OPTIONS, multiLine=True)
     return r.load(path).where(F.col("wallet_key") == F.lit(key))
 
 
@@ -62,7 +57,7 @@ def write_wallet_cases(cases: DataFrame, summaries: DataFrame, path: str) -> str
     A busy wallet's transactions may fill several files. A wallet without any has a summary only.
     """
     (cases.hint("rebalance", F.col("wallet_key")).write.mode("errorifexists").partitionBy("wallet_key")
-     .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(f"{path}/transactions"))
+     .options(**CSV_OPTIONS).csv(f"{path}/transactions"))
     (summaries.write.mode("errorifexists").partitionBy("wallet_key")
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(f"{path}/summaries"))
     return path

@@ -11,6 +11,7 @@ from ledgerlens.functions.columns import (
     parse_stripped_number,
     parse_stripped_timestamp,
 )
+from ledgerlens.sources.csv_files import read_csv, read_exports
 
 # Canonical transaction columns and, for each, the alias headers accepted in
 # uploaded files, highest priority first.
@@ -24,6 +25,8 @@ HEADER_ALIASES: dict[str, list[str]] = {
     "gas_price": [],
 }
 REQUIRED_COLUMNS = list(HEADER_ALIASES)
+# Headers of plain addresses, which are kept only until they are hashed.
+ADDRESS_HEADERS = {c for name in ("from_address", "to_address") for c in (name, *HEADER_ALIASES[name])}
 
 # Columns of the typed transaction table, in order.
 TYPED_COLUMNS = [
@@ -40,21 +43,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_landed(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Read landed rows as they are; fail when the path is missing.
 
     CSV is read with every column as text: a user schema would bind by
     position rather than by header, so parsing happens afterwards by name.
-    ``multi_line`` allows line breaks inside quoted values; each file is then one task.
+    ``multi_line`` allows line breaks inside quoted values; each CSV file is then one task.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input path does not exist: {path}")
-    if fmt == "csv":
-        df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("multiLine", multi_line).option("escape", '"').csv(path))
-    else:
-        df = spark.read.format(fmt).load(path)
-    return df
+    return read_csv(spark, path, multi_line=multi_line) if fmt == "csv" else spark.read.format(fmt).load(path)
 
 
 def scan_summary(df: DataFrame) -> DataFrame:
@@ -93,17 +91,19 @@ def require_columns(df: DataFrame, columns: list[str]) -> None:
         raise ValueError(f"input lacks required columns: {missing}")
 
 
-def type_transactions(raw: DataFrame) -> DataFrame:
+def type_transactions(raw: DataFrame, extras: bool = False) -> DataFrame:
     """Parse times and numbers and normalize addresses; bad text becomes NULL.
 
     Columns that the landed table lacks (block number, call data, ingest
     metadata) are added as NULL so every source yields one typed schema.
+    With ``extras`` all other columns follow as they are, but for plain addresses.
     """
     require_columns(raw, REQUIRED_COLUMNS)
     cols = set(raw.columns)
+    others = [c for c in raw.columns if extras and c not in TYPED_COLUMNS and c not in ADDRESS_HEADERS]
 
     def passthrough(name: str, sql_type: str):
-        return (F.col(name).cast(sql_type) if name in cols else F.lit(None).cast(sql_type)).alias(name)
+        return (F.col(name).try_cast(sql_type) if name in cols else F.lit(None).cast(sql_type)).alias(name)
 
     text = ["block_timestamp", "from_address", "to_address", "value", "gas", "gas_price"]
     stripped = raw.withColumns({f"_s_{c}": strip_whitespace(c) for c in text})
@@ -119,6 +119,7 @@ def type_transactions(raw: DataFrame) -> DataFrame:
         passthrough("input_data", "string"),
         passthrough("ingested_at", "timestamp"),
         passthrough("source_file", "string"),
+        *[F.col(f"`{c}`") for c in others],
     )
 
 
@@ -130,13 +131,14 @@ def latest_delivery(df: DataFrame, key: str = "transaction_hash",
     delivered many times never piles up in one task. Deliveries tied on
     ``order`` are copies, so which one wins does not matter, and each column
     can be taken by its own ``max_by``: a job that needs few columns then
-    reads and aggregates only those.
+    reads and aggregates only those. A row without ``order`` yields to any that has it.
     """
     others = [c for c in df.columns if c not in (key, order)]
+    latest = F.struct(F.col(order))  # never NULL itself, and least when it holds NULL
     return (df.groupBy(key)
-            .agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in others],
+            .agg(*[F.max_by(F.col(f"`{c}`"), latest).alias(c) for c in others],
                  F.max(order).alias(order))
-            .select(key, *[c for c in df.columns if c != key]))
+            .select(key, *[F.col(f"`{c}`") for c in df.columns if c != key]))
 
 
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
@@ -144,15 +146,24 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def ingest_transactions(raw: DataFrame) -> DataFrame:
-    """Typed transactions, one row per hash, holding its latest delivery."""
-    require_columns(raw, REQUIRED_COLUMNS)
-    typed = type_transactions(raw)
-    if "ingested_at" in raw.columns:
-        return latest_delivery(typed).select(*TYPED_COLUMNS)
-    return distinct_rows(typed, "transaction_hash").select(*TYPED_COLUMNS)
+def ingest_transactions(raw: DataFrame, extras: bool = False) -> DataFrame:
+    """Typed transactions, one row per hash, holding its latest delivery; ``extras`` keeps all other columns."""
+    typed = type_transactions(raw, extras)
+    return latest_delivery(typed) if "ingested_at" in raw.columns else distinct_rows(typed, "transaction_hash")
 
 
 def load_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read, alias-map, type and deduplicate a transaction table."""
     return ingest_transactions(resolve_header_aliases(read_landed(spark, path, fmt)))
+
+
+def load_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Typed transactions of several CSV exports together, with every other column they hold.
+
+    Header aliases are resolved for each file by its own header. Fails when a file
+    lacks a required column and all its aliases.
+    """
+    for path in paths:
+        if not path_exists(spark, path):
+            raise FileNotFoundError(f"input path does not exist: {path}")
+    return ingest_transactions(read_exports(spark, paths, resolve_header_aliases), extras=True)
