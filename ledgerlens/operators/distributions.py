@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.scoring import scalar_row
@@ -165,30 +167,75 @@ def approx_quantiles(df: DataFrame, col: str = "risk_score",
             .select(F.explode(pairs).alias("_p")).select("_p.q", "_p.value"))
 
 
+class CoMoments:
+    """Counts, means and co-moments of every ordered pair of columns, over rows where both are known.
+
+    ``mean[a, b]`` and ``square[a, b]`` are the mean and the sum of squared deviations
+    of ``a`` over the rows that also know ``b``; ``cross`` holds the sums of products.
+    """
+
+    def __init__(self, values: np.ndarray, known: np.ndarray):
+        n = np.maximum(known.sum(axis=0), 1)
+        means = np.where(known, values, 0).sum(axis=0) / n
+        # Measured from the value nearest the mean, a constant column deviates by exactly nothing.
+        nearest = np.where(known, np.abs(values - means), np.inf).argmin(axis=0)
+        base = np.where(known.any(axis=0), values[nearest, np.arange(values.shape[1])], 0)
+        off, known = np.where(known, values - base, 0), known.astype(float)
+        self.n = known.T @ known
+        sums, n = off.T @ known, np.maximum(self.n, 1)
+        self.mean = base[:, None] + sums / n
+        self.square = (off**2).T @ known - sums**2 / n
+        self.cross = off.T @ off - sums * sums.T / n
+
+    def add(self, other: CoMoments) -> None:
+        """Takes in the rows of another part."""
+        n = np.maximum(self.n + other.n, 1)
+        apart, weight = np.where((self.n > 0) & (other.n > 0), other.mean - self.mean, 0), self.n * other.n / n
+        self.mean = np.where(self.n > 0, self.mean + apart * other.n / n, other.mean)
+        self.square += other.square + apart**2 * weight
+        self.cross += other.cross + apart * apart.T * weight
+        self.n += other.n
+
+
 def correlation_matrix(df: DataFrame, cols: list[str] = FEATURE_AND_RISK) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are known.
 
-    Each row is expanded into one (pair, a, b) row per unordered pair and the
-    co-moments are aggregated per pair, combined map-side, so the aggregate
-    stays small and inside generated code. A pair with fewer than two rows
-    or a constant side gives NULL, never an error; the diagonal is exactly 1
-    where defined, and values are clamped to -1..1.
+    Each task reduces its rows to one small matrix of co-moments, and the matrices
+    are merged per pair. A pair with fewer than two rows or a constant side gives
+    NULL, never an error; the diagonal is exactly 1 where defined, and values are clamped to -1..1.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    expanded = F.explode(F.array(*[
-        F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                 F.col(cols[i]).cast("double").alias("a"), F.col(cols[j]).cast("double").alias("b"))
-        for i, j in pairs]))
-    moments = (df.select(expanded.alias("_p")).select("_p.*")
-               .groupBy("col_a", "col_b")
-               .agg(F.regr_count("b", "a").alias("n"), F.regr_sxx("b", "a").alias("xx"),
-                    F.regr_syy("b", "a").alias("yy"), F.regr_sxy("b", "a").alias("xy")))
+
+    def reduce(batches):
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                known = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+                part = CoMoments(np.column_stack([c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns]), known)
+                if total:
+                    total.add(part)
+                else:
+                    total = part
+        if total:
+            a, b = np.triu_indices(len(cols))
+            yield pa.RecordBatch.from_pydict({
+                "a": a, "b": b, "n": total.n[a, b], "mean_a": total.mean[a, b], "mean_b": total.mean[b, a],
+                "xx": total.square[a, b], "yy": total.square[b, a], "xy": total.cross[a, b]})
+
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(
+        reduce, "a long, b long, n double, mean_a double, mean_b double, xx double, yy double, xy double").where("n > 0")
+    # Means are merged as distances from that of the largest part, which are exactly 0 for constant columns.
+    largest = lambda mean: F.max_by(mean, "n").over(Window.partitionBy("a", "b"))
+    parts = parts.withColumns({"off_a": F.col("mean_a") - largest("mean_a"), "off_b": F.col("mean_b") - largest("mean_b")})
+
+    def merged(inner: str, one: str, other: str):
+        between = F.sum(F.col("n") * F.col(one) * F.col(other)) - F.sum(F.col("n") * F.col(one)) * F.sum(F.col("n") * F.col(other)) / F.sum("n")
+        return (F.sum(inner) + between).alias(inner)
+
+    moments = parts.groupBy("a", "b").agg(F.sum("n").alias("n"), merged("xx", "off_a", "off_a"), merged("yy", "off_b", "off_b"), merged("xy", "off_a", "off_b"))
     ok = (F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0)
-    corr = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))))))
-    mirrored = F.explode(F.array_distinct(F.array(
-        F.struct(F.col("col_a"), F.col("col_b")),
-        F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b")))))
-    return (moments.withColumn("corr", corr)
-            .select(mirrored.alias("_k"), "corr")
-            .select("_k.col_a", "_k.col_b", "corr"))
+    corr = F.when(ok, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / F.sqrt("xx") / F.sqrt("yy")))))
+    # Every ordered pair has a row, also if no row of the data knows both.
+    grid = df.sparkSession.createDataFrame([(min(i, j), max(i, j), a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+                                           "a long, b long, col_a string, col_b string")
+    return grid.join(moments.select("a", "b", corr.alias("corr")), ["a", "b"], "left").select("col_a", "col_b", "corr")
