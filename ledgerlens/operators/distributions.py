@@ -10,13 +10,16 @@ grid never joins the rows.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.scoring import scalar_row
+from ledgerlens.operators.selection import quantiles
 
 FEATURE_AND_RISK = [
     "value_eth", "tx_fee", "hour", "from_address_hashed_tx_count",
@@ -25,6 +28,9 @@ FEATURE_AND_RISK = [
 ]
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
+# Python workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
@@ -109,12 +115,10 @@ def box_stats(df: DataFrame, key: str = "hour", col: str = "risk_score") -> Data
     per-key quartile table is bounded by the number of keys (24 hours) and
     joins back by broadcast.
     """
-    used = df.where(F.col(col).isNotNull() & F.col(key).isNotNull()).select(key, col)
-    qs = (used.groupBy(key)
-          .agg(F.count(F.lit(1)).alias("n"),
-               F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-          .select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                  F.col("_q")[2].alias("q3")))
+    used = df.where(F.col(col).isNotNull() & F.col(key).isNotNull()).select(F.col(key).cast("int").alias(key), col)
+    found = quantiles(used, col, [0.25, 0.5, 0.75], by=key)
+    qs = df.sparkSession.createDataFrame([(part, n, *q) for part, (n, q) in found.items()],
+                                         f"{key} int, n bigint, q1 double, median double, q3 double")
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - 1.5 * iqr
     hi_fence = F.col("q3") + 1.5 * iqr
@@ -127,7 +131,7 @@ def box_stats(df: DataFrame, key: str = "hour", col: str = "risk_score") -> Data
                 .agg(F.sum(F.when((F.col(col) < F.col("lo")) | (F.col(col) > F.col("hi")), 1)
                            .otherwise(0)).cast("bigint").alias("outliers")))
     return (qs.join(whiskers, on=key).join(outliers, on=key)
-            .select(F.col(key).cast("int").alias(key), "n", "q1", "median", "q3", "lo", "hi", "outliers"))
+            .select(key, "n", "q1", "median", "q3", "lo", "hi", "outliers"))
 
 
 def value_vs_risk(df: DataFrame) -> DataFrame:

@@ -1,10 +1,8 @@
 """Quantiles, pseudo-labels, evaluation samples, ROC AUC and average precision.
 
-Risk scores carry two decimals between 0 and 100, so a score column has at
-most 10,001 distinct values. Exact quantiles use Spark's ``percentile``,
-whose buffer is a map of distinct values to counts, and the ranking metrics
-first reduce rows to per-score label counts. Both stay small however many
-rows are scored.
+Nothing here relies on scores having few distinct values: exact quantiles narrow
+down ranges over a few passes, and the ranking metrics reduce rows to label
+counts per score before they are ordered.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.selection import quantiles
 from ledgerlens.session import materialize
 
 EVAL_SEED = 42
@@ -22,12 +21,9 @@ SAMPLE_BUCKET_BITS = 20
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> DataFrame:
-    """One row: q, n and the linearly interpolated quantile (position (n - 1) q)."""
-    used = df.where(F.col(col).isNotNull())
-    return used.agg(
-        F.lit(float(q)).alias("q"),
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(col), F.lit(float(q))).alias("threshold"))
+    """One row: q, n and the linearly interpolated quantile (position (n - 1) q), NULL without values."""
+    n, (threshold,) = quantiles(df, col, [q]).get(None, (0, [None]))
+    return df.sparkSession.createDataFrame([(float(q), n, threshold)], "q double, n bigint, threshold double")
 
 
 def pseudo_labels(scored: DataFrame, q: float = 0.99, score: str = "risk_score") -> DataFrame:

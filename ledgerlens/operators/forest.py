@@ -31,14 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.features import FEATURE_COLUMNS
+from ledgerlens.operators.selection import quantiles
 
 EULER_GAMMA = 0.5772156649
 DEFAULT_TREES = 200
 DEFAULT_SAMPLE = 256
 DEFAULT_CONTAMINATION = 0.01
 DEFAULT_SEED = 42
-# Relative rank accuracy of the contamination quantile (percentile_approx).
-OFFSET_ACCURACY = 10_000
 
 # Tree growing and walking run in Python workers, which need not have this
 # package installed: its functions travel with the task by value.
@@ -223,8 +222,8 @@ def fit_forest_scored(scaled: DataFrame, trees: int = DEFAULT_TREES,
     nodes, psi, max_depth = grow_forest(scaled, trees, sample_size, seed, features)
     forest = Forest.from_nodes(nodes, psi, max_depth, 0.0, seed, contamination, trees)
     scored = materialize(anomaly_scores(scaled, forest))
-    q = scored.agg(F.percentile_approx(-F.col("_anomaly"), contamination, OFFSET_ACCURACY)).first()[0]
-    forest.offset = float(q)
+    found = quantiles(scored.select((-F.col("_anomaly")).alias("_value")), "_value", [contamination])
+    forest.offset = found[None][1][0]
     raw = scored.withColumn("raw_score", -F.col("_anomaly") - F.lit(forest.offset)).drop("_anomaly")
     return forest, raw
 
