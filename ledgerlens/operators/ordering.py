@@ -41,6 +41,24 @@ def time_order(ts: str = "block_timestamp", key: str = "transaction_hash") -> li
     return [F.col(ts).asc_nulls_last(), F.col(key).asc()]
 
 
+def time_sequence(df: DataFrame, ts: str = "block_timestamp", key: str = "transaction_hash", out: str = "seq") -> DataFrame:
+    """``global_sequence`` in time order, without storing anything.
+
+    Rows are numbered within each hour, which adds the number of rows in the hours before it. Rows
+    without a time come last and are split by the start of their key instead.
+    """
+    hour = F.coalesce(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(2**62)).alias("_hour")
+    start = F.when(F.col(ts).isNull(), F.substring(key, 1, 5)).otherwise("").alias("_start")
+    parted = df.select("*", hour, start)
+    before = Window.orderBy("_hour", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    # A row per hour with data.
+    offsets = (parted.groupBy("_hour", "_start").agg(F.count("*").alias("_n"))
+               .select("_hour", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    place = F.row_number().over(Window.partitionBy("_hour", "_start").orderBy(*time_order(ts, key)))
+    return (parted.join(offsets, ["_hour", "_start"])
+            .withColumn(out, (F.col("_offset") + place).cast("bigint")).drop("_hour", "_start", "_offset"))
+
+
 def ranked_top(df: DataFrame, k: int, order: list[Column], out: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import normalize_address, wallet_key
-from ledgerlens.operators.ordering import ranked_top
+from ledgerlens.operators.ordering import ranked_top, time_sequence
 
 RISK_THRESHOLD = 95.0
 WATCHLIST_SIZE = 50
@@ -179,9 +179,6 @@ def wallet_set(spark, wallets: list[str]) -> DataFrame:
 
 def wallet_timeline(scored: DataFrame, wallet: str) -> DataFrame:
     """One wallet's sent rows, oldest first, with a 1-based ``seq``."""
-    from ledgerlens.operators.ordering import global_sequence, time_order
-
     target = normalize_address(F.lit(wallet))
-    sent = scored.where(F.col(SENDER) == target)
-    return global_sequence(sent, time_order()).select(
+    return time_sequence(scored.where(F.col(SENDER) == target)).select(
         "transaction_hash", "block_timestamp", "value_eth", "risk_score", "seq")

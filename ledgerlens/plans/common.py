@@ -51,8 +51,9 @@ def features(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> Da
     return materialize(build_features(transactions(spark, data_dir), salt))
 
 
-def saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_saved_scores(spark, *stored_table(spark, data_dir, "scored_txs"))
+def saved_scores(spark: SparkSession, data_dir: str, sender: str | None = None) -> DataFrame:
+    """Typed saved scores, of one sending wallet if named."""
+    return load_saved_scores(spark, *stored_table(spark, data_dir, "scored_txs"), sender=sender)
 
 
 def saved_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

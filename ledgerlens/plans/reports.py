@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from ledgerlens.operators.watchlist import (
     TOP_K,
     WATCHLIST_SIZE,
     deep_dive,
+    sent_by_listed,
     top_risky,
     wallet_history,
     watchlist_with_levels,
@@ -30,8 +32,10 @@ from ledgerlens.plans.common import (
 )
 from ledgerlens.plans.models import score_or_fallback, score_with_model, train_model
 from ledgerlens.session import configure, materialize, scratch_path
+from ledgerlens.sources.history_store import extend_histories
 from ledgerlens.sources.model_store import load_model, save_model
-from ledgerlens.sources.sinks import read_report, write_report, write_run_info, write_wallet_histories
+from ledgerlens.sources.runs import publish_run, read_run
+from ledgerlens.sources.sinks import read_report, write_report, write_wallet_histories
 from ledgerlens.sources.transactions import load_exports
 
 log = logging.getLogger(__name__)
@@ -45,22 +49,29 @@ def _with_extras(columns: list[str], scored: DataFrame) -> list[str]:
     return columns + [c for c in scored.columns if c not in columns]
 
 
-def write_reports(scored: DataFrame, out_dir: str, columns: list[str], threshold: float = RISK_THRESHOLD,
-                  size: int = WATCHLIST_SIZE, k: int = TOP_K, fmt: str = "parquet") -> dict[str, str]:
-    """Write the scored table (time order), top alerts, watchlist, deep dive and histories.
+def write_reports(scored: DataFrame, out_dir: str, columns: list[str], scorer: str, model: str | None = None,
+                  threshold: float = RISK_THRESHOLD, size: int = WATCHLIST_SIZE, k: int = TOP_K, fmt: str = "parquet",
+                  history_store: str | None = None) -> None:
+    """Write the scored table (time order), top alerts, watchlist, deep dive and histories, then publish them together.
 
     With nothing at the threshold the watchlist and deep dive are written
-    empty, keeping their full schemas, and no history is written.
+    empty, keeping their full schemas, and no history is written. ``history_store``
+    names a store of wallet histories kept between runs, which takes in this run's.
     """
-    paths = {}
-    paths["scored"] = write_report(scored.select(*columns).orderBy(*time_order()),
-                                   f"{out_dir}/scored", fmt)
-    paths["top_alerts"] = write_report(top_risky(scored, k), f"{out_dir}/top_alerts", fmt, single_file=True)
+    spark = scored.sparkSession
     wl = materialize(watchlist_with_levels(scored, threshold, size))
-    paths["watchlist"] = write_report(wl, f"{out_dir}/watchlist", fmt, single_file=True)
-    paths["deep_dive"] = write_report(deep_dive(scored.select(*columns), wl), f"{out_dir}/deep_dive", fmt)
-    paths["histories"] = write_wallet_histories(wallet_history(scored, wl), f"{out_dir}/histories", fmt)
-    return paths
+    reports = {
+        "scored": (scored.select(*columns).orderBy(*time_order()), False),
+        "top_alerts": (top_risky(scored, k), True),
+        "watchlist": (wl, True),
+        "deep_dive": (deep_dive(scored.select(*columns), wl), False),
+    }
+    for name, (report, single_file) in reports.items():
+        write_report(report, f"{out_dir}/{name}", fmt, single_file)
+    write_wallet_histories(wallet_history(scored, wl), f"{out_dir}/histories", fmt)
+    if history_store:
+        extend_histories(sent_by_listed(scored, wl), history_store, run=datetime.now(timezone.utc).isoformat(timespec="microseconds"))
+    publish_run(spark, out_dir, fmt, {name: report.schema for name, (report, _) in reports.items()}, scorer, model)
 
 
 def score_and_report_batch(tx: DataFrame, model_path: str, out_dir: str, salt: str,
@@ -69,25 +80,21 @@ def score_and_report_batch(tx: DataFrame, model_path: str, out_dir: str, salt: s
 
     ``feats`` may pass the transactions' feature table when it is already built.
     """
-    spark = tx.sparkSession
-    model = load_model(spark, model_path)
+    model = load_model(tx.sparkSession, model_path)
     if feats is None:
         feats = materialize(build_features(tx, salt))
     scored = materialize(attach_landed(score_with_model(feats, model), tx))
     columns = _with_extras(MODEL_SCORED_COLUMNS, scored)
-    write_reports(scored, out_dir, columns, **report_args)
-    write_run_info(spark, f"{out_dir}/run_info", scorer="model", model=model_path)
+    write_reports(scored, out_dir, columns, "model", model_path, **report_args)
     return scored.select(*columns)
 
 
 def heuristic_report_batch(tx: DataFrame, out_dir: str, salt: str, **report_args) -> DataFrame:
     """Score typed transactions with the heuristic and write all reports."""
-    spark = tx.sparkSession
     log.warning("scoring with the heuristic; no model is used")
     scored = materialize(attach_landed(heuristic_risk(materialize(build_features(tx, salt))), tx))
     columns = _with_extras(HEURISTIC_SCORED_COLUMNS, scored)
-    write_reports(scored, out_dir, columns, **report_args)
-    write_run_info(spark, f"{out_dir}/run_info", scorer="heuristic")
+    write_reports(scored, out_dir, columns, "heuristic", **report_args)
     return scored.select(*columns)
 
 
@@ -98,9 +105,8 @@ def score_csv_exports(spark: SparkSession, paths: list[str], out_dir: str, salt:
     NULL where a file lacks it, but for plain addresses. Returns the written scored table as read back.
     """
     configure(spark)
-    tx = materialize(load_exports(spark, paths))
-    scored = heuristic_report_batch(tx, out_dir, salt, fmt="csv", **report_args)
-    return read_report(spark, f"{out_dir}/scored", "csv", scored.schema)
+    heuristic_report_batch(materialize(load_exports(spark, paths)), out_dir, salt, fmt="csv", **report_args)
+    return read_run(spark, out_dir, "scored")
 
 
 def score_and_report(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
@@ -113,14 +119,14 @@ def score_and_report(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SAL
     model_path = save_model(spark, model, scratch_path(spark, "model"))
     out_dir = scratch_path(spark, "score_and_report")
     score_and_report_batch(transactions(spark, data_dir), model_path, out_dir, salt, feats=feats)
-    return spark.read.parquet(f"{out_dir}/scored")
+    return read_run(spark, out_dir, "scored")
 
 
 def heuristic_score_and_report(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """Without a model, score the landed table with the heuristic and write every report."""
     out_dir = scratch_path(spark, "heuristic_score_and_report")
     heuristic_report_batch(transactions(spark, data_dir), out_dir, salt)
-    return spark.read.parquet(f"{out_dir}/scored")
+    return read_run(spark, out_dir, "scored")
 
 
 def generate_watchlists(spark: SparkSession, data_dir: str, threshold: float = RISK_THRESHOLD,

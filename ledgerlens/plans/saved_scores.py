@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import explorer as X
 from ledgerlens.operators import watchlist as W
+from ledgerlens.operators.ordering import time_sequence
 from ledgerlens.operators.tracing import trace_funds
 from ledgerlens.plans.common import (
     SAVED_CTE,
@@ -16,6 +17,7 @@ from ledgerlens.plans.common import (
     saved_watchlist,
 )
 from ledgerlens.session import materialize, scratch_path
+from ledgerlens.sources.history_store import extend_histories, open_history
 from ledgerlens.sources.saved import SAVED_SCORE_COLUMNS
 from ledgerlens.sources.sinks import HISTORY_SCHEMA, read_report, write_report, write_wallet_cases, write_wallet_histories
 
@@ -172,10 +174,9 @@ def _opened_wallet(scores: DataFrame) -> str | None:
 
 
 def wallet_timeline(spark: SparkSession, data_dir: str, wallet: str | None = None) -> DataFrame:
-    """One wallet's sent transactions, oldest first; by default the top watchlist wallet."""
-    scores = materialize(saved_scores(spark, data_dir))
-    chosen = wallet if wallet is not None else _opened_wallet(scores)
-    return W.wallet_timeline(scores, chosen or "")
+    """One wallet's sent transactions, oldest first; by default the top watchlist wallet. Nothing is written."""
+    chosen = wallet if wallet is not None else _opened_wallet(saved_scores(spark, data_dir))
+    return W.wallet_timeline(saved_scores(spark, data_dir, sender=chosen or ""), chosen or "")
 
 
 WALLET_TIMELINE_SQL = f"""{SAVED_WITH}, {built_watchlist_cte(95.0, 1)}
@@ -295,25 +296,18 @@ CSV_REPORT_ROUND_TRIP_SQL = f"{SAVED_WITH} SELECT * FROM scores"
 
 
 def saved_history_timeline(spark: SparkSession, data_dir: str, wallet: str | None = None) -> DataFrame:
-    """One wallet's stored sent history read back by its storage key, oldest first.
+    """One wallet's history from the store of histories, oldest first.
 
-    Histories of the built watchlist are written one partition per wallet
-    key; the chosen wallet (by default the first of the watchlist) is read
-    by partition pruning and numbered in time order.
+    The store takes in what the built watchlist's wallets sent; then the chosen wallet
+    (by default the first of the watchlist) is opened by reading its files only.
     """
-    from ledgerlens.functions import parse_utc_timestamp, wallet_key
-    from ledgerlens.operators.ordering import global_sequence, time_order
-    from ledgerlens.sources.sinks import read_wallet_history
-
     scores = materialize(saved_scores(spark, data_dir))
     wl = materialize(W.build_watchlist(W.wallet_risk_counts(W.high_risk(scores))))
-    path = write_wallet_histories(W.wallet_history(scores, wl), scratch_path(spark, "wallet_histories"))
-    chosen = wallet if wallet is not None else _opened_wallet(scores)
-    key = spark.createDataFrame([(chosen or "",)], "w string").select(wallet_key("w")).first()[0]
-    history = read_wallet_history(spark, path, key).withColumn(
-        "_ts", parse_utc_timestamp("block_timestamp"))
-    return global_sequence(history, time_order("_ts")).select(
-        "transaction_hash", "block_timestamp", "value_eth", "risk_score", "seq")
+    store = scratch_path(spark, "history_store")
+    extend_histories(W.sent_by_listed(scores, wl), store, run="1")
+    history = open_history(spark, store, wallet if wallet is not None else _opened_wallet(scores) or "")
+    return time_sequence(history).select(
+        "transaction_hash", F.date_format("block_timestamp", "yyyy-MM-dd HH:mm:ssxx").alias("block_timestamp"), "value_eth", "risk_score", "seq")
 
 
 SAVED_HISTORY_TIMELINE_SQL = f"""{SAVED_WITH}, {built_watchlist_cte(95.0, 1)}

@@ -41,9 +41,15 @@ def type_saved_scores(raw: DataFrame) -> DataFrame:
     return parse_saved_scores(raw).dropDuplicates(["transaction_hash"])
 
 
-def load_saved_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a saved scored-transactions report with proper types."""
-    return type_saved_scores(read_landed(spark, path, fmt))
+def load_saved_scores(spark: SparkSession, path: str, fmt: str = "parquet", sender: str | None = None) -> DataFrame:
+    """Read a saved scored-transactions report with proper types.
+
+    With ``sender`` only what that wallet sent is kept, before copies are sought.
+    """
+    rows = parse_saved_scores(read_landed(spark, path, fmt))
+    if sender is not None:
+        rows = rows.where(F.col("from_address_hashed") == normalize_address(F.lit(sender)))
+    return rows.dropDuplicates(["transaction_hash"])
 
 
 def type_watchlist(raw: DataFrame) -> DataFrame:

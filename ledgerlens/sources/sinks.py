@@ -43,14 +43,6 @@ def write_wallet_histories(history: DataFrame, path: str, fmt: str = "parquet")
     return path
 
 
-def read_wallet_history(spark: SparkSession, path: str, key: str, fmt: str = "parquet") -> DataFrame:
-    """One wallet's saved history by partition pruning; a wallet without rows reads as empty."""
-    r = spark.read.format(fmt).schema(HISTORY_SCHEMA)
-    if fmt == "csv":
-        r = r.options(**CSV_OPTIONS, multiLine=True)
-    return r.load(path).where(F.col("wallet_key") == F.lit(key))
-
-
 def write_wallet_cases(cases: DataFrame, summaries: DataFrame, path: str) -> str:
     """Each wallet's transactions as headered CSV and its summary as JSON, in folders by wallet key.
 
@@ -61,10 +53,3 @@ def write_wallet_cases(cases: DataFrame, summaries: DataFrame, path: str) -> str
     (summaries.write.mode("errorifexists").partitionBy("wallet_key")
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(f"{path}/summaries"))
     return path
-
-
-def write_run_info(spark: SparkSession, path: str, **fields) -> str:
-    """A one-row record of how a run went (for example which scorer ran)."""
-    row = {k: str(v) for k, v in fields.items()}
-    spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(path)
-    return path
