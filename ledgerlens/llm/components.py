@@ -12,15 +12,15 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Links each node's neighbours to the least node of its neighbourhood.
 
     With ``larger`` only neighbours above the node move, else only those below
-    it and the node itself. The least neighbour is a combined aggregate, so a
-    node with very many neighbours is no single task's work.
+    it and the node itself. The least neighbour is a combined aggregate, stored so
+    that the join with it may split a node with very many neighbours.
     """
     if larger:
         both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
         around = both.toDF("node", "near")
     else:
         around = links.toDF("node", "near")
-    least = around.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("least"))
+    least = staged(around.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("least")), "links")
     moved = around.join(least, "node")
     if larger:
         moved = moved.where(F.col("near") > F.col("node")).select("near", "least")

@@ -80,8 +80,8 @@ def learn(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> np.nd
 def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> np.ndarray:
     """Weights learnt in one task from up to ``most`` labelled documents, in a fixed order.
 
-    ``labels`` holds doc_id and quality. Without any labelled document all
-    weights are 0 and every text scores one half.
+    ``labels`` holds doc_id and quality. Without labelled documents of both kinds
+    there is nothing to learn: all weights are 0 and every text scores one half.
     """
 
     def fit(batches):
@@ -90,7 +90,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> np.ndarray:
             found, ends = batch["slots"].flatten().to_numpy(), np.cumsum(batch["slots"].value_lengths().to_numpy())
             rows += zip(batch["at"].to_pylist(), batch["doc_id"].to_pylist(), batch["label"].to_pylist(), np.split(found, ends[:-1]))
         rows.sort(key=lambda row: row[:3])
-        fitted = learn([(found, label) for _, _, label, found in rows])
+        both = len({label for _, _, label, _ in rows}) > 1
+        fitted = learn([(found, label) for _, _, label, found in rows]) if both else np.zeros(SLOTS + 1)
         held = np.flatnonzero(fitted)
         yield pa.RecordBatch.from_pydict({"slot": held, "weight": fitted[held]})
 

@@ -113,6 +113,19 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return left.join(right, ["chain", "key"]).where(within).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, component_id) for every row of ``docs``."""
+    marked = staged(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint_column(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    prints = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
+    roots = connected_components(fingerprint_links(prints.select("fingerprint"), max_distance))
+    # Stored on both sides, so that the join may split a group that holds a large share of all fingerprints.
+    rooted = staged(prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                    .withColumn("root", F.coalesce("component", "fingerprint")), "fingerprints")
+    least = staged(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "fingerprints")
+    names = staged(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprints")
+    return marked.join(names, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -121,27 +134,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     fingerprint 0 and are linked like any other. A row without an id takes part,
     but never names a component. Other columns of ``docs`` do not matter.
     """
-    marked = staged(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    prints = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    roots = connected_components(fingerprint_links(prints.select("fingerprint"), max_distance))
-    # Stored on both sides, so that the join may split a group that holds a large share of all fingerprints.
-    rooted = staged(prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-                    .withColumn("root", F.coalesce("component", "fingerprint")), "fingerprints")
-    least = staged(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "fingerprints")
-    names = staged(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprints")
-    return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle, max_distance).drop("text_hash")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with one document left of each group of near-duplicates: the one with the smallest id.
 
-    A repeated id is one document and stays once. Rows without an id cannot be
+    If an id has several texts in different groups, each text counts in its own. If it has
+    several in one group, or repeated rows, one of them stays. Rows without an id cannot be
     told apart as documents and stay.
     """
-    found = near_duplicates(docs, shingle, max_distance)
-    repeats = staged(found.where("doc_id != component_id").select("doc_id").distinct(), "repeats")
-    named = docs.where("doc_id IS NOT NULL").join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    found = staged(_grouped(docs, shingle, max_distance).where("doc_id IS NOT NULL"), "groups")
+    repeats = found.where("doc_id != component_id").select("doc_id", "text_hash").distinct()
+    first = (docs.withColumn("_text_hash", F.xxhash64("text"))
+             .join(repeats.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")),
+                   (F.col("doc_id") == F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_anti").drop("_text_hash"))
+    # All that is left of an id lies in the group it names. Few ids have more than one row there, and only those are shuffled.
+    several = staged(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "groups")
+    return first.join(several, "doc_id", "left_anti").unionByName(first.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

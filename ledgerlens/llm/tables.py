@@ -43,11 +43,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     """Up to ``most`` labelled documents, chosen by a hash of their id: (doc_id, text, label).
 
     Rows without an id or a label teach nothing and are left out; an id labelled
-    more than once has its largest label. Only ids and labels are sampled, so
-    the texts that are joined to them are read where they lie.
+    more than once has its largest label. Only ids of documents are drawn from, so a
+    small part of a corpus has its share of them, and the texts are read where they lie.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    known = staged(known, "labels")
     share = min(1.0, 1.2 * most / max(1, known.count()))
     order = F.xxhash64("doc_id")
     chosen = (known.where(F.pmod(order, F.lit(1_000_000)) < int(1_000_000 * share))

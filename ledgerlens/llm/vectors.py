@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -33,6 +34,16 @@ def usable(vectors: DataFrame, zero: bool) -> DataFrame:
     return kept.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def banded(vectors: DataFrame, ratio: float) -> DataFrame:
+    """``vectors`` with ``band``: lengths in one band differ by no more than the factor ``ratio``. The column ``length`` is needed."""
+    return vectors.withColumn("band", F.coalesce(F.floor(F.log("length") / math.log(ratio) + 0.5), F.lit(-(2**40))))
+
+
+def longest_of_bands(vectors: DataFrame) -> list[tuple[int, float]]:
+    """Each band with its greatest length. Bands are few: even the whole range of doubles makes about two thousand at a factor of two."""
+    return [(r.band, r.longest) for r in vectors.groupBy("band").agg(F.max("length").alias("longest")).orderBy("band").collect()]
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """A list column of equally long vectors as a matrix of doubles."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -8,6 +8,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from ledgerlens.llm import exact_search
 from ledgerlens.llm.exact_search import largest_products
 from ledgerlens.llm.nearest import nearest_neighbours
 from ledgerlens.llm.warc import read_records, transactions, write_archive
@@ -87,3 +88,49 @@ def test_archives_read_back_as_written(spark, workdir):
         assert response.refers_to == (f"<urn:capture:{stored[i]}:response>" if i in stored else None)
         assert i in stored or bytes(response.payload) == data
     assert found[1].response.target_uri == "http://a/ Injected: yes"
+
+
+def unit_vectors(n: int, seed: int) -> np.ndarray:
+    rows = np.random.default_rng(seed).normal(size=(n, 64))
+    return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
+
+
+def test_neighbours_are_found_among_lengths_of_all_sizes(spark):
+    rows = unit_vectors(3000, 11) * np.exp(np.random.default_rng(12).normal(size=(3000, 1)))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 50 = 0"), 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = [len(found[q] & {i for i, _ in brute_force(rows @ rows[q], q, 20)}) for q in range(0, 3000, 50)]
+    assert np.mean(hits) >= 0.9 * 20
+
+
+def test_most_products_are_not_taken_in_full():
+    rows = exact_search.whole(unit_vectors(6000, 13))
+    ids, queries = np.arange(len(rows)), rows[::50]
+    turn = np.linalg.eigh(rows.T @ rows)[1][:, ::-1]
+    i, j, score, multiplied = exact_search.search(queries, ids[::50], np.full(len(queries), -np.inf), rows, ids, turn, 5)
+    assert multiplied < 0.25 * len(queries) * len(rows)
+    for q in range(len(queries)):
+        best = sorted(zip(-score[i == q], ids[j[i == q]]))
+        assert [(int(v), -s) for s, v in best] == brute_force(rows @ queries[q], q * 50, 5)
+
+
+@pytest.mark.parametrize("length", [2e6, 1e12])
+def test_very_long_vectors_have_exact_products(spark, length):
+    rows = unit_vectors(120, 14)
+    rows[50] *= length
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    whole = [[int(np.floor(256 * x)) for x in row] for row in rows]
+    limit = 2**63 - 1
+    found = {}
+    for r in largest_products(table, table.where("vec_id % 50 = 0"), 5).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for q in (0, 50, 100):
+        scores = [(-max(-limit, min(limit, sum(a * b for a, b in zip(whole[q], row)))), i) for i, row in enumerate(whole) if i != q]
+        assert found[q] == [(i, -s) for s, i in sorted(scores)[:5]]
+
+
+def test_searches_of_empty_tables(spark):
+    table = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert largest_products(table, table).count() == nearest_neighbours(table, table).count() == 0
