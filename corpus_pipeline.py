@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Every stage but the
 last returns the columns of ``documents``; the last assigns documents to batches.
+Null texts count as empty ones, rows without an id are documents of their own, and
+empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -14,14 +16,16 @@ from ledgerlens.llm.tables import prepare, staged, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that do not score as toxic."""
+    """Documents that do not score as toxic; all of them if no labels tell what is toxic."""
     model = toxicity.trained(spark, docs, data_dir)
     return docs.where(toxicity.toxicity(model, F.col("text"))["score"] < toxicity.THRESHOLD)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that score as good ones."""
+    """Documents that score as good ones; all of them if no labels tell good from poor."""
     weights = quality.trained(spark, docs, data_dir)
+    if not weights.any():
+        return docs
     return docs.where(quality.quality(weights, F.col("text")) >= quality.THRESHOLD)
 
 
