@@ -2,17 +2,17 @@
 
 The examples are a bounded sample of labelled documents, and document
 frequencies come from the whole corpus. Every text is compared twice. The first
-comparison takes all words, so a text close to an example is found whatever its
-words are. In it a few insults in a long text weigh little; the second therefore
+comparison takes all words and finds each example that is close to the text, whatever its
+words are. A few insults in a long text weigh little in it; the second therefore
 takes only words and word beginnings that clearly go with the label. In either
 one the votes of the nearest examples, weighted by their distance, give a score.
 The higher score counts, and the ids behind it are the evidence.
 
-The second comparison uses a block-max inverted index (Ding and Suel, "Faster
-Top-k Document Retrieval Using Block-Max Indexes"): each term keeps its largest
-weight per block of examples, so blocks that cannot hold a nearer example are
-passed over. With all words such bounds exclude nothing, so the first comparison
-computes the cosine with every example.
+Both searches are exact and pass over most examples by bounds. The second uses a
+block-max inverted index (Ding and Suel, "Faster Top-k Document Retrieval Using
+Block-Max Indexes"): each term keeps its largest weight per block of examples, so blocks that cannot
+hold a nearer example are passed over. With all words such bounds exclude little. There a text's most frequent words are
+set aside, as many as cannot make an example close by themselves, and only examples that share one of the others are compared.
 """
 
 from __future__ import annotations
@@ -40,9 +40,8 @@ SAMPLE = 8192
 TERMS = 4096
 NEIGHBOURS = 15
 BLOCK = 64
-#: Words held as a full matrix, the most frequent ones, and texts compared at a time.
-FREQUENT = 512
-TEXTS = 64
+#: Least cosine over all words at which an example counts as close.
+CLOSE = 0.5
 THRESHOLD = 0.5
 FOLDS = 5
 #: Hashes that tell near copies.
@@ -131,49 +130,38 @@ class BlockMaxIndex:
         return best, near
 
 
-class FullIndex:
-    """Cosines with every example, given as sparse unit vectors in the order of their ids.
-
-    Frequent terms are rows of a matrix; each other term lists the examples that hold it.
-    """
+class CloseIndex:
+    """Every example close to a text by cosine; examples are sparse unit vectors in the order of their ids."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
-        self.size = len(vectors)
-        at = np.concatenate([np.zeros(0, np.int64), *(v[0] for v in vectors)])
-        order = np.argsort(at, kind="stable")
-        self.rows = np.repeat(np.arange(self.size), [len(v[0]) for v in vectors])[order].astype(np.int32)
-        self.weights = np.concatenate([np.zeros(0), *(v[1] for v in vectors)])[order].astype(np.float32)
-        self.starts = np.searchsorted(at[order], np.arange(terms + 1))
-        frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT]
-        self.place = np.full(terms, -1)
-        self.place[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((len(frequent), self.size), np.float32)
-        for k, t in enumerate(frequent):
-            held = slice(self.starts[t], self.starts[t + 1])
-            self.matrix[k, self.rows[held]] = self.weights[held]
-
-    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each text, positions and cosines, to five digits, of its ``k`` nearest examples; ties to smaller ids."""
-        if not self.size:
-            return [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
-        text = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])
-        at, weights = np.concatenate([t[0] for t in texts]), np.concatenate([t[1] for t in texts])
-        place = self.place[at]
-        frequent = np.zeros((len(texts), len(self.matrix)), np.float32)
-        frequent[text[place >= 0], place[place >= 0]] = weights[place >= 0]
-        text, at, weights = text[place < 0], at[place < 0], weights[place < 0]
+        self.ends = np.cumsum([0, *(len(v[0]) for v in vectors)])
+        self.at = np.concatenate([np.zeros(0, np.int64), *(v[0] for v in vectors)]).astype(np.int32)
+        self.weights = np.concatenate([np.zeros(0), *(v[1] for v in vectors)]).astype(np.float32)
+        order = np.argsort(self.at, kind="stable")
+        self.rows = np.repeat(np.arange(len(vectors), dtype=np.int32), np.diff(self.ends))[order]
+        self.starts = np.searchsorted(self.at[order], np.arange(terms + 1))
+        self.text = np.zeros(terms, np.float32)
+
+    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines, to five digits, of the ``k`` nearest examples that are close; ties to smaller ids.
+
+        By Cauchy and Schwarz the words set aside add no more than their own length to a cosine.
+        """
         counts = self.starts[at + 1] - self.starts[at]
-        held = np.arange(counts.sum()) + np.repeat(self.starts[at] - np.cumsum(counts) + counts, counts)
-        cosines = np.bincount(np.repeat(text * self.size, counts) + self.rows[held], np.repeat(weights, counts) * self.weights[held],
-                              len(texts) * self.size).reshape(len(texts), self.size).astype(np.float32) + frequent @ self.matrix
-        found = []
-        for row in cosines:
-            least = np.partition(row, -k)[-k] - 1e-5 if k < self.size else 0
-            near = np.flatnonzero(row >= max(least, 1e-5))
-            cosine = np.round(row[near], 5)
-            first = np.lexsort((near, -cosine))[:k]
-            found.append((near[first], np.minimum(cosine[first], 1.0)))
-        return found
+        order = np.argsort(-counts, kind="stable")
+        rare = order[np.cumsum(weights[order] ** 2) >= (CLOSE - 1e-4) ** 2]
+        sharing = np.unique(np.concatenate([np.zeros(0, np.int32), *(self.rows[i:j] for i, j in zip(self.starts[at[rare]].tolist(), self.starts[at[rare] + 1].tolist()))]))
+        if not len(sharing):
+            return np.zeros(0, np.int64), np.zeros(0)
+        self.text[at] = weights
+        begins, sizes = self.ends[sharing], self.ends[sharing + 1] - self.ends[sharing]
+        first = np.cumsum(sizes) - sizes
+        held = np.arange(sizes.sum()) + np.repeat(begins - first, sizes)
+        cosines = np.round(np.add.reduceat(self.text[self.at[held]] * self.weights[held], first).astype(float), 5)
+        self.text[at] = 0
+        near = np.flatnonzero(cosines >= CLOSE)
+        near = near[np.lexsort((sharing[near], -cosines[near]))[:k]]
+        return sharing[near], np.minimum(cosines[near], 1.0)
 
 
 @dataclass
@@ -190,12 +178,11 @@ class ToxicityModel:
     idf: np.ndarray
     tied: dict[int, int]
     tied_idf: np.ndarray
-    full: FullIndex
+    close: CloseIndex
     index: BlockMaxIndex
     ids: np.ndarray
     labels: np.ndarray
-    share: float  # of label 1 among all examples
-    plain: float  # and among those without any tied term
+    plain: float  # share of label 1 among examples without any tied term
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """A text's unit vector over all words, without the places of those that no example holds."""
@@ -211,18 +198,20 @@ class ToxicityModel:
         score = (votes @ self.labels[best] + 2 * share) / (votes.sum() + 2)
         return float(min(max(score, 0.0), 1.0)), self.ids[best].tolist(), near.tolist()
 
-    def scores(self, texts: list[dict[int, int]]) -> list[tuple[float, list[int], list[float]]]:
-        """Score, evidence ids and their cosines for each text's counts."""
-        found = []
-        for counts, nearest in zip(texts, self.full.nearest([self.vector(t) for t in texts], NEIGHBOURS)):
+    def score(self, counts: dict[int, int]) -> tuple[float, list[int], list[float]]:
+        """Score, evidence ids and their cosines for a text's counts.
+
+        Without close examples and tied terms it is the share of label 1 among examples without tied terms.
+        """
+        found = [(self.plain, [], [])]
+        near = self.close.nearest(*self.vector(counts), NEIGHBOURS)
+        if len(near[0]):
             # Nearly equal texts outvote all others that merely share common words.
-            score = self.votes(*nearest, self.share, 0.01)
-            tied = {self.tied[i]: counts[i] for i in self.tied.keys() & counts.keys()}
-            if tied:
-                score = max(score, self.votes(*self.index.nearest(*unit_vector(tied, self.tied_idf), NEIGHBOURS), self.plain, 0.1),
-                            key=lambda s: s[0])
-            found.append(score)
-        return found
+            found.append(self.votes(*near, self.plain, 0.01))
+        tied = {self.tied[i]: counts[i] for i in self.tied.keys() & counts.keys()}
+        if tied:
+            found.append(self.votes(*self.index.nearest(*unit_vector(tied, self.tied_idf), NEIGHBOURS), self.plain, 0.1))
+        return max(found[1:] or found, key=lambda s: s[0])
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -349,9 +338,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityMod
     vectors = [unit_vector({tied[i]: n for i, n in c.items() if i in tied}, tied_idf) for c in counts]
     plain = [i for i, v in enumerate(vectors) if not len(v[0])]
     share = float(marks.mean()) if len(ids) else 0.0
-    full = FullIndex([unit_vector({i: n for i, n in c.items() if i < len(words)}, idf) for c in counts], len(terms))
-    return ToxicityModel(terms, len(words), idf, tied, tied_idf, full, BlockMaxIndex(vectors, ids, len(chosen)), ids, marks,
-                         share, float((marks[plain].sum() + share) / (len(plain) + 1)))
+    close = CloseIndex([unit_vector({i: n for i, n in c.items() if i < len(words)}, idf) for c in counts], len(terms))
+    return ToxicityModel(terms, len(words), idf, tied, tied_idf, close, BlockMaxIndex(vectors, ids, len(chosen)), ids, marks,
+                         float((marks[plain].sum() + share) / (len(plain) + 1)))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
@@ -363,9 +352,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
         model = shared.value
         counter = TermCounter(model.terms)
         for texts in batches:
-            found = []
-            for at in range(0, len(texts), TEXTS):
-                found += model.scores([counter(t) for t in texts[at:at + TEXTS].to_pylist()])
+            found = [model.score(counter(t.as_py())) for t in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64())),
                  pa.array([f[2] for f in found], pa.list_(pa.float64()))], names=["score", "neighbours", "similarities"])

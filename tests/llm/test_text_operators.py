@@ -141,17 +141,25 @@ def test_block_max_search_equals_a_full_scan():
             assert index.nearest(at, weights, 15)[0].tolist() == expect
 
 
-def test_full_index_equals_a_full_scan():
+def test_close_examples_equal_a_full_scan():
     rng = np.random.default_rng(5)
-    idf, dense, vectors = np.linspace(1, 9, 2000), np.zeros((300, 2000)), []
-    for row in dense:
-        at = np.unique((2000 * rng.random(30) ** 3).astype(int))
-        vectors.append(toxicity.unit_vector({int(i): int(rng.integers(1, 4)) for i in at}, idf))
+    idf, dense, vectors = np.linspace(1, 9, 2000), np.zeros((400, 2000)), []
+    for i, row in enumerate(dense):
+        words = (2000 * rng.random(30) ** 3).astype(int)
+        if i % 3:  # shares a part of another one's words
+            words[:rng.integers(1, 30)] = vectors[i - 1][0][0]
+            words[:25] = rng.choice(vectors[i - i % 3][0], 25)
+        vectors.append(toxicity.unit_vector({int(t): int(rng.integers(1, 4)) for t in np.unique(words)}, idf))
         row[vectors[-1][0]] = vectors[-1][1]
-    for (at, weights), (best, near) in zip(vectors, toxicity.FullIndex(vectors, 2000).nearest(vectors, 15)):
-        cosines = dense[:, at] @ weights
-        assert len(set(best)) == 15 and near[0] == 1
-        assert np.allclose(near, cosines[best], atol=2e-5) and np.allclose(near, np.sort(cosines)[::-1][:15], atol=2e-5)
+    index, several = toxicity.CloseIndex(vectors, 2000), 0
+    for at, weights in vectors:
+        best, near = index.nearest(at, weights, 15)
+        cosines = np.sort(dense[:, at] @ weights)[::-1]
+        close = cosines[cosines >= toxicity.CLOSE + 1e-5][:15]
+        assert len(set(best)) == len(best) >= len(close) and near[0] == 1
+        assert np.allclose(near[:len(close)], close, atol=2e-5) and np.allclose(near, dense[best][:, at] @ weights, atol=2e-5)
+        several += len(close) > 1
+    assert several > 100
 
 
 def test_copy_of_a_toxic_example_is_toxic_whatever_its_words(spark):
