@@ -10,9 +10,10 @@ The higher score counts, and the ids behind it are the evidence.
 
 Both searches are exact and pass over most examples by bounds. The second uses a
 block-max inverted index (Ding and Suel, "Faster Top-k Document Retrieval Using
-Block-Max Indexes"): each term keeps its largest weight per block of examples, so blocks that cannot
-hold a nearer example are passed over. With all words such bounds exclude little. There a text's most frequent words are
-set aside, as many as cannot make an example close by themselves, and only examples that share one of the others are compared.
+Block-Max Indexes"): each term keeps its largest weight per block of examples, so
+blocks that cannot hold a nearer example are passed over. With all words such bounds exclude little. There
+the most frequent words are set aside, and the others are summed up per example; only
+examples that could still come close with the words set aside are compared in full.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ NEIGHBOURS = 15
 BLOCK = 64
 #: Least cosine over all words at which an example counts as close.
 CLOSE = 0.5
+#: How many of the examples' most frequent words are set aside in that search.
+FREQUENT = 2048
 THRESHOLD = 0.5
 FOLDS = 5
 #: Hashes that tell near copies.
@@ -131,37 +134,42 @@ class BlockMaxIndex:
 
 
 class CloseIndex:
-    """Every example close to a text by cosine; examples are sparse unit vectors in the order of their ids."""
+    """Every example close to a text by cosine; examples are sparse unit vectors in the order of their ids.
+
+    The most frequent words are set aside: what they add to a cosine is no more than the
+    product of the lengths they have in the text and in the example (Cauchy and Schwarz).
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
+        self.size = len(vectors)
         self.ends = np.cumsum([0, *(len(v[0]) for v in vectors)])
         self.at = np.concatenate([np.zeros(0, np.int64), *(v[0] for v in vectors)]).astype(np.int32)
         self.weights = np.concatenate([np.zeros(0), *(v[1] for v in vectors)]).astype(np.float32)
+        rows = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(self.ends))
+        self.frequent = np.zeros(terms, bool)
+        self.frequent[np.argsort(-np.bincount(self.at, minlength=terms), kind="stable")[:FREQUENT]] = True
+        self.aside = np.sqrt(np.bincount(rows, np.where(self.frequent[self.at], self.weights, 0).astype(float) ** 2, self.size))
+        # The other words list the examples that hold them.
         order = np.argsort(self.at, kind="stable")
-        self.rows = np.repeat(np.arange(len(vectors), dtype=np.int32), np.diff(self.ends))[order]
+        order = order[~self.frequent[self.at[order]]]
+        self.rows, self.held = rows[order], self.weights[order]
         self.starts = np.searchsorted(self.at[order], np.arange(terms + 1))
         self.text = np.zeros(terms, np.float32)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines, to five digits, of the ``k`` nearest examples that are close; ties to smaller ids.
-
-        By Cauchy and Schwarz the words set aside add no more than their own length to a cosine.
-        """
-        counts = self.starts[at + 1] - self.starts[at]
-        order = np.argsort(-counts, kind="stable")
-        rare = order[np.cumsum(weights[order] ** 2) >= (CLOSE - 1e-4) ** 2]
-        sharing = np.unique(np.concatenate([np.zeros(0, np.int32), *(self.rows[i:j] for i, j in zip(self.starts[at[rare]].tolist(), self.starts[at[rare] + 1].tolist()))]))
-        if not len(sharing):
-            return np.zeros(0, np.int64), np.zeros(0)
+        """Positions and cosines, to five digits, of the ``k`` nearest examples that are close; ties to smaller ids."""
+        frequent = self.frequent[at]
+        aside, rare, rare_weights = math.sqrt((weights[frequent] ** 2).sum()), at[~frequent], weights[~frequent]
+        counts = self.starts[rare + 1] - self.starts[rare]
+        listed = np.arange(counts.sum()) + np.repeat(self.starts[rare] - np.cumsum(counts) + counts, counts)
+        sums = np.bincount(self.rows[listed], np.repeat(rare_weights, counts) * self.held[listed], self.size)
+        may = np.flatnonzero(sums + aside * self.aside >= CLOSE - 1e-4)
         self.text[at] = weights
-        begins, sizes = self.ends[sharing], self.ends[sharing + 1] - self.ends[sharing]
-        first = np.cumsum(sizes) - sizes
-        held = np.arange(sizes.sum()) + np.repeat(begins - first, sizes)
-        cosines = np.round(np.add.reduceat(self.text[self.at[held]] * self.weights[held], first).astype(float), 5)
+        cosines = np.array([self.text[self.at[i:j]] @ self.weights[i:j] for i, j in zip(self.ends[may].tolist(), self.ends[may + 1].tolist())], float).round(5)
         self.text[at] = 0
         near = np.flatnonzero(cosines >= CLOSE)
-        near = near[np.lexsort((sharing[near], -cosines[near]))[:k]]
-        return sharing[near], np.minimum(cosines[near], 1.0)
+        near = near[np.lexsort((may[near], -cosines[near]))[:k]]
+        return may[near], np.minimum(cosines[near], 1.0)
 
 
 @dataclass
