@@ -310,7 +310,8 @@ def _document_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
         counter, seen, rows = TermCounter(terms), np.zeros(len(terms), np.int64), 0
         for batch in batches:
             for text in batch["text"].to_pylist():
-                seen[[i for i in counter(text) if i >= 0]] += 1
+                held = set(chain.from_iterable(map(counter.__getitem__, set(words_of(text)))))
+                seen[[i for i in held if i >= 0]] += 1
             rows += batch.num_rows
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"term": [-1, *held.tolist()], "docs": [rows, *seen[held].tolist()]})
