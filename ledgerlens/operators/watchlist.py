@@ -2,7 +2,8 @@
 
 A watchlist is bounded by its size parameter (50 by default), which makes it
 safe to broadcast into joins against the full scored table. For saved watchlists
-of unknown size, adaptive execution picks the join from their measured size.
+of unknown size, adaptive execution picks the join from their measured size, and rows that
+no listed wallet can have touched are dropped before it by a Bloom filter.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import normalize_address, wallet_key
+from ledgerlens.operators.membership import ListedValues
 from ledgerlens.operators.ordering import ranked_top, time_sequence
 
 RISK_THRESHOLD = 95.0
@@ -100,6 +102,9 @@ def deep_dive(scored: DataFrame, watchlist: DataFrame, listed_small: bool = True
     receivers = wl.select(F.col("wallet_hash").alias(RECEIVER), F.lit(True).alias("_as_receiver"))
     if listed_small:
         senders, receivers = F.broadcast(senders), F.broadcast(receivers)
+    else:
+        listed = ListedValues(wl, "wallet_hash")
+        scored = scored.where(listed.may_hold(SENDER) | listed.may_hold(RECEIVER))
     joined = (scored.join(senders, on=SENDER, how="left")
               .join(receivers, on=RECEIVER, how="left")
               .where(F.col("_as_sender") | F.col("_as_receiver")))
@@ -115,6 +120,8 @@ def sent_by_listed(scored: DataFrame, watchlist: DataFrame, listed_small: bool =
     wl = watchlist.select(F.col("wallet_hash").alias(SENDER)).distinct()
     if listed_small:
         wl = F.broadcast(wl)
+    else:
+        scored = scored.where(ListedValues(wl, SENDER).may_hold(SENDER))
     return scored.join(wl, on=SENDER, how="left_semi").withColumn("wallet_hash", F.col(SENDER))
 
 

@@ -35,7 +35,7 @@ FROM scores, t WHERE risk_score IS NOT NULL"""
 
 
 def _labelled_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = materialize(E.pseudo_labels(materialize(saved_scores(spark, data_dir)), 0.99))
+    labelled = E.pseudo_labels(materialize(saved_scores(spark, data_dir)), 0.99)
     return E.evaluation_sample(labelled.select("transaction_hash", "risk_score", "is_simulated_anomaly"))
 
 

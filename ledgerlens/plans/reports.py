@@ -31,7 +31,7 @@ from ledgerlens.plans.common import (
     upload,
 )
 from ledgerlens.plans.models import score_or_fallback, score_with_model, train_model
-from ledgerlens.session import configure, materialize, scratch_path
+from ledgerlens.session import configure, materialize, scratch_path, temporary_stages
 from ledgerlens.sources.history_store import extend_histories
 from ledgerlens.sources.model_store import load_model, save_model
 from ledgerlens.sources.runs import publish_run, read_run
@@ -105,7 +105,8 @@ def score_csv_exports(spark: SparkSession, paths: list[str], out_dir: str, salt:
     NULL where a file lacks it, but for plain addresses. Returns the written scored table as read back.
     """
     configure(spark)
-    heuristic_report_batch(materialize(load_exports(spark, paths)), out_dir, salt, fmt="csv", **report_args)
+    with temporary_stages(spark):
+        heuristic_report_batch(materialize(load_exports(spark, paths)), out_dir, salt, fmt="csv", **report_args)
     return read_run(spark, out_dir, "scored")
 
 
@@ -114,18 +115,20 @@ def score_and_report(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SAL
 
     The written scored table is returned as read back from storage.
     """
-    feats = features(spark, data_dir, salt)
-    model, _ = train_model(feats)
-    model_path = save_model(spark, model, scratch_path(spark, "model"))
     out_dir = scratch_path(spark, "score_and_report")
-    score_and_report_batch(transactions(spark, data_dir), model_path, out_dir, salt, feats=feats)
+    with temporary_stages(spark):
+        feats = features(spark, data_dir, salt)
+        model, _ = train_model(feats)
+        model_path = save_model(spark, model, scratch_path(spark, "model"))
+        score_and_report_batch(transactions(spark, data_dir), model_path, out_dir, salt, feats=feats)
     return read_run(spark, out_dir, "scored")
 
 
 def heuristic_score_and_report(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """Without a model, score the landed table with the heuristic and write every report."""
     out_dir = scratch_path(spark, "heuristic_score_and_report")
-    heuristic_report_batch(transactions(spark, data_dir), out_dir, salt)
+    with temporary_stages(spark):
+        heuristic_report_batch(transactions(spark, data_dir), out_dir, salt)
     return read_run(spark, out_dir, "scored")
 
 
@@ -136,11 +139,12 @@ def generate_watchlists(spark: SparkSession, data_dir: str, threshold: float = R
     An empty watchlist still writes both reports with their full columns
     (a header-only file for CSV).
     """
-    scores = materialize(saved_scores(spark, data_dir))
-    wl = materialize(watchlist_with_levels(scores, threshold, size))
     out_dir = scratch_path(spark, "generate_watchlists")
-    write_report(wl, f"{out_dir}/watchlist", fmt, single_file=True)
-    write_report(deep_dive(scores, wl), f"{out_dir}/deep_dive", fmt)
+    with temporary_stages(spark):
+        scores = materialize(saved_scores(spark, data_dir))
+        wl = materialize(watchlist_with_levels(scores, threshold, size))
+        write_report(wl, f"{out_dir}/watchlist", fmt, single_file=True)
+        write_report(deep_dive(scores, wl), f"{out_dir}/deep_dive", fmt)
     return read_report(spark, f"{out_dir}/watchlist", fmt, schema=wl.schema)
 
 

@@ -7,13 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.sources import typed_table
 from ledgerlens.sources.transactions import (
     TYPED_COLUMNS,
     ingest_transactions,
     read_landed,
     type_transactions,
 )
-from ledgerlens.sources.typed_table import apply_batches, applied_batches, applied_log, current_rows, merge_into
+from ledgerlens.sources.typed_table import apply_batches, applied_batches, applied_log, compact, current_rows, merge_into
 
 
 def table_rows(df):
@@ -60,3 +61,39 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, landed, workdir):
     assert applied_batches(spark, path) == files
     assert table_rows(current_rows(spark, path, schema)) == table_rows(ingest_transactions(landed))
     assert apply_batches(spark, path, landed) == 0
+
+
+def test_a_compacted_table_reads_the_same_and_takes_further_merges(spark, landed, workdir):
+    expect, schema, path = table_rows(ingest_transactions(landed)), ingest_transactions(landed).schema, f"{workdir}/compacted"
+    typed = type_transactions(landed).cache()
+    half = F.pmod(F.xxhash64("source_file"), F.lit(2))
+    merge_into(path, typed.where(half == 0))
+    before = table_rows(current_rows(spark, path, schema))
+    assert compact(spark, path, schema) and compact(spark, path, schema)
+    plain = current_rows(spark, path, schema)
+    assert table_rows(plain) == before
+    assert "Exchange" not in plain._jdf.queryExecution().executedPlan().toString()  # no repeats are sought
+    merge_into(path, typed.where(half == 1))
+    merge_into(path, typed.where(half == 0).limit(50))
+    assert table_rows(current_rows(spark, path, schema)) == expect
+    assert compact(spark, path, schema)
+    assert table_rows(current_rows(spark, path, schema)) == expect
+
+
+def test_an_interrupted_compaction_changes_nothing(spark, landed, workdir, monkeypatch):
+    schema, path = ingest_transactions(landed).schema, f"{workdir}/interrupted"
+    merge_into(path, type_transactions(landed))
+    expect = table_rows(current_rows(spark, path, schema))
+    real = typed_table.current_rows
+
+    def merged_meanwhile(*args):
+        merge_into(path, type_transactions(landed.limit(10)))
+        return real(*args)
+
+    monkeypatch.setattr(typed_table, "current_rows", merged_meanwhile)
+    assert not compact(spark, path, schema)
+    monkeypatch.setattr(typed_table, "current_rows", lambda *args: real(*args).withColumn("gas", F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        compact(spark, path, schema)
+    monkeypatch.undo()
+    assert table_rows(current_rows(spark, path, schema)) == expect
