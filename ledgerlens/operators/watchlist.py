@@ -176,6 +176,23 @@ def top_senders_by_avg_risk(scored: DataFrame, k: int = 10) -> DataFrame:
     return ranked_top(per_sender, k, order).select(SENDER, "avg_risk", "n_tx", "rank")
 
 
+def compare_watchlists(saved: DataFrame, current: DataFrame, counts: DataFrame, fraud: DataFrame) -> DataFrame:
+    """Every wallet of a saved or the current watchlist: whether it stays, joins or leaves, with its latest figures.
+
+    ``counts`` holds high-risk rows per wallet, ``fraud`` the scored rows tagged as fraud; a
+    self-transfer among those counts once.
+    """
+    ends = F.array_distinct(F.array(SENDER, RECEIVER))
+    tagged = fraud.select(F.explode(ends).alias("wallet_hash")).groupBy("wallet_hash").agg(F.count("*").alias("tagged_fraud"))
+    lists = (saved.select("wallet_hash", F.col("risky_tx_count").alias("saved_count"), F.lit(True).alias("_saved"))
+             .join(current.select("wallet_hash", F.lit(True).alias("_current")), "wallet_hash", "full"))
+    status = F.when(F.col("_current").isNull(), "dropped").when(F.col("_saved").isNull(), "added").otherwise("kept")
+    return (lists.join(counts, "wallet_hash", "left").join(tagged, "wallet_hash", "left")
+            .select("wallet_hash", status.alias("status"), "saved_count",
+                    F.coalesce("risky_tx_count", F.lit(0)).cast("bigint").alias("current_count"),
+                    F.coalesce("tagged_fraud", F.lit(0)).cast("bigint").alias("tagged_fraud")))
+
+
 def wallet_set(spark, wallets: list[str]) -> DataFrame:
     """A one-column table of chosen wallets, normalized like stored pseudonyms."""
     rows = [(str(w),) for w in wallets if w is not None]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.distributions import correlation_matrix
+from ledgerlens.operators.drift import feature_drift
 from ledgerlens.operators.features import (
     FEATURE_COLUMNS,
     add_row_features,
@@ -19,9 +21,15 @@ from ledgerlens.plans.common import (
     TRANSACTIONS_CTE,
     features,
     features_cte,
+    landed,
     transactions,
 )
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, scratch_path, temporary_stages
+from ledgerlens.sources.sender_stats import kept_stats, update_stats
+from ledgerlens.sources.transactions import latest_delivery, type_transactions
+
+# Example models are trained on what happened before this instant (UTC).
+DRIFT_START = "2025-11-01 00:00:00"
 
 FEATURES_WITH = f"WITH {TRANSACTIONS_CTE}, {features_cte()}"
 
@@ -50,6 +58,21 @@ SELECT from_address_hashed, count(value_eth) AS n_values, avg(value_eth) AS send
 FROM feat WHERE from_address_hashed IS NOT NULL GROUP BY from_address_hashed"""
 
 
+def refresh_sender_value_stats(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """``sender_value_stats`` kept up to date: rows landed on the last day are merged into the statistics of all before."""
+    typed = add_row_features(pseudonymize(type_transactions(landed(spark, data_dir)), salt))
+    last_day = typed.agg(F.date_trunc("day", F.max("ingested_at"))).first()[0]
+    late = F.coalesce(F.col("ingested_at") >= F.lit(last_day), F.lit(False))
+    store, known = scratch_path(spark, "sender_stats"), latest_delivery(typed.where(~late))
+    with temporary_stages(spark):
+        update_stats(store, known, typed.limit(0), version=1)
+        update_stats(store, known, typed.where(late), version=2)
+    return kept_stats(spark, store)
+
+
+REFRESH_SENDER_VALUE_STATS_SQL = SENDER_VALUE_STATS_SQL
+
+
 def sender_value_zscore(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """Per transaction: its value's z-score against the sender's whole history."""
     return features(spark, data_dir, salt).select(
@@ -89,8 +112,6 @@ def standard_scale_features(spark: SparkSession, data_dir: str, salt: str = EXAM
     The fitted means and scales are stored as a small table for scoring
     other data with the same statistics.
     """
-    from ledgerlens.session import scratch_path
-
     matrix = materialize(to_matrix(features(spark, data_dir, salt)))
     scaler = fit_scaler(matrix)
     (spark.createDataFrame(scaler, "feature string, position int, mean double, scale double")
@@ -132,6 +153,37 @@ def feature_correlation(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_
     return correlation_matrix(heuristic_scored(spark, data_dir, salt))
 
 
+def monitor_feature_drift(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT, trained_until: str = DRIFT_START) -> DataFrame:
+    """Week by week, how far each model feature has moved from the transactions before ``trained_until``."""
+    feats = features(spark, data_dir, salt)
+    values = to_matrix(feats.withColumn("value_z_score", F.round("value_z_score", 6)), "block_timestamp")
+    return feature_drift(values, FEATURE_COLUMNS, trained_until)
+
+
+# A share of values up to x changes only at values that occur, so each period's own values and
+# the points just below them are enough to find the largest difference.
+MONITOR_FEATURE_DRIFT_SQL = f"""{FEATURES_WITH}, m AS (
+  SELECT CASE WHEN block_timestamp >= '{DRIFT_START}+00'::TIMESTAMPTZ
+              THEN (epoch_us(block_timestamp) - epoch_us('{DRIFT_START}+00'::TIMESTAMPTZ)) // (7 * 86400000000) ELSE -1 END AS period,
+         {FEATURE_MATRIX_SELECT} FROM (SELECT * REPLACE (round(value_z_score, 6) AS value_z_score) FROM feat)
+  WHERE block_timestamp IS NOT NULL
+), v AS (
+  UNPIVOT m ON {', '.join(FEATURE_COLUMNS)} INTO NAME feature VALUE x
+), c AS (
+  SELECT feature, period,
+    count(*) FILTER (period = -1) OVER (PARTITION BY feature ORDER BY x RANGE UNBOUNDED PRECEDING) AS b,
+    count(*) FILTER (period = -1) OVER (PARTITION BY feature, x) AS b_here,
+    count(*) FILTER (period = -1) OVER (PARTITION BY feature) AS n_baseline,
+    count(*) OVER (PARTITION BY feature, period ORDER BY x RANGE UNBOUNDED PRECEDING) AS p,
+    count(*) OVER (PARTITION BY feature, period, x) AS p_here,
+    count(*) OVER (PARTITION BY feature, period) AS n
+  FROM v
+)
+SELECT CAST('{DRIFT_START}'::TIMESTAMP + to_days(CAST(7 * period AS INTEGER)) AS DATE) AS period_start, feature, n_baseline, n,
+       max(greatest(abs(b / nullif(n_baseline, 0) - p / n), abs((b - b_here) / nullif(n_baseline, 0) - (p - p_here) / n))) AS drift
+FROM c WHERE period >= 0 GROUP BY ALL"""
+
+
 def _correlation_sql() -> str:
     from ledgerlens.operators.distributions import FEATURE_AND_RISK
 

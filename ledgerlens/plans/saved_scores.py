@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import explorer as X
 from ledgerlens.operators import watchlist as W
+from ledgerlens.operators.evaluation import latest_labels
 from ledgerlens.operators.ordering import time_sequence
 from ledgerlens.operators.tracing import trace_funds
 from ledgerlens.plans.common import (
@@ -15,8 +16,9 @@ from ledgerlens.plans.common import (
     built_watchlist_cte,
     saved_scores,
     saved_watchlist,
+    tags,
 )
-from ledgerlens.session import materialize, scratch_path
+from ledgerlens.session import materialize, scratch_path, temporary_stages
 from ledgerlens.sources.history_store import extend_histories, open_history
 from ledgerlens.sources.saved import SAVED_SCORE_COLUMNS
 from ledgerlens.sources.sinks import HISTORY_SCHEMA, read_report, write_report, write_wallet_cases, write_wallet_histories
@@ -278,6 +280,24 @@ def trace_watchlist_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_funds(saved_scores(spark, data_dir), saved_watchlist(spark, data_dir))
 
 
+def refresh_watchlist(spark: SparkSession, data_dir: str, new_list: str) -> DataFrame:
+    """Bring the saved watchlist up to date with the saved scores and fraud tags of a folder.
+
+    Writes the new watchlist as headered CSV to ``new_list`` and returns which wallets stay, join or
+    leave. Fails when any of the three tables is missing.
+    """
+    saved, tagged = saved_watchlist(spark, data_dir), latest_labels(tags(spark, data_dir))
+    with temporary_stages(spark):
+        scores = materialize(saved_scores(spark, data_dir))
+        counts = W.wallet_risk_counts(W.high_risk(scores))
+        current = materialize(W.build_watchlist(counts))
+        write_report(current, new_list, "csv", single_file=True)
+        fraud = scores.join(tagged.where("is_fraud = 1"), "transaction_hash", "left_semi")
+        changes = W.compare_watchlists(saved, current, counts, fraud)
+        path = write_report(changes, scratch_path(spark, "watchlist_changes"))
+    return read_report(spark, path, schema=changes.schema)
+
+
 def csv_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed saved scores as a headered CSV report and read it back typed.
 
