@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import evaluation as E
-from ledgerlens.plans.common import SAVED_CTE, saved_scores, tags
+from ledgerlens.operators.backtest import replay_weekly_alerts
+from ledgerlens.plans.common import EXAMPLE_SALT, SAVED_CTE, landed, saved_scores, tags
 from ledgerlens.session import materialize
+from ledgerlens.sources.transactions import type_transactions
 
 SAVED_WITH = f"WITH {SAVED_CTE}"
 
@@ -90,6 +92,11 @@ SELECT *, true_positives / nullif(true_positives + false_positives, 0) AS precis
 FROM counted"""
 
 
+def backtest_weekly_alerts(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """What each week's alert run would have raised from the data landed by then, and the tagged fraud it caught."""
+    return replay_weekly_alerts(type_transactions(landed(spark, data_dir)), E.latest_labels(tags(spark, data_dir)), salt)
+
+
 def metrics_sql(source: str) -> str:
     """Ranking metrics over ``source(score, label)`` (DuckDB), by pairwise counting."""
     return f"""m AS (SELECT * FROM {source}),

@@ -23,7 +23,9 @@ def table_rows(df):
 
 @pytest.fixture(scope="module")
 def landed(spark, data_root):
-    return read_landed(spark, os.path.join(data_root, "sf0.001", "chain_txs.parquet")).cache()
+    rows = read_landed(spark, os.path.join(data_root, "sf0.001", "chain_txs.parquet")).cache()
+    yield rows
+    rows.unpersist()
 
 
 def test_batches_in_any_order_give_the_ingested_table(spark, landed, workdir):
@@ -65,7 +67,7 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, landed, workdir):
 
 def test_a_compacted_table_reads_the_same_and_takes_further_merges(spark, landed, workdir):
     expect, schema, path = table_rows(ingest_transactions(landed)), ingest_transactions(landed).schema, f"{workdir}/compacted"
-    typed = type_transactions(landed).cache()
+    typed = type_transactions(landed)
     half = F.pmod(F.xxhash64("source_file"), F.lit(2))
     merge_into(path, typed.where(half == 0))
     before = table_rows(current_rows(spark, path, schema))
