@@ -15,7 +15,7 @@ sender features, and a busy sender is split over as many tasks as it has buckets
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import pseudonym
@@ -139,6 +139,13 @@ def _finite(c):
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def value_z_score(value: Column, mean: Column, std: Column, lowest: Column, highest: Column) -> Column:
+    """A value against its sender's values; 0 where that is undefined, infinite, or the values are all equal."""
+    z = F.try_divide(value - mean, std)
+    known = value.isNotNull() & std.isNotNull() & (std != 0) & (lowest != highest) & z.isNotNull()
+    return F.when(known & _finite(z), z).otherwise(F.lit(0.0))
+
+
 def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, stored: bool = True) -> DataFrame:
     """Attach wallet counts, sender statistics, value z-score and sender time gap.
 
@@ -158,12 +165,8 @@ def add_wallet_features(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     # Untimed rows sort first, so the first timed row of a bucket finds no time before it here.
     within = F.lag("block_timestamp").over(Window.partitionBy(SENDER, "_bucket").orderBy("block_timestamp", "transaction_hash"))
     gap = (F.unix_micros("block_timestamp") - F.unix_micros(F.coalesce(within, F.col("_before")))) / F.lit(1e6)
-
-    z = F.try_divide(F.col("value_eth") - F.col("sender_mean"), F.col("sender_std"))
-    z_ok = (F.col("value_eth").isNotNull() & F.col("sender_std").isNotNull()
-            & (F.col("sender_std") != 0) & (F.col("_vmin") != F.col("_vmax")) & z.isNotNull())
     return joined.withColumns({
-        "value_z_score": F.when(z_ok & _finite(z), z).otherwise(F.lit(0.0)),
+        "value_z_score": value_z_score(*map(F.col, ("value_eth", "sender_mean", "sender_std", "_vmin", "_vmax"))),
         "time_since_last_sender_tx": F.when(timed, F.coalesce(gap, F.lit(0.0))).otherwise(F.lit(0.0)),
     }).drop("_bucket", "_vmin", "_vmax", "_before")
 

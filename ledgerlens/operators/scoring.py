@@ -7,7 +7,7 @@ which keeps the row plans free of joins and inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import round2_half_even
@@ -53,6 +53,18 @@ def apply_scaler(matrix: DataFrame, scaler: list[tuple[str, int, float, float]],
     return matrix.select(key, *cols)
 
 
+def heuristic_raw(z: Column, fee: Column, lowest_fee: Column, highest_fee: Column,
+                  z_weight: float = Z_WEIGHT, fee_weight: float = FEE_WEIGHT) -> Column:
+    """``w_z |z| + w_f norm(fee)``, given the lowest and highest fee of all rows scored together."""
+    fee_norm = (fee - lowest_fee) / (highest_fee - lowest_fee + F.lit(NORM_EPSILON))
+    return F.lit(z_weight) * F.abs(z) + F.lit(fee_weight) * fee_norm
+
+
+def heuristic_scale(raw: Column, lowest: Column, highest: Column) -> Column:
+    """Risk from 0 to 100 with 2 decimals, given the lowest and highest raw value of all rows scored together."""
+    return round2_half_even(F.lit(100.0) * ((raw - lowest) / (highest - lowest + F.lit(NORM_EPSILON))))
+
+
 def heuristic_risk(df: DataFrame, z_col: str = "value_z_score", fee_col: str = "tx_fee",
                    z_weight: float = Z_WEIGHT, fee_weight: float = FEE_WEIGHT) -> DataFrame:
     """Add ``risk_score``: 100 * norm(w_z |z| + w_f norm(fee)), rounded to 2 decimals.
@@ -66,13 +78,10 @@ def heuristic_risk(df: DataFrame, z_col: str = "value_z_score", fee_col: str = "
     f = scalar_row(df, lo=F.min(fee), hi=F.max(fee))
     if f["lo"] is None:
         return df.withColumn("risk_score", F.lit(None).cast("double"))
-    fee_norm = (fee - F.lit(f["lo"])) / (F.lit(f["hi"]) - F.lit(f["lo"]) + F.lit(NORM_EPSILON))
-    raw = F.lit(z_weight) * F.abs(z) + F.lit(fee_weight) * fee_norm
-    with_raw = df.withColumn("_heuristic_raw", raw)
+    with_raw = df.withColumn("_heuristic_raw", heuristic_raw(z, fee, F.lit(f["lo"]), F.lit(f["hi"]), z_weight, fee_weight))
     r = scalar_row(with_raw, lo=F.min("_heuristic_raw"), hi=F.max("_heuristic_raw"))
-    v = F.lit(100.0) * ((F.col("_heuristic_raw") - F.lit(r["lo"]))
-                        / (F.lit(r["hi"]) - F.lit(r["lo"]) + F.lit(NORM_EPSILON)))
-    return with_raw.withColumn("risk_score", round2_half_even(v)).drop("_heuristic_raw")
+    return (with_raw.withColumn("risk_score", heuristic_scale(F.col("_heuristic_raw"), F.lit(r["lo"]), F.lit(r["hi"])))
+            .drop("_heuristic_raw"))
 
 
 def relative_risk(df: DataFrame, raw_col: str = "raw_score") -> DataFrame:

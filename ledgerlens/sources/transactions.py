@@ -133,9 +133,8 @@ def type_transactions(raw: DataFrame, extras: bool = False) -> DataFrame:
     )
 
 
-def latest_delivery(df: DataFrame, key: str = "transaction_hash",
-                    order: str = "ingested_at") -> DataFrame:
-    """One row per key: the delivery with the greatest ``order`` value.
+def latest_delivery(df: DataFrame, *key: str, order: str = "ingested_at") -> DataFrame:
+    """One row per key (the transaction's hash unless named): the delivery with the greatest ``order`` value.
 
     A grouped ``max_by`` combines repeats on the map side, so a hash
     delivered many times never piles up in one task. Deliveries tied on
@@ -143,12 +142,13 @@ def latest_delivery(df: DataFrame, key: str = "transaction_hash",
     can be taken by its own ``max_by``: a job that needs few columns then
     reads and aggregates only those. A row without ``order`` yields to any that has it.
     """
-    others = [c for c in df.columns if c not in (key, order)]
+    key = key or ("transaction_hash",)
+    others = [c for c in df.columns if c not in (*key, order)]
     latest = F.struct(F.col(order))  # never NULL itself, and least when it holds NULL
-    return (df.groupBy(key)
+    return (df.groupBy(*key)
             .agg(*[F.max_by(F.col(f"`{c}`"), latest).alias(c) for c in others],
                  F.max(order).alias(order))
-            .select(key, *[F.col(f"`{c}`") for c in df.columns if c != key]))
+            .select(*key, *[F.col(f"`{c}`") for c in df.columns if c not in key]))
 
 
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:

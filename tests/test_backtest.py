@@ -7,11 +7,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import backtest
 from ledgerlens.operators.backtest import replay_weekly_alerts
 from ledgerlens.operators.evaluation import latest_labels
 from ledgerlens.operators.features import build_features
 from ledgerlens.operators.scoring import heuristic_risk
 from ledgerlens.plans.common import EXAMPLE_SALT, landed, tags
+from ledgerlens.session import materialize
 from ledgerlens.sources.transactions import latest_delivery, type_transactions
 
 
@@ -46,3 +48,17 @@ def test_weeks_are_judged_by_what_had_landed(spark, smallest):
 def test_nothing_landed_gives_no_weeks(spark, smallest):
     typed = type_transactions(landed(spark, smallest)).limit(0)
     assert replay_weekly_alerts(typed, latest_labels(tags(spark, smallest)), EXAMPLE_SALT).count() == 0
+
+
+def test_rows_are_stored_once_for_all_weeks(spark, smallest, monkeypatch):
+    stored = []
+
+    def counted(df):
+        out = materialize(df)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(backtest, "materialize", counted)
+    typed = type_transactions(landed(spark, smallest))
+    weeks = replay_weekly_alerts(typed, latest_labels(tags(spark, smallest)), EXAMPLE_SALT).count()
+    assert weeks > 3 and sum(stored) <= typed.count() + 2 * weeks
