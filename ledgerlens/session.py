@@ -10,6 +10,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Of stored tables; hashes, most of a row, take half the room that Spark's default needs.
+COMPRESSION = "zstd"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session settings every job assumes.
 
@@ -78,5 +82,5 @@ def materialize(df: DataFrame) -> DataFrame:
     stages = _stages.get()
     if stages is not None:
         stages.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.parquet(path)

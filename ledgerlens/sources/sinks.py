@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import COMPRESSION
 from ledgerlens.sources.csv_files import CSV_OPTIONS, CSV_TIMESTAMP_FORMAT, read_csv
 from ledgerlens.sources.transactions import path_exists
 
@@ -22,6 +23,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", single_file: bo
     w = out.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         w = w.options(**CSV_OPTIONS)
+    elif fmt == "parquet":
+        w = w.option("compression", COMPRESSION)
     w.save(path)
     return path
 

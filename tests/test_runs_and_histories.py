@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import time_sequence
 from ledgerlens.plans import reports
+from ledgerlens.session import materialize
 from ledgerlens.sources.history_store import extend_histories, open_history
 from ledgerlens.sources.runs import latest_run, read_run
+from ledgerlens.sources.sinks import write_report
 
 SENT = "wallet_hash string, transaction_hash string, block_timestamp timestamp, value_eth double, risk_score double"
 
@@ -64,3 +66,10 @@ def test_a_stopped_run_stays_out_of_sight(spark, data_root, workdir, monkeypatch
     wallet = watchlist.first().wallet_hash
     scored = read_run(spark, latest_run(spark, workdir), "scored")
     assert open_history(spark, f"{workdir}/store", wallet).count() == scored.where(F.col("from_address_hashed") == wallet).count()
+
+
+def test_stages_and_reports_are_stored_compactly(spark, workdir):
+    stage = materialize(spark.range(3))
+    report = spark.read.parquet(write_report(spark.range(3), f"{workdir}/report"))
+    files = stage.inputFiles() + report.inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
