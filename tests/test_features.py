@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import features
 from ledgerlens.operators.features import FEATURE_COLUMNS, build_features, feature_matrix
 from ledgerlens.operators.scoring import heuristic_risk
 from ledgerlens.operators.watchlist import deep_dive, watchlist_with_levels
@@ -108,3 +109,11 @@ def test_feature_plan_has_no_python_and_no_unpartitioned_window(spark, sf001):
     for i, line in enumerate(plan):
         if "Exchange SinglePartition" in line:
             assert "key=[_pid" in plan[i + 1], plan[i + 1]
+
+
+def test_wallets_are_stored_as_digests_between_the_steps(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(features, "materialize", lambda df: stored.append(df) or df)
+    built = build_features(ingest_transactions(resolve_header_aliases(edge_frame(spark))), SALT)
+    assert [stored[0].schema[c].dataType.typeName() for c in ("from_address_hashed", "to_address_hashed")] == ["binary"] * 2
+    assert all(r[0] is None or len(r[0]) == 64 and r[0] == r[0].lower() for r in built.select("from_address_hashed").collect())
