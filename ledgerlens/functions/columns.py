@@ -113,6 +113,27 @@ def wallet_label(c: Column | str) -> Column:
     return F.concat(F.substring(_col(c), 1, 16), F.lit("..."))
 
 
+def pack_hex(c: Column | str) -> Column:
+    """Text as bytes, hexadecimal text (with or without ``0x``) in half its room; ``unpack_hex`` gives it back exactly.
+
+    The first byte says how the rest is to be read: as text, or as digits with or without ``0x``.
+    """
+    text = _col(c)
+    even = F.length(text) % 2 == 0
+    return (F.when(even & text.rlike(r"\A0x[0-9a-f]*\z"), F.concat(F.unhex(F.lit("01")), F.unhex(F.substr(text, F.lit(3)))))
+            .when(even & text.rlike(r"\A[0-9a-f]+\z"), F.concat(F.unhex(F.lit("02")), F.unhex(text)))
+            .otherwise(F.concat(F.unhex(F.lit("00")), text.cast("binary"))))
+
+
+def unpack_hex(c: Column | str) -> Column:
+    """The text that ``pack_hex`` packed."""
+    packed = _col(c)
+    kind, rest = F.hex(F.substring(packed, 1, 1)), F.substr(packed, F.lit(2))
+    digits = F.lower(F.hex(rest))
+    return (F.when(kind == "01", F.concat(F.lit("0x"), digits)).when(kind == "02", digits)
+            .when(kind == "00", rest.cast("string")))
+
+
 def round2_half_even(c: Column | str) -> Column:
     """Round to 2 decimals, half to even on the binary value: rint(100 x) / 100."""
     return F.rint(_col(c) * 100.0) / 100.0

@@ -6,9 +6,11 @@ import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.functions import unpack_hex
 from ledgerlens.operators.explorer import wallet_summary
-from ledgerlens.operators.features import FEATURE_TABLE_COLUMNS, attach_landed, build_features
+from ledgerlens.operators.features import FEATURE_TABLE_COLUMNS, attach_landed, build_features, narrowed, widened
 from ledgerlens.operators.ordering import time_order
 from ledgerlens.operators.scoring import heuristic_risk
 from ledgerlens.operators.watchlist import (
@@ -49,6 +51,17 @@ def _with_extras(columns: list[str], scored: DataFrame) -> list[str]:
     return columns + [c for c in scored.columns if c not in columns]
 
 
+def _stored(scored: DataFrame) -> DataFrame:
+    """``materialize`` for a scored table, which is stored in its narrow form."""
+    return widened(materialize(narrowed(scored))).select(*[F.col(f"`{c}`") for c in scored.columns])
+
+
+def in_time_order(scored: DataFrame) -> DataFrame:
+    """A scored table in time order, shuffled in its narrow form."""
+    time, _ = time_order()
+    return widened(narrowed(scored).orderBy(time, unpack_hex("transaction_hash"))).select(*[F.col(f"`{c}`") for c in scored.columns])
+
+
 def write_reports(scored: DataFrame, out_dir: str, columns: list[str], scorer: str, model: str | None = None,
                   threshold: float = RISK_THRESHOLD, size: int = WATCHLIST_SIZE, k: int = TOP_K, fmt: str = "parquet",
                   history_store: str | None = None) -> None:
@@ -61,7 +74,7 @@ def write_reports(scored: DataFrame, out_dir: str, columns: list[str], scorer: s
     spark = scored.sparkSession
     wl = materialize(watchlist_with_levels(scored, threshold, size))
     reports = {
-        "scored": (scored.select(*columns).orderBy(*time_order()), False),
+        "scored": (in_time_order(scored.select(*columns)), False),
         "top_alerts": (top_risky(scored, k), True),
         "watchlist": (wl, True),
         "deep_dive": (deep_dive(scored.select(*columns), wl), False),
@@ -83,7 +96,7 @@ def score_and_report_batch(tx: DataFrame, model_path: str, out_dir: str, salt: s
     model = load_model(tx.sparkSession, model_path)
     if feats is None:
         feats = materialize(build_features(tx, salt))
-    scored = materialize(attach_landed(score_with_model(feats, model), tx))
+    scored = _stored(attach_landed(score_with_model(feats, model), tx))
     columns = _with_extras(MODEL_SCORED_COLUMNS, scored)
     write_reports(scored, out_dir, columns, "model", model_path, **report_args)
     return scored.select(*columns)
@@ -92,7 +105,7 @@ def score_and_report_batch(tx: DataFrame, model_path: str, out_dir: str, salt: s
 def heuristic_report_batch(tx: DataFrame, out_dir: str, salt: str, **report_args) -> DataFrame:
     """Score typed transactions with the heuristic and write all reports."""
     log.warning("scoring with the heuristic; no model is used")
-    scored = materialize(attach_landed(heuristic_risk(materialize(build_features(tx, salt))), tx))
+    scored = heuristic_risk(_stored(attach_landed(build_features(tx, salt), tx, later=("risk_score",))))
     columns = _with_extras(HEURISTIC_SCORED_COLUMNS, scored)
     write_reports(scored, out_dir, columns, "heuristic", **report_args)
     return scored.select(*columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import strip_whitespace
+from ledgerlens.functions import pack_hex, strip_whitespace, unpack_hex
 from ledgerlens.functions.columns import (
     nonempty_lower,
     parse_stripped_number,
@@ -159,7 +159,12 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
 def ingest_transactions(raw: DataFrame, extras: bool = False) -> DataFrame:
     """Typed transactions, one row per hash, holding its latest delivery; ``extras`` keeps all other columns."""
     typed = type_transactions(raw, extras)
-    return latest_delivery(typed) if "ingested_at" in raw.columns else distinct_rows(typed, "transaction_hash")
+    if "ingested_at" not in raw.columns:
+        return distinct_rows(typed, "transaction_hash")
+    # Addresses and call data are hexadecimal, which is shuffled in half its room.
+    texts = ["from_address", "to_address", "input_data"]
+    latest = latest_delivery(typed.withColumns({c: pack_hex(c) for c in texts}))
+    return latest.withColumns({c: unpack_hex(c) for c in texts})
 
 
 def load_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

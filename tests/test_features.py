@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import pack_hex, unpack_hex
 from ledgerlens.operators import features
 from ledgerlens.operators.features import FEATURE_COLUMNS, build_features, feature_matrix
 from ledgerlens.operators.scoring import heuristic_risk
@@ -94,9 +95,25 @@ def test_features_do_not_depend_on_partitioning_or_bucket_width(spark, sf001):
         return True
 
     a = rows(build_features(tx, SALT))
-    b = rows(build_features(tx.repartition(3), SALT, bucket_seconds=86400))
-    c = rows(build_features(tx.repartition(17), SALT, bucket_seconds=60))
-    assert close(a, b) and close(a, c)
+    b = rows(build_features(tx.repartition(3), SALT, bucket_seconds=86400, busy_rows=0))
+    c = rows(build_features(tx.repartition(17), SALT, bucket_seconds=60, busy_rows=0))
+    d = rows(build_features(tx, SALT, busy_rows=2))  # some senders are split, others are not
+    assert close(a, b) and close(a, c) and close(a, d)
+
+
+def test_only_busy_senders_are_split(spark):
+    tx = spark.sql("""SELECT CAST(id AS string) AS transaction_hash, unhex(if(id < 8, 'aa', 'bb')) AS from_address_hashed,
+                      timestamp_seconds(id * 7200) AS block_timestamp FROM range(10)""")
+    found = features._bucketed(tx, 3600, features._busy_senders(tx, 5)).groupBy(F.hex("from_address_hashed")).agg(F.count_distinct("_bucket"))
+    assert dict(map(tuple, found.collect())) == {"AA": 8, "BB": 1}
+
+
+def test_packed_text_comes_back_and_hexadecimal_text_takes_half_the_room(spark):
+    texts = ["", "0x", "0xab01", "0xAB01", "0xabc", "ab01", "abc", "0xab\n", "é🙂", "x" * 9, None, "0x" + "ab" * 20_000]
+    df = spark.createDataFrame([*enumerate(texts)], "id int, text string").withColumn("packed", pack_hex("text"))
+    found = df.select("id", unpack_hex("packed"), F.length("packed")).orderBy("id").collect()
+    assert [r[1] for r in found] == texts
+    assert found[2][2] == 3 and found[5][2] == 3 and found[-1][2] == 20_001
 
 
 def test_feature_plan_has_no_python_and_no_unpartitioned_window(spark, sf001):
