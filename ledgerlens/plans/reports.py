@@ -8,10 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import unpack_hex
 from ledgerlens.operators.explorer import wallet_summary
-from ledgerlens.operators.features import FEATURE_TABLE_COLUMNS, attach_landed, build_features, narrowed, widened
-from ledgerlens.operators.ordering import time_order
+from ledgerlens.operators.features import FEATURE_TABLE_COLUMNS, build_features, narrowed, scored_in_time_order, widened
 from ledgerlens.operators.scoring import heuristic_risk
 from ledgerlens.operators.watchlist import (
     RISK_THRESHOLD,
@@ -28,8 +26,8 @@ from ledgerlens.plans.common import (
     SAVED_CTE,
     built_watchlist_cte,
     features,
+    landed,
     saved_scores,
-    transactions,
     upload,
 )
 from ledgerlens.plans.models import score_or_fallback, score_with_model, train_model
@@ -38,7 +36,7 @@ from ledgerlens.sources.history_store import extend_histories
 from ledgerlens.sources.model_store import load_model, save_model
 from ledgerlens.sources.runs import publish_run, read_run
 from ledgerlens.sources.sinks import read_report, write_report, write_wallet_histories
-from ledgerlens.sources.transactions import load_exports
+from ledgerlens.sources.transactions import latest_required, read_typed_exports, type_transactions
 
 log = logging.getLogger(__name__)
 
@@ -56,59 +54,57 @@ def _stored(scored: DataFrame) -> DataFrame:
     return widened(materialize(narrowed(scored))).select(*[F.col(f"`{c}`") for c in scored.columns])
 
 
-def in_time_order(scored: DataFrame) -> DataFrame:
-    """A scored table in time order, shuffled in its narrow form."""
-    time, _ = time_order()
-    return widened(narrowed(scored).orderBy(time, unpack_hex("transaction_hash"))).select(*[F.col(f"`{c}`") for c in scored.columns])
-
-
-def write_reports(scored: DataFrame, out_dir: str, columns: list[str], scorer: str, model: str | None = None,
+def write_reports(scored: DataFrame, landed: DataFrame, out_dir: str, columns: list[str], scorer: str, model: str | None = None,
                   threshold: float = RISK_THRESHOLD, size: int = WATCHLIST_SIZE, k: int = TOP_K, fmt: str = "parquet",
-                  history_store: str | None = None) -> None:
+                  history_store: str | None = None) -> DataFrame:
     """Write the scored table (time order), top alerts, watchlist, deep dive and histories, then publish them together.
 
+    ``scored`` holds features and risk; the scored table also gets the other columns of the typed
+    transactions ``landed``, and is returned as read back. ``columns`` come first in it.
     With nothing at the threshold the watchlist and deep dive are written
     empty, keeping their full schemas, and no history is written. ``history_store``
     names a store of wallet histories kept between runs, which takes in this run's.
     """
     spark = scored.sparkSession
+    full = scored_in_time_order(scored, landed)
+    full = full.select(*[F.col(f"`{c}`") for c in _with_extras(columns, full)])
+    write_report(full, f"{out_dir}/scored", fmt, compressed=True)
+    full = read_report(spark, f"{out_dir}/scored", fmt, full.schema)
     wl = materialize(watchlist_with_levels(scored, threshold, size))
-    reports = {
-        "scored": (in_time_order(scored.select(*columns)), False),
-        "top_alerts": (top_risky(scored, k), True),
-        "watchlist": (wl, True),
-        "deep_dive": (deep_dive(scored.select(*columns), wl), False),
-    }
-    for name, (report, single_file) in reports.items():
-        write_report(report, f"{out_dir}/{name}", fmt, single_file)
+    alerts, dive = top_risky(scored, k), deep_dive(full, wl)
+    write_report(alerts, f"{out_dir}/top_alerts", fmt, single_file=True)
+    write_report(wl, f"{out_dir}/watchlist", fmt, single_file=True)
+    write_report(dive, f"{out_dir}/deep_dive", fmt, compressed=True)
     write_wallet_histories(wallet_history(scored, wl), f"{out_dir}/histories", fmt)
     if history_store:
         extend_histories(sent_by_listed(scored, wl), history_store, run=datetime.now(timezone.utc).isoformat(timespec="microseconds"))
-    publish_run(spark, out_dir, fmt, {name: report.schema for name, (report, _) in reports.items()}, scorer, model)
+    reports = {"scored": full, "top_alerts": alerts, "watchlist": wl, "deep_dive": dive}
+    publish_run(spark, out_dir, fmt, {name: report.schema for name, report in reports.items()}, scorer, model)
+    return full
 
 
 def score_and_report_batch(tx: DataFrame, model_path: str, out_dir: str, salt: str,
                            feats: DataFrame | None = None, **report_args) -> DataFrame:
     """Score typed transactions with a saved model (required) and write all reports.
 
+    Of several deliveries of a transaction the latest counts.
     ``feats`` may pass the transactions' feature table when it is already built.
     """
     model = load_model(tx.sparkSession, model_path)
     if feats is None:
-        feats = materialize(build_features(tx, salt))
-    scored = _stored(attach_landed(score_with_model(feats, model), tx))
-    columns = _with_extras(MODEL_SCORED_COLUMNS, scored)
-    write_reports(scored, out_dir, columns, "model", model_path, **report_args)
-    return scored.select(*columns)
+        feats = materialize(build_features(latest_required(tx), salt))
+    scored = _stored(score_with_model(feats, model))
+    return write_reports(scored, tx, out_dir, MODEL_SCORED_COLUMNS, "model", model_path, **report_args)
 
 
 def heuristic_report_batch(tx: DataFrame, out_dir: str, salt: str, **report_args) -> DataFrame:
-    """Score typed transactions with the heuristic and write all reports."""
+    """Score typed transactions with the heuristic and write all reports.
+
+    Of several deliveries of a transaction the latest counts.
+    """
     log.warning("scoring with the heuristic; no model is used")
-    scored = heuristic_risk(_stored(attach_landed(build_features(tx, salt), tx, later=("risk_score",))))
-    columns = _with_extras(HEURISTIC_SCORED_COLUMNS, scored)
-    write_reports(scored, out_dir, columns, "heuristic", **report_args)
-    return scored.select(*columns)
+    scored = heuristic_risk(_stored(build_features(latest_required(tx), salt)))
+    return write_reports(scored, tx, out_dir, HEURISTIC_SCORED_COLUMNS, "heuristic", **report_args)
 
 
 def score_csv_exports(spark: SparkSession, paths: list[str], out_dir: str, salt: str, **report_args) -> DataFrame:
@@ -119,7 +115,7 @@ def score_csv_exports(spark: SparkSession, paths: list[str], out_dir: str, salt:
     """
     configure(spark)
     with temporary_stages(spark):
-        heuristic_report_batch(materialize(load_exports(spark, paths)), out_dir, salt, fmt="csv", **report_args)
+        heuristic_report_batch(read_typed_exports(spark, paths), out_dir, salt, fmt="csv", **report_args)
     return read_run(spark, out_dir, "scored")
 
 
@@ -133,7 +129,7 @@ def score_and_report(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SAL
         feats = features(spark, data_dir, salt)
         model, _ = train_model(feats)
         model_path = save_model(spark, model, scratch_path(spark, "model"))
-        score_and_report_batch(transactions(spark, data_dir), model_path, out_dir, salt, feats=feats)
+        score_and_report_batch(type_transactions(landed(spark, data_dir)), model_path, out_dir, salt, feats=feats)
     return read_run(spark, out_dir, "scored")
 
 
@@ -141,7 +137,7 @@ def heuristic_score_and_report(spark: SparkSession, data_dir: str, salt: str = E
     """Without a model, score the landed table with the heuristic and write every report."""
     out_dir = scratch_path(spark, "heuristic_score_and_report")
     with temporary_stages(spark):
-        heuristic_report_batch(transactions(spark, data_dir), out_dir, salt)
+        heuristic_report_batch(type_transactions(landed(spark, data_dir)), out_dir, salt)
     return read_run(spark, out_dir, "scored")
 
 

@@ -13,16 +13,17 @@ HISTORY_SCHEMA = ("wallet_hash string, transaction_hash string, block_timestamp
                   "value_eth double, risk_score double, wallet_key string")
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> str:
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False, compressed: bool = False) -> str:
     """Write a report to a new folder ``path``; an existing path is an error.
 
     ``single_file`` is for bounded reports (top alerts, watchlist): they are
     coalesced to one file. An empty report still writes its header and schema.
+    ``compressed`` is for CSV reports as long as the input: their files are gzipped, which all readers here accept.
     """
     out = df.coalesce(1) if single_file else df
     w = out.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        w = w.options(**CSV_OPTIONS)
+        w = w.options(**CSV_OPTIONS, compression="gzip" if compressed else "none")
     elif fmt == "parquet":
         w = w.option("compression", COMPRESSION)
     w.save(path)

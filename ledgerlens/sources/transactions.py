@@ -151,6 +151,18 @@ def latest_delivery(df: DataFrame, *key: str, order: str = "ingested_at") -> Dat
             .select(*key, *[F.col(f"`{c}`") for c in df.columns if c not in key]))
 
 
+def latest_required(df: DataFrame) -> DataFrame:
+    """The required columns of each typed transaction's latest delivery.
+
+    All are taken at once, and hexadecimal text is packed, which halves the room they take in the shuffle.
+    """
+    texts = ["transaction_hash", "from_address", "to_address"]
+    packed = df.withColumns({c: pack_hex(c) for c in texts})
+    values = [c for c in REQUIRED_COLUMNS if c != "transaction_hash"]
+    latest = packed.groupBy("transaction_hash").agg(F.max(F.struct("ingested_at", *values)).alias("_row"))
+    return latest.select("transaction_hash", *[f"_row.{c}" for c in values]).withColumns({c: unpack_hex(c) for c in texts})
+
+
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per key where repeated keys are promised to be exact copies."""
     return df.dropDuplicates([key])
@@ -172,13 +184,22 @@ def load_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return ingest_transactions(resolve_header_aliases(read_landed(spark, path, fmt)))
 
 
-def load_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Typed transactions of several CSV exports together, with every other column they hold.
+def read_typed_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Typed rows of several CSV exports together, with every other column they hold and all deliveries.
 
     Header aliases are resolved for each file by its own header. Fails when a file
     lacks a required column and all its aliases.
     """
+    return type_transactions(_exported(spark, paths), extras=True)
+
+
+def load_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``read_typed_exports`` with one row per hash, holding its latest delivery."""
+    return ingest_transactions(_exported(spark, paths), extras=True)
+
+
+def _exported(spark: SparkSession, paths: list[str]) -> DataFrame:
     for path in paths:
         if not path_exists(spark, path):
             raise FileNotFoundError(f"input path does not exist: {path}")
-    return ingest_transactions(read_exports(spark, paths, resolve_header_aliases), extras=True)
+    return read_exports(spark, paths, resolve_header_aliases)

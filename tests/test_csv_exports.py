@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from ledgerlens.operators.features import build_features, scored_in_time_order
 from ledgerlens.plans.reports import score_csv_exports
 from ledgerlens.sources.sinks import read_report, write_report
-from ledgerlens.sources.transactions import ingest_transactions, load_exports
+from ledgerlens.sources.transactions import ingest_transactions, latest_required, load_exports, read_typed_exports
 
 # Text made up for the test: each value would be damaged by some usual CSV setting.
 TEXTS = ['say "hi", ok', " outer ", "two\nlines", "a\r\nb", "back\\slash\\", '"', '\\"q\\"', "#no comment", "é🙂", "\t"]
@@ -85,3 +86,26 @@ def test_a_row_without_ingestion_time_keeps_its_values(spark):
                                                 "value string, gas string, gas_price string, ingested_at timestamp")
     found = ingest_transactions(raw).first()
     assert (found.value, found.from_address, found.gas_price) == (7, "0xa", 2)
+
+
+def test_landed_columns_are_shuffled_once(spark, workdir):
+    header = "hash,time,from,to,value,gas,gas_price,ingested_at,note"
+    lines = ["b,2025-09-01 00:02:00,0xA,0xB,1,1,1,2025-09-01 01:00:00Z,old",  # delivered again with an earlier time
+             "b,2025-09-01 00:01:00,0xA,0xB,2,1,1,2025-09-02 01:00:00Z,new",
+             "0xc,2025-09-01 00:01:00,0xA,0xB,3,1,1,2025-09-01 01:00:00Z,",
+             "Z,,0xA,0xB,4,1,1,,untimed", "0xa,,0xA,0xB,5,1,1,2025-09-01 01:00:00Z,first untimed",
+             "a,2025-09-01 00:00:00,0xA,0xB,6,1,1,,first"]
+    typed = read_typed_exports(spark, [write_lines(workdir, "made_up.csv", header, *lines)])
+    found = scored_in_time_order(build_features(latest_required(typed), "salt"), typed)
+    assert [(r.transaction_hash, r.value, r.note) for r in found.collect()] == [
+        ("a", 6, "first"), ("0xc", 3, None), ("b", 2, "new"), ("0xa", 5, "first untimed"), ("Z", 4, "untimed")]
+    path = write_report(build_features(latest_required(typed), "salt"), f"{workdir}/features")
+    plan = scored_in_time_order(read_report(spark, path), typed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_only_long_csv_reports_are_compressed(spark, exports, workdir):
+    score_csv_exports(spark, exports, f"{workdir}/out", "salt")
+    for report, ending in {"scored": ".csv.gz", "deep_dive": ".csv.gz", "top_alerts": ".csv", "watchlist": ".csv"}.items():
+        files = [f for f in os.listdir(f"{workdir}/out/{report}") if f.startswith("part-")]
+        assert files and all(f.endswith(ending) for f in files)
